@@ -1,0 +1,73 @@
+-- The county-by-month panel, stated independently of the Spark plan: distinct
+-- measure keys, single-row counties of the hazard table, and home-value change
+-- from a long unpivot joined to the previous month.
+WITH avg_k AS (
+  SELECT fips, year, month,
+         max(CASE WHEN isnan(avg_temp_f) THEN NULL ELSE avg_temp_f END) AS avg_temp_f
+  FROM avg_temperature GROUP BY fips, year, month
+), max_k AS (
+  SELECT fips, year, month,
+         max(CASE WHEN isnan(max_temp_f) THEN NULL ELSE max_temp_f END) AS max_temp_f
+  FROM max_temperature GROUP BY fips, year, month
+), min_k AS (
+  SELECT fips, year, month,
+         max(CASE WHEN isnan(min_temp_f) THEN NULL ELSE min_temp_f END) AS min_temp_f
+  FROM min_temperature GROUP BY fips, year, month
+), pr_k AS (
+  SELECT fips, year, month,
+         max(CASE WHEN isnan(precip_inches) THEN NULL ELSE precip_inches END) AS precip_inches
+  FROM precipitation GROUP BY fips, year, month
+), hz_rows AS (
+  SELECT STCOFIPS,
+         CAST(trunc(
+           coalesce(CASE WHEN isnan(AVLN_EVNTS) THEN NULL ELSE AVLN_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(CFLD_EVNTS) THEN NULL ELSE CFLD_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(CWAV_EVNTS) THEN NULL ELSE CWAV_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(DRGT_EVNTS) THEN NULL ELSE DRGT_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(ERQK_EVNTS) THEN NULL ELSE ERQK_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(HAIL_EVNTS) THEN NULL ELSE HAIL_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(HWAV_EVNTS) THEN NULL ELSE HWAV_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(HRCN_EVNTS) THEN NULL ELSE HRCN_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(ISTM_EVNTS) THEN NULL ELSE ISTM_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(LNDS_EVNTS) THEN NULL ELSE LNDS_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(LTNG_EVNTS) THEN NULL ELSE LTNG_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(RFLD_EVNTS) THEN NULL ELSE RFLD_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(SWND_EVNTS) THEN NULL ELSE SWND_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(TRND_EVNTS) THEN NULL ELSE TRND_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(TSUN_EVNTS) THEN NULL ELSE TSUN_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(VLCN_EVNTS) THEN NULL ELSE VLCN_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(WFIR_EVNTS) THEN NULL ELSE WFIR_EVNTS END, 0.0)
+         + coalesce(CASE WHEN isnan(WNTW_EVNTS) THEN NULL ELSE WNTW_EVNTS END, 0.0)
+         ) AS INTEGER) AS total_events,
+         CASE WHEN isnan(DRGT_AFREQ) THEN NULL ELSE DRGT_AFREQ END AS drought_severity,
+         CASE WHEN isnan(RFLD_RISKS) THEN NULL ELSE RFLD_RISKS END AS flood_risk_score,
+         count(*) OVER (PARTITION BY STCOFIPS) AS n
+  FROM county_hazards
+), hz AS (
+  SELECT STCOFIPS, total_events, drought_severity, flood_risk_score FROM hz_rows WHERE n = 1
+), hv_keyed AS (
+  SELECT *, StateCodeFIPS * 1000 + MunicipalCodeFIPS AS county,
+         count(*) OVER (PARTITION BY StateCodeFIPS, MunicipalCodeFIPS) AS n
+  FROM home_values
+  WHERE StateCodeFIPS BETWEEN 0 AND 99 AND MunicipalCodeFIPS BETWEEN 0 AND 999
+), hv_long AS (
+  UNPIVOT (SELECT county, COLUMNS('^value_[0-9]{4}_[0-9]{2}_[0-9]{2}$') FROM hv_keyed WHERE n = 1)
+  ON COLUMNS('^value_') INTO NAME col VALUE level
+), levels AS (
+  SELECT county,
+         CAST(substr(col, 7, 4) AS INTEGER) * 12 + CAST(substr(col, 12, 2) AS INTEGER) - 1 AS period,
+         level
+  FROM hv_long
+), change AS (
+  SELECT c.county, c.period, (c.level - p.level) / nullif(p.level, 0) * 100 AS price_change
+  FROM levels c JOIN levels p ON p.county = c.county AND p.period = c.period - 1
+)
+SELECT lpad(CAST(a.fips AS VARCHAR), 5, '0') AS fips, a.year, a.month,
+       a.avg_temp_f, x.max_temp_f, n.min_temp_f, p.precip_inches,
+       h.total_events, h.drought_severity, h.flood_risk_score, c.price_change
+FROM avg_k a
+LEFT JOIN max_k x USING (fips, year, month)
+LEFT JOIN min_k n USING (fips, year, month)
+LEFT JOIN pr_k p USING (fips, year, month)
+LEFT JOIN hz h ON h.STCOFIPS = a.fips
+LEFT JOIN change c ON c.county = a.fips AND c.period = a.year * 12 + a.month - 1
