@@ -51,3 +51,30 @@ def dataset_tag(source: str) -> str:
 def job_folder(spark: SparkSession, source: str, *parts: str) -> str:
     """Folder for one job's output tables, keyed by the source folder it read."""
     return "/".join([storage_root(spark), "panelwright", dataset_tag(source), *parts])
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs and grouped
+    maps run library code there): zip it once per Spark application and add it
+    with ``addPyFile``, which distributes it to every executor."""
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    out_dir = tempfile.mkdtemp(prefix="panelwright-pyfiles-")
+    archive = os.path.join(out_dir, "panelwright.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _shipped.add(app)

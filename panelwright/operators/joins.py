@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.periods import period_index
+from panelwright.operators.prices import change_at
 
 # Largest county-level side broadcast to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -43,15 +44,15 @@ def attach_attributes(panel: DataFrame, attributes: DataFrame,
     return panel.join(side, "fips", "left")
 
 
-def attach_price_change(panel: DataFrame, changes: DataFrame, first_period: int,
+def attach_price_change(panel: DataFrame, levels: DataFrame, first_period: int,
                         periods: int, budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Add ``price_change`` for each panel row's county and month.
 
-    ``changes`` is (fips INT, changes ARRAY<DOUBLE>) with element ``i`` the
-    change into period ``first_period + i``; months outside the array and
-    counties without a row get NULL.
+    ``levels`` is (fips INT, levels ARRAY<DOUBLE>) with element ``i`` the level
+    of period ``first_period + i``; months outside the array and counties
+    without a row get NULL.
     """
-    side = checked_broadcast(changes, 24 + 9 * periods, budget_bytes)
+    side = checked_broadcast(levels, 24 + 9 * periods, budget_bytes)
     joined = panel.join(side, "fips", "left")
     offset = period_index("year", "month") - F.lit(first_period)
-    return joined.withColumn("price_change", F.get(F.col("changes"), offset)).drop("changes")
+    return joined.withColumn("price_change", change_at(F.col("levels"), offset)).drop("levels")

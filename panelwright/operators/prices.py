@@ -1,11 +1,10 @@
 """The wide home-value table: county keys, month levels and monthly change.
 
-The table has one row per county and one column per month end. It is kept wide
-as long as possible: a county's levels become one array (one element per month
-of a dense calendar grid), month-over-month change is computed between adjacent
-array positions in a single projection, and rows are only exploded when a long
-table is asked for. The panel reads a county's change for a month by position,
-so the 309-fold unpivot is never joined on.
+The table has one row per county and one column per month end. It is kept wide:
+a county's levels become one array (one element per month of a dense calendar
+grid). The panel joins that array by county and reads the month's level and the
+previous month's level by position, so the 309-fold unpivot is never built for
+the join; rows are only exploded when a long table is asked for.
 """
 
 from __future__ import annotations
@@ -117,41 +116,46 @@ def pct_change(cur: Column, prev: Column) -> Column:
     return F.try_divide(cur - prev, prev) * F.lit(100.0)
 
 
-def price_changes(grid: PriceGrid) -> tuple[DataFrame, int]:
-    """(fips, changes) with ``changes[i]`` the change into period
-    ``first + 1 + i`` from the month before; returns the frame and ``first + 1``.
+def change_at(levels: Column, offset: Column) -> Column:
+    """Change into grid position ``offset`` from the position before it; NULL
+    outside the grid. Adjacent positions are adjacent calendar months, so a NULL
+    level gives NULL for its own month and the next; no gap is bridged."""
+    return pct_change(F.get(levels, offset), F.get(levels, offset - 1))
 
-    Adjacent grid positions are adjacent calendar months, so a NULL level gives
-    NULL for its own month and the next; no gap is bridged.
-    """
-    n = grid.periods
-    lv = F.col("levels")
-    changes = F.array(*[pct_change(lv[i], lv[i - 1]) for i in range(1, n)]) if n > 1 \
-        else F.array().cast("array<double>")
-    return grid.levels.select("fips", changes.alias("changes")), grid.first_period + 1
-
-
-def _explode_by_period(df: DataFrame, array_col: str, first_period: int,
-                       value_name: str) -> DataFrame:
-    exploded = df.select("fips", F.posexplode(array_col).alias("_pos", value_name))
-    period = F.col("_pos") + F.lit(first_period)
-    return exploded.select(
-        county_text("fips").alias("fips"),
-        period_year(period).alias("year"),
-        period_month(period).alias("month"),
-        F.col(value_name),
-    )
+
+def _explode_levels(grid: PriceGrid) -> DataFrame:
+    return grid.levels.select("fips", "levels", F.posexplode("levels").alias("_pos", "_level"))
+
+
+def _period_columns(pos: Column, first_period: int) -> list[Column]:
+    period = pos + F.lit(first_period)
+    return [period_year(period).alias("year"), period_month(period).alias("month")]
 
 
 def price_change_long(home: DataFrame) -> DataFrame:
     """One row per accepted county and month after the first: (fips, year,
     month, price_change), NULL changes included."""
-    changes, first = price_changes(price_grid(home))
-    return _explode_by_period(changes, "changes", first, "price_change")
+    grid = price_grid(home)
+    rows = _explode_levels(grid).where(F.col("_pos") >= 1)
+    return rows.select(
+        county_text("fips").alias("fips"),
+        *_period_columns(F.col("_pos"), grid.first_period),
+        change_at(F.col("levels"), F.col("_pos")).alias("price_change"))
 
 
 def price_levels_long(home: DataFrame) -> DataFrame:
     """One row per accepted county and month-end column: (fips, year, month,
     price_level), NULL and 0 kept as they are."""
     grid = price_grid(home)
-    return _explode_by_period(grid.levels, "levels", grid.first_period, "price_level")
+    return _explode_levels(grid).select(
+        county_text("fips").alias("fips"),
+        *_period_columns(F.col("_pos"), grid.first_period),
+        F.col("_level").alias("price_level"))
+
+
+def price_change_keys(home: DataFrame) -> DataFrame:
+    """(fips INT, year, month) of every accepted county and month of change,
+    whatever the value."""
+    grid = price_grid(home)
+    rows = _explode_levels(grid).where(F.col("_pos") >= 1)
+    return rows.select("fips", *_period_columns(F.col("_pos"), grid.first_period))

@@ -5,9 +5,9 @@ Plan shape (one lazy plan; ``explain`` shows it):
 1. the four measure scans, pruned to five columns, unioned;
 2. one hash aggregation on (fips, year, month) collapses re-sent rows and aligns
    the four readings (partial aggregation before the single shuffle);
-3. county hazard attributes and home-value changes, both one row per county,
+3. county hazard attributes and home-value levels, both one row per county,
    joined on the integer county code, broadcast when their measured size fits;
-4. the month's change read from the county's change array by position;
+4. the month's change computed from the county's level array, by position;
 5. the county code rendered as 5-character text.
 """
 
@@ -29,7 +29,7 @@ from panelwright.operators.joins import (
     attach_price_change,
 )
 from panelwright.operators.measures import align_measures
-from panelwright.operators.prices import price_changes, price_grid
+from panelwright.operators.prices import price_grid
 from panelwright.sources.readers import Sources
 from panelwright.sources.schemas import MEASURES, PANEL_SCHEMA
 
@@ -67,8 +67,8 @@ def to_panel_schema(df: DataFrame) -> DataFrame:
 def with_price_change(panel: DataFrame, home: DataFrame,
                       budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     grid = price_grid(home)
-    changes, first = price_changes(grid)
-    return attach_price_change(panel, changes, first, grid.periods - 1, budget_bytes)
+    return attach_price_change(panel, grid.levels, grid.first_period, grid.periods,
+                               budget_bytes)
 
 
 def build_panel(inputs: PanelInputs, budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
