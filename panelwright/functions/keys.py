@@ -28,9 +28,10 @@ def county_text(code: Column | str) -> Column:
     """Zero-pad a numeric county code to 5 characters ('01001').
 
     Unlike ``lpad`` this never truncates a wider value, so distinct codes always
-    give distinct text.
+    give distinct text. NULL stays NULL (``format_string`` alone would print it).
     """
-    return F.format_string("%05d", _col(code))
+    c = _col(code)
+    return F.when(c.isNotNull(), F.format_string("%05d", c))
 
 
 def county_key_status(state: Column | str, county: Column | str) -> Column:
