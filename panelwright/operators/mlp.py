@@ -12,6 +12,7 @@ rows, so a row's prediction does not depend on which other rows share its batch.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,21 +86,37 @@ class Hyper:
     dropout: float = 0.2
 
 
-def _loss_and_grad(flat: np.ndarray, x: np.ndarray, y: np.ndarray,
-                   rng: np.random.Generator, keep: float,
-                   sizes: tuple[int, ...]) -> tuple[float, np.ndarray]:
-    p = unpack(flat, sizes)
-    layers = len(sizes) - 1
-    acts, masks, pre = [x], [], []
+@functools.lru_cache(maxsize=8)
+def _layout(sizes: tuple[int, ...]) -> tuple[tuple[int, int, tuple[int, ...]], ...]:
+    out, pos = [], 0
+    for _, shape in tensor_shapes(sizes):
+        n = int(np.prod(shape))
+        out.append((pos, pos + n, shape))
+        pos += n
+    return tuple(out)
+
+
+def _views(flat: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    return [flat[a:b].reshape(shape) for a, b, shape in _layout(sizes)]
+
+
+def _loss_and_grad_into(p: list[np.ndarray], g: list[np.ndarray], x: np.ndarray,
+                        y: np.ndarray, rng: np.random.Generator, keep: float) -> float:
+    """Loss of one mini-batch; its gradient is written into the views ``g``
+    (same order as ``p``: w1, b1, w2, b2, ...)."""
+    layers = len(p) // 2
+    acts, pre, masks = [x], [], []
     h = x
-    for i in range(1, layers + 1):
-        z = h @ p[f"w{i}"].T + p[f"b{i}"]
-        pre.append(z)
-        if i < layers:
+    for i in range(layers):
+        z = h @ p[2 * i].T
+        z += p[2 * i + 1]
+        if i < layers - 1:
+            pre.append(z)
             a = np.maximum(z, 0.0)
             if keep < 1.0:
-                mask = (rng.random(a.shape) < keep) / keep
-                a = a * mask
+                mask = rng.random(a.shape) < keep
+                mask = mask * (1.0 / keep)
+                a *= mask
             else:
                 mask = None
             masks.append(mask)
@@ -108,33 +125,47 @@ def _loss_and_grad(flat: np.ndarray, x: np.ndarray, y: np.ndarray,
         else:
             h = z
     err = h[:, 0] - y
-    loss = float(np.mean(err * err))
-    grads = {}
-    g = (2.0 / y.shape[0]) * err[:, None]
-    for i in range(layers, 0, -1):
-        a_prev = acts[i - 1]
-        grads[f"w{i}"] = g.T @ a_prev
-        grads[f"b{i}"] = g.sum(axis=0)
-        if i > 1:
-            g = g @ p[f"w{i}"]
-            mask = masks[i - 2]
-            if mask is not None:
-                g = g * mask
-            g = g * (pre[i - 2] > 0.0)
-    flat_grad = np.concatenate([grads[name].ravel() for name, _ in tensor_shapes(sizes)])
-    return loss, flat_grad
-
-
-def adam_update(state: AdamState, grad: np.ndarray, hp: Hyper) -> None:
+    loss = float(err @ err) / y.shape[0]
+    d = (err * (2.0 / y.shape[0]))[:, None]
+    for i in range(layers - 1, -1, -1):
+        np.matmul(d.T, acts[i], out=g[2 * i])
+        d.sum(axis=0, out=g[2 * i + 1])
+        if i > 0:
+            d = d @ p[2 * i]
+            if masks[i - 1] is not None:
+                d *= masks[i - 1]
+            d *= pre[i - 1] > 0.0
+    return loss
+
+
+def _loss_and_grad(flat: np.ndarray, x: np.ndarray, y: np.ndarray,
+                   rng: np.random.Generator, keep: float,
+                   sizes: tuple[int, ...]) -> tuple[float, np.ndarray]:
+    grad = np.empty_like(flat)
+    loss = _loss_and_grad_into(_views(flat, sizes), _views(grad, sizes), x, y, rng, keep)
+    return loss, grad
+
+
+def adam_update(state: AdamState, grad: np.ndarray, hp: Hyper,
+                scratch: tuple[np.ndarray, np.ndarray] | None = None) -> None:
+    """One Adam step with bias correction, in place."""
+    t1, t2 = scratch if scratch is not None else (np.empty_like(grad), np.empty_like(grad))
     state.step += 1
     state.m *= hp.beta1
-    state.m += (1.0 - hp.beta1) * grad
+    np.multiply(grad, 1.0 - hp.beta1, out=t1)
+    state.m += t1
     state.v *= hp.beta2
-    state.v += (1.0 - hp.beta2) * grad * grad
+    np.multiply(grad, grad, out=t1)
+    t1 *= 1.0 - hp.beta2
+    state.v += t1
     bias1 = 1.0 - hp.beta1 ** state.step
     bias2 = 1.0 - hp.beta2 ** state.step
-    denom = np.sqrt(state.v) / np.sqrt(bias2) + hp.eps
-    state.params -= (hp.lr / bias1) * state.m / denom
+    np.sqrt(state.v, out=t1)
+    t1 *= 1.0 / np.sqrt(bias2)
+    t1 += hp.eps
+    np.divide(state.m, t1, out=t2)
+    t2 *= hp.lr / bias1
+    state.params -= t2
 
 
 def train_epoch(state: AdamState, x: np.ndarray, y: np.ndarray, batch_size: int,
@@ -142,13 +173,19 @@ def train_epoch(state: AdamState, x: np.ndarray, y: np.ndarray, batch_size: int,
                 sizes: tuple[int, ...] = LAYER_SIZES) -> tuple[float, int]:
     """One pass over (x, y) in the given row order, one Adam step per batch of
     ``batch_size`` (the last may be smaller). Returns (sum of batch losses,
-    number of batches)."""
+    number of batches). Parameters are updated in place through fixed views."""
     keep = 1.0 - hp.dropout
+    p = _views(state.params, sizes)
+    grad = np.empty_like(state.params)
+    g = _views(grad, sizes)
+    scratch = (np.empty_like(grad), np.empty_like(grad))
+    x = np.ascontiguousarray(x, dtype=np.float64)
+    y = np.ascontiguousarray(y, dtype=np.float64)
     total, batches = 0.0, 0
     for start in range(0, x.shape[0], batch_size):
-        xb, yb = x[start:start + batch_size], y[start:start + batch_size]
-        loss, grad = _loss_and_grad(state.params, xb, yb, rng, keep, sizes)
-        adam_update(state, grad, hp)
+        loss = _loss_and_grad_into(p, g, x[start:start + batch_size],
+                                   y[start:start + batch_size], rng, keep)
+        adam_update(state, grad, hp, scratch)
         total += loss
         batches += 1
     return total, batches

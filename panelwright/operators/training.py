@@ -23,6 +23,8 @@ same folder resumes after the last saved epoch.
 from __future__ import annotations
 
 import math
+import threading
+from collections import deque
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -95,19 +97,29 @@ class TrainResult:
     n_shards: int
 
 
-_SHARD_OUT = StructType([
-    StructField("shard", IntegerType(), False),
-    StructField("rows", LongType(), False),
-    StructField("steps", LongType(), False),
+# One schema for both kinds of rows an epoch job returns: a shard's trained
+# state ('shard') and a validation task's partial loss ('val').
+_EPOCH_OUT = StructType([
+    StructField("kind", StringType(), False),
+    StructField("shard", IntegerType(), True),
+    StructField("rows", LongType(), True),
+    StructField("steps", LongType(), True),
     StructField("batches", LongType(), False),
     StructField("loss_sum", DoubleType(), False),
-    StructField("weighted", ArrayType(DoubleType(), False), False),
+    StructField("weighted", ArrayType(DoubleType(), False), True),
+    StructField("first_batch", LongType(), True),
 ])
 
+# Saved training state: one row per epoch, stored partitioned by epoch.
 _STATE_SCHEMA = StructType([
-    StructField("kind", StringType(), False),
-    StructField("idx", IntegerType(), False),
-    StructField("value", DoubleType(), True),
+    StructField("epoch", IntegerType(), False),
+    StructField("step", LongType(), False),
+    StructField("train_loss", DoubleType(), True),
+    StructField("val_loss", DoubleType(), True),
+    StructField("n_shards", IntegerType(), False),
+    StructField("params", ArrayType(DoubleType(), False), False),
+    StructField("m", ArrayType(DoubleType(), False), False),
+    StructField("v", ArrayType(DoubleType(), False), False),
 ])
 
 
@@ -132,8 +144,9 @@ def _shard_trainer(state: AdamState, epoch: int, cfg: TrainConfig, n_train: int)
         w = len(pdf) / n_train
         weighted = np.concatenate([local.params * w, local.m * w, local.v * w])
         return pd.DataFrame({
-            "shard": [shard], "rows": [len(pdf)], "steps": [local.step - step],
-            "batches": [batches], "loss_sum": [loss_sum], "weighted": [weighted],
+            "kind": ["shard"], "shard": [shard], "rows": [len(pdf)],
+            "steps": [local.step - step], "batches": [batches], "loss_sum": [loss_sum],
+            "weighted": [weighted], "first_batch": [None],
         })
 
     return run
@@ -172,8 +185,9 @@ def _batch_loss_scorer(params: np.ndarray, width: int, sizes: tuple[int, ...]):
         if cur is not None:
             total += acc / cnt
             batches += 1
-            yield pd.DataFrame({"first_batch": [first], "loss_sum": [total],
-                                "batches": [batches]})
+            yield pd.DataFrame({"kind": ["val"], "shard": [None], "rows": [None],
+                                "steps": [None], "batches": [batches], "loss_sum": [total],
+                                "weighted": [None], "first_batch": [first]})
 
     return run
 
@@ -214,10 +228,14 @@ def validation_loss(arranged: DataFrame, params: np.ndarray,
     """Batch-mean validation loss of ``params`` with dropout off, over rows
     prepared by ``arrange_validation``: one pass, one small row per task."""
     ship_package(arranged.sparkSession)
-    schema = "first_batch bigint, loss_sum double, batches bigint"
-    parts = sorted(arranged.mapInPandas(
-        _batch_loss_scorer(params, sizes[0], sizes), schema).collect(),
-        key=lambda r: r["first_batch"])
+    parts = arranged.mapInPandas(_batch_loss_scorer(params, sizes[0], sizes),
+                                 _EPOCH_OUT).collect()
+    return _combine_validation(parts)
+
+
+def _combine_validation(parts) -> float:
+    """Mean batch loss from per-task partials, summed in batch order."""
+    parts = sorted(parts, key=lambda r: r["first_batch"])
     batches = sum(r["batches"] for r in parts)
     if batches == 0:
         return float("nan")
@@ -258,27 +276,43 @@ class Trainer:
         self.n_params = parameter_count(cfg.sizes)
 
     # -- one epoch -------------------------------------------------------
-    def _shard_results(self, state: AdamState, epoch: int) -> DataFrame:
-        return (self.train
-                .withColumn("_order", epoch_order(F.col("_h"), epoch))
-                .groupBy("shard")
-                .applyInPandas(_shard_trainer(state, epoch, self.cfg, self.n_train), _SHARD_OUT))
-
-    def _run_epoch(self, state: AdamState, epoch: int) -> tuple[AdamState, float]:
+    def _epoch_job(self, state: AdamState, epoch: int, validate: bool) -> DataFrame:
+        """Train every shard for ``epoch`` from ``state``; with ``validate`` the
+        same job also scores the validation rows with ``state``'s parameters
+        (the previous epoch's result), saving a separate validation job."""
+        shards = (self.train
+                  .withColumn("_order", epoch_order(F.col("_h"), epoch))
+                  .groupBy("shard")
+                  .applyInPandas(_shard_trainer(state, epoch, self.cfg, self.n_train), _EPOCH_OUT))
+        if not validate:
+            return shards
+        scored = self.val.mapInPandas(
+            _batch_loss_scorer(state.params, self.cfg.sizes[0], self.cfg.sizes), _EPOCH_OUT)
+        return shards.unionByName(scored)
+
+    def _run_epoch(self, state: AdamState, epoch: int,
+                   validate: bool = False) -> tuple[AdamState, float, float | None]:
+        """Returns the averaged state after ``epoch``, its training loss and,
+        with ``validate``, the validation loss of the incoming ``state``."""
         n = self.n_params
-        shards = self._shard_results(state, epoch)
+        out = self._epoch_job(state, epoch, validate)
         if self.n_shards <= COLLECT_SHARDS:
-            rows = sorted(shards.collect(), key=lambda r: r["shard"])
+            rows = out.collect()
+            val_rows = [r for r in rows if r["kind"] == "val"]
+            shard_rows = sorted((r for r in rows if r["kind"] == "shard"),
+                                key=lambda r: r["shard"])
             flat = np.zeros(3 * n)
             loss_sum, batches, steps = 0.0, 0, 0
-            for r in rows:
+            for r in shard_rows:
                 flat += np.asarray(r["weighted"], dtype=np.float64)
                 loss_sum += r["loss_sum"]
                 batches += r["batches"]
                 steps = max(steps, r["steps"])
         else:
-            shards = shards.persist(StorageLevel.MEMORY_AND_DISK)
+            out = out.persist(StorageLevel.MEMORY_AND_DISK)
             try:
+                val_rows = out.where(F.col("kind") == "val").collect() if validate else []
+                shards = out.where(F.col("kind") == "shard")
                 meta = shards.agg(
                     F.aggregate(F.array_sort(F.collect_list(F.struct("shard", "loss_sum"))),
                                 F.lit(0.0), lambda acc, s: acc + s["loss_sum"]).alias("loss_sum"),
@@ -292,7 +326,7 @@ class Trainer:
                                            lambda acc, s: acc + s["val"]).alias("val"))
                           .collect())
             finally:
-                shards.unpersist()
+                out.unpersist()
             flat = np.empty(3 * n)
             for r in summed:
                 flat[r["idx"]] = r["val"]
@@ -300,76 +334,63 @@ class Trainer:
         new = AdamState(flat[:n].copy(), flat[n:2 * n].copy(), flat[2 * n:].copy(),
                         state.step + int(steps))
         train_loss = loss_sum / batches if batches else float("nan")
-        return new, train_loss
+        val_loss = _combine_validation(val_rows) if validate else None
+        return new, train_loss, val_loss
 
     # -- checkpoints -----------------------------------------------------
-    def _save(self, epoch: int, state: AdamState, history: list[EpochRecord]) -> None:
-        if not self.state_dir:
-            return
-        n = len(state.params)
-        idx = np.arange(n, dtype=np.int32)
-        rec = history[-1]
-        frames = [
-            pd.DataFrame({"kind": "params", "idx": idx, "value": state.params}),
-            pd.DataFrame({"kind": "m", "idx": idx, "value": state.m}),
-            pd.DataFrame({"kind": "v", "idx": idx, "value": state.v}),
-            pd.DataFrame({"kind": "meta", "idx": np.arange(4, dtype=np.int32),
-                          "value": [float(state.step), rec.train_loss, rec.val_loss,
-                                    float(self.n_shards)]}),
-        ]
-        pdf = pd.concat(frames, ignore_index=True)
-        (self.spark.createDataFrame(pdf, _STATE_SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.state_dir}/epoch={epoch}"))
-
-    def _load_latest(self) -> tuple[int, AdamState, list[EpochRecord]] | None:
+    def _write_states(self, items: list[tuple[int, AdamState, EpochRecord]]) -> None:
+        """Append the state of each finished epoch (one row per epoch) under
+        ``state_dir``; epochs that queued up while training ran ahead are
+        written by one job."""
+        rows = [(epoch, int(st.step), rec.train_loss, rec.val_loss, int(self.n_shards),
+                 st.params.tolist(), st.m.tolist(), st.v.tolist())
+                for epoch, st, rec in items]
+        (self.spark.createDataFrame(rows, _STATE_SCHEMA)
+         .repartition(len(rows), "epoch")
+         .write.mode("append").partitionBy("epoch").parquet(self.state_dir))
+
+    def _saved(self) -> DataFrame | None:
         if not self.state_dir:
             return None
         try:
-            saved = self.spark.read.parquet(self.state_dir)
+            return self.spark.read.schema(_STATE_SCHEMA).parquet(self.state_dir)
         except Exception:
             return None
-        meta = (saved.where("kind = 'meta'").groupBy("epoch")
-                .agg(F.map_from_entries(F.collect_list(F.struct("idx", "value"))).alias("m"))
-                .collect())
+
+    def _load_latest(self) -> tuple[int, AdamState, list[EpochRecord]] | None:
+        saved = self._saved()
+        if saved is None:
+            return None
+        meta = saved.select("epoch", "step", "train_loss", "val_loss", "n_shards").collect()
         if not meta:
             return None
-        metas = {r["epoch"]: r["m"] for r in meta}
-        shards = {int(m[3]) for m in metas.values()}
-        if shards != {self.n_shards}:
+        if {r["n_shards"] for r in meta} != {self.n_shards}:
             raise ValueError("saved training state was made with another shard count")
-        last = max(metas)
-        history = [EpochRecord(e, metas[e][1], metas[e][2]) for e in sorted(metas) if e <= last]
-        if [r.epoch for r in history] != list(range(1, last + 1)):
-            raise ValueError("saved training state is missing epochs")
-        rows = saved.where((F.col("epoch") == last) & (F.col("kind") != "meta")).collect()
-        n = self.n_params
-        arrays = {k: np.empty(n) for k in ("params", "m", "v")}
-        for r in rows:
-            arrays[r["kind"]][r["idx"]] = r["value"]
-        state = AdamState(arrays["params"], arrays["m"], arrays["v"], int(metas[last][0]))
+        epochs = sorted(r["epoch"] for r in meta)
+        if epochs != list(range(1, len(epochs) + 1)):
+            raise ValueError("saved training state is missing or repeats epochs")
+        by_epoch = {r["epoch"]: r for r in meta}
+        history = [EpochRecord(e, by_epoch[e]["train_loss"], by_epoch[e]["val_loss"])
+                   for e in epochs]
+        last = epochs[-1]
+        row = saved.where(F.col("epoch") == last).select("params", "m", "v").first()
+        state = AdamState(np.asarray(row["params"], dtype=np.float64),
+                          np.asarray(row["m"], dtype=np.float64),
+                          np.asarray(row["v"], dtype=np.float64), int(by_epoch[last]["step"]))
         return last, state, history
 
     def load_params(self, epoch: int) -> np.ndarray:
-        rows = (self.spark.read.parquet(f"{self.state_dir}/epoch={epoch}")
-                .where("kind = 'params'").collect())
-        flat = np.empty(self.n_params)
-        for r in rows:
-            flat[r["idx"]] = r["value"]
-        return flat
-
-    # -- the loop --------------------------------------------------------
-    def _validate_and_save(self, epoch: int, state: AdamState, train_loss: float,
-                           history: list[EpochRecord]) -> EpochRecord:
-        val_loss = validation_loss(self.val, state.params, self.cfg.sizes)
-        rec = EpochRecord(epoch, train_loss, val_loss)
-        self._save(epoch, state, history + [rec])
-        return rec
+        row = self._saved().where(F.col("epoch") == epoch).select("params").first()
+        return np.asarray(row["params"], dtype=np.float64)
 
     def fit(self, stop_after: int | None = None) -> TrainResult:
         """Train up to the configured epochs (or ``stop_after``), resuming from
-        saved state when there is some. The next epoch's training overlaps the
-        previous epoch's validation and checkpoint, which run in epoch order on
-        one background thread."""
+        saved state when there is some.
+
+        Epoch ``e``'s validation loss is computed inside epoch ``e + 1``'s job
+        (both use the parameters after ``e``); the last epoch gets its own
+        validation pass. Each epoch's state and history row are then written on
+        one background thread, in epoch order, while training continues."""
         cfg = self.cfg
         resumed = self._load_latest()
         if resumed:
@@ -378,18 +399,39 @@ class Trainer:
             done, state, history = 0, AdamState.fresh(init_params(cfg.seed, cfg.sizes)), []
         last_epoch = cfg.epochs if stop_after is None else min(cfg.epochs, stop_after)
         snapshots: dict[int, np.ndarray] = {}
+        queued: deque[tuple[int, AdamState, EpochRecord]] = deque()
+        lock = threading.Lock()
+
+        def drain() -> None:
+            with lock:
+                items = list(queued)
+                queued.clear()
+            if items and self.state_dir:
+                self._write_states(items)
+
         with ThreadPoolExecutor(max_workers=1) as pool:
-            pending = []
-            recorded = list(history)
+            saves = []
+            pending: tuple[int, AdamState, float] | None = None
+
+            def finish(epoch: int, snap: AdamState, train_loss: float, val_loss: float):
+                rec = EpochRecord(epoch, train_loss, val_loss)
+                history.append(rec)
+                with lock:
+                    queued.append((epoch, snap, rec))
+                saves.append(pool.submit(drain))
+
             for epoch in range(done + 1, last_epoch + 1):
-                state, train_loss = self._run_epoch(state, epoch)
+                validate = pending is not None
+                state, train_loss, prev_val = self._run_epoch(state, epoch, validate)
+                if pending is not None:
+                    finish(*pending, prev_val)
                 snap = AdamState(state.params.copy(), state.m.copy(), state.v.copy(), state.step)
                 snapshots[epoch] = snap.params
-                pending.append(pool.submit(self._validate_and_save, epoch, snap, train_loss,
-                                           list(recorded)))
-                recorded.append(EpochRecord(epoch, train_loss, float("nan")))
-            for fut in pending:
-                history.append(fut.result())
+                pending = (epoch, snap, train_loss)
+            if pending is not None:
+                finish(*pending, validation_loss(self.val, pending[1].params, cfg.sizes))
+            for fut in saves:
+                fut.result()
         best_ep = best_epoch(history)
         if best_ep is None:
             best = None
