@@ -10,6 +10,8 @@ the panel.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +37,28 @@ def checked_broadcast(df: DataFrame, row_bytes: int,
     return df
 
 
+def checked_broadcasts(sides: list[tuple[DataFrame, int]],
+                       budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> list[DataFrame]:
+    """``checked_broadcast`` for several sides, their counts run as concurrent
+    jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(sides))) as pool:
+        futures = [pool.submit(checked_broadcast, df, rb, budget_bytes) for df, rb in sides]
+        return [f.result() for f in futures]
+
+
+def attribute_row_bytes(attributes: DataFrame) -> int:
+    return 16 + 8 * (len(attributes.columns) - 1)
+
+
+def level_row_bytes(periods: int) -> int:
+    return 24 + 9 * periods
+
+
 def attach_attributes(panel: DataFrame, attributes: DataFrame,
                       budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Left join of county attributes (fips INT plus value columns, one row per
     county) onto panel rows; counties without a row get NULLs, never 0."""
-    row_bytes = 16 + 8 * (len(attributes.columns) - 1)
-    side = checked_broadcast(attributes, row_bytes, budget_bytes)
+    side = checked_broadcast(attributes, attribute_row_bytes(attributes), budget_bytes)
     return panel.join(side, "fips", "left")
 
 
@@ -52,7 +70,13 @@ def attach_price_change(panel: DataFrame, levels: DataFrame, first_period: int,
     of period ``first_period + i``; months outside the array and counties
     without a row get NULL.
     """
-    side = checked_broadcast(levels, 24 + 9 * periods, budget_bytes)
-    joined = panel.join(side, "fips", "left")
+    side = checked_broadcast(levels, level_row_bytes(periods), budget_bytes)
+    return join_price_change(panel, side, first_period)
+
+
+def join_price_change(panel: DataFrame, levels_side: DataFrame,
+                      first_period: int) -> DataFrame:
+    """The price-change join on an already checked levels side."""
+    joined = panel.join(levels_side, "fips", "left")
     offset = period_index("year", "month") - F.lit(first_period)
     return joined.withColumn("price_change", change_at(F.col("levels"), offset)).drop("levels")

@@ -27,6 +27,10 @@ from panelwright.operators.joins import (
     DEFAULT_BROADCAST_BYTES,
     attach_attributes,
     attach_price_change,
+    attribute_row_bytes,
+    checked_broadcasts,
+    join_price_change,
+    level_row_bytes,
 )
 from panelwright.operators.measures import align_measures
 from panelwright.operators.prices import price_grid
@@ -76,9 +80,13 @@ def build_panel(inputs: PanelInputs, budget_bytes: int = DEFAULT_BROADCAST_BYTES
     temperature with the other readings, the county's hazard attributes and the
     month's home-value change."""
     aligned = align_measures(inputs.measures)
-    with_attrs = attach_attributes(aligned, unique_county_attributes(inputs.hazards),
-                                   budget_bytes)
-    labelled = with_price_change(with_attrs, inputs.home_values, budget_bytes)
+    attrs = unique_county_attributes(inputs.hazards)
+    grid = price_grid(inputs.home_values)
+    attrs_side, levels_side = checked_broadcasts(
+        [(attrs, attribute_row_bytes(attrs)), (grid.levels, level_row_bytes(grid.periods))],
+        budget_bytes)
+    with_attrs = aligned.join(attrs_side, "fips", "left")
+    labelled = join_price_change(with_attrs, levels_side, grid.first_period)
     return to_panel_schema(labelled)
 
 

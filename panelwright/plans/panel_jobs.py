@@ -9,6 +9,7 @@ source folder and then shared by the jobs that start from it.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,11 +67,13 @@ def build_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     with _lock:
         if key not in _built:
             src = _sources(spark, source_dir)
-            for name in (*MEASURES, "county_hazards", "home_values"):
-                src.require(name)
-            panel = panel_plan.build_panel(panel_plan.PanelInputs.read(src))
-            write_table(panel, path)
-            write_rejected_keys(spark, source_dir)
+            names = (*MEASURES, "county_hazards", "home_values")
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                list(pool.map(src.require, names))
+                panel = panel_plan.build_panel(panel_plan.PanelInputs.read(src))
+                rejected = pool.submit(write_rejected_keys, spark, source_dir)
+                write_table(panel, path)
+                rejected.result()
             _built[key] = path
     return read_table(spark, path, PANEL_SCHEMA, column_order=PANEL_SCHEMA.names)
 

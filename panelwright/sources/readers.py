@@ -31,6 +31,7 @@ class Sources:
         self.fmt = fmt
         self._paths = dict(paths or {})
         self._schemas = source_schemas()
+        self._delivered: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         if name in self._paths:
@@ -41,10 +42,15 @@ class Sources:
         return self._schemas[name]
 
     def delivered_columns(self, name: str) -> list[str]:
-        """Column names as delivered in the file (footer metadata only)."""
-        if self.fmt == "csv":
-            return self.spark.read.option("header", True).csv(self.path(name)).columns
-        return self.spark.read.format(self.fmt).load(self.path(name)).columns
+        """Column names as delivered in the file (footer metadata only), read
+        once per source."""
+        if name not in self._delivered:
+            if self.fmt == "csv":
+                cols = self.spark.read.option("header", True).csv(self.path(name)).columns
+            else:
+                cols = self.spark.read.format(self.fmt).load(self.path(name)).columns
+            self._delivered[name] = cols
+        return self._delivered[name]
 
     def read(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         """The table with its declared schema, reduced to ``columns`` if given."""
