@@ -66,7 +66,8 @@ from panelwright.operators.mlp import (
 LOSS_DECIMAL = "decimal(38,12)"
 
 # Up to this many shards, per-shard results (3 x 2,689 doubles each) are
-# combined on the driver; beyond it they are summed per parameter in Spark.
+# combined on the driver; beyond it they are summed per parameter in Spark,
+# in shard order through a fixed fan-in tree.
 COLLECT_SHARDS = 64
 
 
@@ -123,6 +124,25 @@ _STATE_SCHEMA = StructType([
 ])
 
 
+def ordered_sum(df: DataFrame, keys: list[str], order: str, value: str, count: int,
+                fan_in: int = 256) -> DataFrame:
+    """Sum ``value`` per ``keys`` adding terms in ascending ``order`` (0 to
+    ``count - 1``), so the result does not depend on task timing. Terms are
+    summed in blocks of at most ``fan_in`` consecutive orders, then blocks of
+    blocks, so no group ever holds more than ``fan_in`` values."""
+    level = df.select(*keys, F.col(order).cast("long").alias("_o"), F.col(value).alias("_v"))
+    remaining = max(1, count)
+    while True:
+        block = F.floor(F.col("_o") / fan_in).cast("long")
+        terms = F.array_sort(F.collect_list(F.struct("_o", "_v")))
+        level = (level.groupBy(*keys, block.alias("_b"))
+                 .agg(F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t["_v"]).alias("_v"))
+                 .select(*keys, F.col("_b").alias("_o"), "_v"))
+        remaining = math.ceil(remaining / fan_in)
+        if remaining <= 1:
+            return level.select(*keys, F.col("_v").alias(value))
+
+
 def _features_matrix(col: pd.Series, width: int) -> np.ndarray:
     if len(col) == 0:
         return np.zeros((0, width))
@@ -268,9 +288,13 @@ class Trainer:
             raise ValueError("no training rows")
         self.n_shards = cfg.n_shards or shard_count(self.n_train, cfg.target_shard_rows)
         h = row_hash(cfg.seed, keys)
+        # Several shards may share a partition; a task trains its shards one
+        # after another.
+        parts = min(self.n_shards, max(spark.sparkContext.defaultParallelism,
+                                       math.ceil(self.n_train / (4 * cfg.target_shard_rows))))
         self.train = (train.select(shard_of(h, self.n_shards).alias("shard"), h.alias("_h"),
                                    "features", "label")
-                      .repartition(self.n_shards, "shard")
+                      .repartition(parts, "shard")
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.val = arrange_validation(val).persist(StorageLevel.MEMORY_AND_DISK)
         self.n_params = parameter_count(cfg.sizes)
@@ -313,24 +337,21 @@ class Trainer:
             try:
                 val_rows = out.where(F.col("kind") == "val").collect() if validate else []
                 shards = out.where(F.col("kind") == "shard")
-                meta = shards.agg(
-                    F.aggregate(F.array_sort(F.collect_list(F.struct("shard", "loss_sum"))),
-                                F.lit(0.0), lambda acc, s: acc + s["loss_sum"]).alias("loss_sum"),
-                    F.sum("batches").alias("batches"),
-                    F.max("steps").alias("steps"),
-                ).collect()[0]
-                exploded = shards.select("shard", F.posexplode("weighted").alias("idx", "val"))
-                ordered = F.array_sort(F.collect_list(F.struct("shard", "val")))
-                summed = (exploded.groupBy("idx")
-                          .agg(F.aggregate(ordered, F.lit(0.0),
-                                           lambda acc, s: acc + s["val"]).alias("val"))
-                          .collect())
+                counts = shards.agg(F.sum("batches").alias("batches"),
+                                    F.max("steps").alias("steps")).collect()[0]
+                # The loss sum rides along as one more element after the
+                # parameters, so one tree sum in shard order covers both.
+                values = shards.select("shard", F.posexplode(
+                    F.concat("weighted", F.array("loss_sum"))).alias("idx", "val"))
+                summed = ordered_sum(values, ["idx"], "shard", "val", self.n_shards).collect()
             finally:
                 out.unpersist()
-            flat = np.empty(3 * n)
+            totals = np.empty(3 * n + 1)
             for r in summed:
-                flat[r["idx"]] = r["val"]
-            loss_sum, batches, steps = float(meta["loss_sum"]), int(meta["batches"]), int(meta["steps"])
+                totals[r["idx"]] = r["val"]
+            flat = totals[:3 * n]
+            loss_sum = float(totals[3 * n])
+            batches, steps = int(counts["batches"]), int(counts["steps"])
         new = AdamState(flat[:n].copy(), flat[n:2 * n].copy(), flat[2 * n:].copy(),
                         state.step + int(steps))
         train_loss = loss_sum / batches if batches else float("nan")

@@ -89,3 +89,30 @@ def test_resume_repeats_an_uninterrupted_run(spark, scratch, stop):
     assert resumed.history[:stop] == early.history
     assert resumed.history == whole.history
     np.testing.assert_array_equal(resumed.last, whole.last)
+
+
+def test_spark_side_averaging_equals_driver_side(spark, monkeypatch):
+    from panelwright.operators import training
+
+    train, val = _rows(spark, 300, seed=3)
+    cfg = TrainConfig(epochs=2, n_shards=5, seed=8)
+    small = Trainer(spark, train, val, KEYS, cfg)
+    on_driver = small.fit()
+    small.close()
+    monkeypatch.setattr(training, "COLLECT_SHARDS", 0)
+    big = Trainer(spark, train, val, KEYS, cfg)
+    in_spark = big.fit()
+    big.close()
+    np.testing.assert_allclose(in_spark.last, on_driver.last, rtol=1e-12, atol=1e-15)
+    for a, b in zip(in_spark.history, on_driver.history):
+        assert math.isclose(a.train_loss, b.train_loss, rel_tol=1e-12)
+        assert math.isclose(a.val_loss, b.val_loss, rel_tol=1e-12)
+
+
+def test_ordered_sum_uses_bounded_groups(spark):
+    from panelwright.operators.training import ordered_sum
+
+    rows = [(k, o, float(o + 1) * (k + 1)) for k in range(3) for o in range(1000)]
+    df = spark.createDataFrame(rows, "idx int, o int, v double")
+    got = {r.idx: r.v for r in ordered_sum(df, ["idx"], "o", "v", 1000, fan_in=7).collect()}
+    assert got == {k: sum(float(o + 1) * (k + 1) for o in range(1000)) for k in range(3)}
