@@ -123,7 +123,7 @@ class ModelRun:
             keyed, n, k = assign_split(self.labelled().select(*PANEL_KEYS), PANEL_KEYS,
                                        self.settings.seed, self.settings.validation_fraction)
             path = self.folder("split")
-            write_table(keyed.select(*PANEL_KEYS, "digest", "split"), path)
+            write_table(keyed.select(*PANEL_KEYS, "digest", "split"), path, replace=True)
             return path, n, k
         path, _, _ = self._once("split", run)
         return read_table(self.spark, path)
@@ -149,11 +149,11 @@ class ModelRun:
                 *PANEL_KEYS, "split", "digest", feature_vector(stats).alias("features"),
                 F.col(LABEL).alias("label"))
             train_path, val_path = self.folder("train_rows"), self.folder("validation_rows")
-            write_table(rows.where(F.col("split") == "train").drop("digest"), train_path)
+            write_table(rows.where(F.col("split") == "train").drop("digest"), train_path, replace=True)
             val = digest_positions(rows.where(F.col("split") == "validation"))
             val = val.withColumn(
                 "batch", F.floor(F.col("position") / self.settings.batch_size).cast("bigint"))
-            write_table(val.drop("digest"), val_path)
+            write_table(val.drop("digest"), val_path, replace=True)
             return train_path, val_path
         train_path, val_path = self._once("feature_rows", run)
         return read_table(self.spark, train_path), read_table(self.spark, val_path)
@@ -179,10 +179,10 @@ class ModelRun:
         history = pd.DataFrame([(r.epoch, r.train_loss, r.val_loss) for r in result.history],
                                columns=["epoch", "train_loss", "val_loss"])
         history["epoch"] = history["epoch"].astype(np.int32)
-        write_table(self.spark.createDataFrame(history, HISTORY_SCHEMA), self.folder("history"))
+        write_table(self.spark.createDataFrame(history, HISTORY_SCHEMA), self.folder("history"), replace=True)
         if result.best is None:
             raise ValueError("no epoch reached a finite validation loss; no model stored")
-        save_model(self.spark, self.model_path(), self.stored_model(result.best))
+        save_model(self.spark, self.model_path(), self.stored_model(result.best), replace=True)
 
     def stored_model(self, params: np.ndarray) -> StoredModel:
         med = {c: v for c, (v, _) in self.medians().items()}
@@ -205,7 +205,7 @@ class ModelRun:
                                 prediction(result.last, feature_elements()).alias("prediction"),
                                 "label")
             path = self.folder("validation_predictions")
-            write_table(scored, path)
+            write_table(scored, path, replace=True)
             return path
         return read_table(self.spark, self._once("val_pred", run))
 
@@ -222,7 +222,7 @@ class ModelRun:
                 F.lit(result.best_epoch).cast("int").alias("best_epoch"),
                 "mse", "rmse", "mae", "r2")
             path = self.folder("metrics")
-            write_table(out, path)
+            write_table(out, path, replace=True)
             return path
         return read_table(self.spark, self._once("metrics", run))
 
@@ -263,7 +263,7 @@ def feature_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact per-feature medians over labelled rows, stored with the model state."""
     run = model_run(spark, source_dir)
     rows = [(c, float(v), int(n)) for c, (v, n) in run.medians().items()]
-    return write_table(_stats_frame(spark, rows, MEDIAN_SCHEMA), run.folder("medians"))
+    return write_table(_stats_frame(spark, rows, MEDIAN_SCHEMA), run.folder("medians"), replace=True)
 
 
 def approx_feature_medians(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,7 +288,7 @@ def scaler_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and scale of each model input over training rows, stored."""
     run = model_run(spark, source_dir)
     rows = [(c, *run.scaler()[c]) for c in MODEL_INPUTS]
-    return write_table(_stats_frame(spark, rows, SCALER_SCHEMA), run.folder("scaler"))
+    return write_table(_stats_frame(spark, rows, SCALER_SCHEMA), run.folder("scaler"), replace=True)
 
 
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,7 +405,7 @@ def score_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     run = model_run(spark, source_dir)
     run.trained()
     model = load_model(spark, run.model_path())
-    return write_table(scored_panel(spark, source_dir, model), run.folder("scored_panel"))
+    return write_table(scored_panel(spark, source_dir, model), run.folder("scored_panel"), replace=True)
 
 
 def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def parameters_df(spark: SparkSession, params: np.ndarray) -> DataFrame:
     return spark.createDataFrame(parameter_frame(params), PARAMETER_SCHEMA)
 
 
-def save_model(spark: SparkSession, path: str, model: StoredModel) -> None:
+def save_model(spark: SparkSession, path: str, model: StoredModel,
+               replace: bool = False) -> None:
     p = parameter_frame(model.params).rename(columns={"tensor": "name"})
     p.insert(0, "kind", "param")
     stats = [("median", f, 0, 0, v) for f, v in model.medians.items()]
@@ -70,7 +71,8 @@ def save_model(spark: SparkSession, path: str, model: StoredModel) -> None:
     s = pd.DataFrame(stats, columns=["kind", "name", "row", "col", "value"])
     s[["row", "col"]] = s[["row", "col"]].astype(np.int32)
     pdf = pd.concat([p, s], ignore_index=True)
-    spark.createDataFrame(pdf, MODEL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(pdf, MODEL_SCHEMA).coalesce(1).write.mode(
+        "overwrite" if replace else "errorifexists").parquet(path)
 
 
 def load_model(spark: SparkSession, path: str,

@@ -56,7 +56,7 @@ def write_rejected_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     home = src.read("home_values", ["RegionID", "StateCodeFIPS", "MunicipalCodeFIPS"])
     rejected = attr_ops.rejected_county_hazards(hz).unionByName(
         price_ops.rejected_home_values(home))
-    return write_table(rejected, job_folder(spark, source_dir, "rejected_keys"))
+    return write_table(rejected, job_folder(spark, source_dir, "rejected_keys"), replace=True)
 
 
 def build_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def build_panel(spark: SparkSession, source_dir: str) -> DataFrame:
                 list(pool.map(src.require, names))
                 panel = panel_plan.build_panel(panel_plan.PanelInputs.read(src))
                 rejected = pool.submit(write_rejected_keys, spark, source_dir)
-                write_table(panel, path)
+                write_table(panel, path, replace=True)
                 rejected.result()
             _built[key] = path
     return read_table(spark, path, PANEL_SCHEMA, column_order=PANEL_SCHEMA.names)
@@ -81,7 +81,7 @@ def build_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def labelled_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The panel rows carrying a price-change label, written as a table."""
     path = job_folder(spark, source_dir, "labelled_panel")
-    return write_table(labelled_rows(build_panel(spark, source_dir)), path)
+    return write_table(labelled_rows(build_panel(spark, source_dir)), path, replace=True)
 
 
 def panel_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
@@ -122,7 +122,7 @@ def panel_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the panel as headed CSV files and read them back with the panel's
     declared schema, so keys keep their leading zeros."""
     path = job_folder(spark, source_dir, "panel_csv")
-    write_csv_folder(build_panel(spark, source_dir), path)
+    write_csv_folder(build_panel(spark, source_dir), path, replace=True)
     return read_csv_folder(spark, path, PANEL_SCHEMA)
 
 
@@ -145,7 +145,7 @@ def clean_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four measure tables as one long de-duplicated table, written out."""
     src = _sources(spark, source_dir)
     cleaned = measure_ops.clean_measures({n: src.read(n) for n in MEASURES})
-    return write_table(cleaned, job_folder(spark, source_dir, "clean_measures"))
+    return write_table(cleaned, job_folder(spark, source_dir, "clean_measures"), replace=True)
 
 
 def county_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def price_change(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     home = src.read("home_values")
     write_table(price_ops.rejected_home_values(home),
-                job_folder(spark, source_dir, "rejected_home_values"))
+                job_folder(spark, source_dir, "rejected_home_values"), replace=True)
     return price_ops.price_change_long(home)
 
 

@@ -27,8 +27,9 @@ from panelwright.sources.sinks import read_table
 
 
 def store_panel(inputs: PanelInputs, path: str) -> DataFrame:
-    """Build the panel from ``inputs`` and store it partitioned by year."""
-    build_panel(inputs).write.mode("overwrite").partitionBy("year").parquet(path)
+    """Build the panel from ``inputs`` and store it partitioned by year in a
+    new folder ``path``."""
+    build_panel(inputs).write.mode("errorifexists").partitionBy("year").parquet(path)
     return read_stored_panel(inputs.hazards.sparkSession, path)
 
 
@@ -68,8 +69,9 @@ def merge_measure_batch(spark: SparkSession, path: str, staging: str,
                         home: DataFrame) -> DataFrame:
     """Merge a batch of measure rows into the panel stored at ``path``.
 
-    ``staging`` receives the rewritten years first, because a folder cannot be
-    read and overwritten by the same job.
+    ``staging`` (a new folder) receives the rewritten years first, because a
+    folder cannot be read and overwritten by the same job. Only the stored
+    panel's partitions for the touched years are then replaced.
     """
     years = sorted({r["year"] for r in reduce(
         DataFrame.unionByName, [df.select("year") for df in batch.values()]
@@ -86,7 +88,7 @@ def merge_measure_batch(spark: SparkSession, path: str, staging: str,
     fresh_keys = fresh.select(F.col("fips"), "year", "month")
     kept = touched.join(fresh_keys, ["fips", "year", "month"], "left_anti")
     rewritten = kept.unionByName(fresh)
-    rewritten.write.mode("overwrite").partitionBy("year").parquet(staging)
+    rewritten.write.mode("errorifexists").partitionBy("year").parquet(staging)
     staged = read_stored_panel(spark, staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -2,8 +2,10 @@
 
 Every job output is written as a table and re-read from storage: the re-read
 DataFrame has a short lineage (a lost executor recomputes from the files, not
-from the whole job) and a known schema. Writes replace the folder's contents, so
-a rerun never appends a second copy.
+from the whole job) and a known schema. A write never appends to what is
+there: jobs replace (``replace=True``) only the folders they create under the
+storage root, so a rerun does not add a second copy; for any other path an
+existing folder is an error.
 """
 
 from __future__ import annotations
@@ -14,10 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path`` (replacing what is there) and return it re-read."""
-    writer = df.write.mode("overwrite").format(fmt)
+                fmt: str = "parquet", replace: bool = False) -> DataFrame:
+    """Write ``df`` to ``path`` and return it re-read. With ``replace`` an
+    earlier table at ``path`` is replaced; otherwise an existing one is an error."""
+    writer = df.write.mode(_mode(replace)).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -36,10 +43,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     return df
 
 
-def write_csv_folder(df: DataFrame, path: str) -> None:
+def write_csv_folder(df: DataFrame, path: str, replace: bool = False) -> None:
     """Headed CSV files, NULL as an empty field and the empty string quoted, so
     the two stay distinct; doubles in shortest round-trip form."""
-    (df.write.mode("overwrite")
+    (df.write.mode(_mode(replace))
        .option("header", True)
        .option("nullValue", "")
        .option("emptyValue", '""')
