@@ -1,7 +1,7 @@
 """Data-quality reports over the sources and the panel.
 
 Each report is one or two aggregations; per-column results are computed in a
-single pass and turned into rows with ``unpivot``.
+single pass and turned into rows with ``inline`` over an array of structs.
 """
 
 from __future__ import annotations
@@ -100,5 +100,20 @@ def hazard_prefix_check(spark: SparkSession, hazard_info: DataFrame,
         F.coalesce("has_events_column", F.lit(False)).alias("has_events_column"))
 
 
-def nan_free(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[nan_to_null(c).alias(c) if c in columns else F.col(c) for c in df.columns])
+def label_correlations(panel: DataFrame, features: list[str], label: str = LABEL) -> DataFrame:
+    """(feature, rows, correlation): Pearson correlation of each feature with
+    the label over rows where both are present (NaN as missing), one pass."""
+    y = nan_to_null(label)
+    aggs = []
+    for i, c in enumerate(features):
+        x = nan_to_null(c)
+        both = x.isNotNull() & y.isNotNull()
+        aggs.append(F.count_if(both).alias(f"n{i}"))
+        aggs.append(F.corr(F.when(both, x), F.when(both, y)).alias(f"r{i}"))
+    one = panel.agg(*aggs)
+    packed = F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(f"n{i}").cast("bigint").alias("rows"),
+                 F.col(f"r{i}").alias("correlation"))
+        for i, c in enumerate(features)
+    ])
+    return one.select(F.inline(packed))

@@ -76,11 +76,12 @@ def _targets_frame(spark: SparkSession, active: dict[int, _Target]) -> DataFrame
 
 
 def order_statistics(stacked: DataFrame, wanted: dict[int, list[int]],
-                     buckets: int = DEFAULT_BUCKETS) -> dict[tuple[int, int], float]:
+                     buckets: int = DEFAULT_BUCKETS,
+                     summary: dict[int, dict] | None = None) -> dict[tuple[int, int], float]:
     """Exact k-th smallest values: ``wanted`` maps a feature to 0-based ranks;
     the result maps (feature, rank) to the value."""
     spark = stacked.sparkSession
-    summary = _summaries(stacked)
+    summary = summary if summary is not None else _summaries(stacked)
     result: dict[tuple[int, int], float] = {}
     active: dict[int, _Target] = {}
     keys: dict[int, tuple[int, int]] = {}
@@ -139,15 +140,15 @@ def exact_medians(df: DataFrame, columns: list[str],
     (1, 2, 3, 10 gives 2.5). Raises when a column has no value.
     """
     stacked = stack_values(df, columns)
-    counts = {r["feature"]: r["n"] for r in
-              stacked.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    summary = _summaries(stacked)
+    counts = {f: s["n"] for f, s in summary.items()}
     wanted = {}
     for i, c in enumerate(columns):
         n = counts.get(i, 0)
         if n == 0:
             raise EmptyFeatureError(f"{c} has no non-missing value")
         wanted[i] = [(n - 1) // 2, n // 2]
-    stats = order_statistics(stacked, wanted, buckets)
+    stats = order_statistics(stacked, wanted, buckets, summary)
     out = {}
     for i, c in enumerate(columns):
         n = counts[i]

@@ -110,6 +110,13 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         validation.alias("validation_rows"))
 
 
+def feature_label_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly each climate and hazard feature moves with the monthly
+    home-value change: Pearson correlation over panel rows with both values."""
+    features = [c for c in PANEL_SCHEMA.names if c not in (*PANEL_KEYS, "price_change")]
+    return profile_ops.label_correlations(build_panel(spark, source_dir), features)
+
+
 def panel_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the panel to a folder split by year and read it back with the
     panel's schema (what the modelling job receives)."""

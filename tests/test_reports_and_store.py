@@ -50,3 +50,18 @@ def test_null_profile(spark):
     got = {r.column_name: (r.rows, r.nulls, r.labelled_nulls)
            for r in null_profile(df, ["a", "price_change"]).collect()}
     assert got == {"a": (3, 2, 1), "price_change": (3, 2, 0)}
+
+
+def test_label_correlations_match_numpy(spark):
+    from panelwright.operators.profile import label_correlations
+
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=200)
+    y = 0.5 * x + rng.normal(size=200)
+    rows = [(float(a) if i % 7 else None, float(b) if i % 11 else float("nan"))
+            for i, (a, b) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "a double, price_change double")
+    got = label_correlations(df, ["a"]).first()
+    keep = [(a, b) for a, b in rows if a is not None and not math.isnan(b)]
+    want = np.corrcoef(np.array(keep).T)[0, 1]
+    assert got.rows == len(keep) and math.isclose(got.correlation, want, rel_tol=1e-9)
