@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.keys import county_text
 from panelwright.functions.nulls import nan_to_null, zero_if_missing
+from panelwright.operators.broadcast import checked_broadcast
 from panelwright.sources.schemas import DROUGHT_COLUMN, EVENT_COLUMNS, FLOOD_COLUMN
 
 ATTRIBUTE_COLUMNS = ["total_events", "drought_severity", "flood_risk_score"]
@@ -53,8 +54,8 @@ def unique_county_attributes(hazards: DataFrame) -> DataFrame:
 def rejected_county_hazards(hazards: DataFrame) -> DataFrame:
     """County keys of the hazard table the panel does not use, with the reason."""
     counts = hazards.groupBy("STCOFIPS").agg(F.count(F.lit(1)).alias("rows"))
-    dup = hazards.select("OID_", "STCOFIPS").join(
-        counts.where("rows > 1").select("STCOFIPS"), "STCOFIPS", "left_semi")
+    shared = checked_broadcast(counts.where("rows > 1").select("STCOFIPS"), 16)
+    dup = hazards.select("OID_", "STCOFIPS").join(shared, "STCOFIPS", "left_semi")
     return dup.select(
         F.lit("county_hazards").alias("source"),
         F.col("OID_").alias("row_id"),

@@ -12,29 +12,21 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.periods import period_index
+from panelwright.operators.broadcast import DEFAULT_BROADCAST_BYTES, checked_broadcast
 from panelwright.operators.prices import change_at
 
-# Largest county-level side broadcast to every task.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def checked_broadcast(df: DataFrame, row_bytes: int,
-                      budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``df`` with a broadcast hint when its measured size fits ``budget_bytes``.
-
-    The frame is persisted before counting so the count and the join read the
-    same computed rows.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = df.count()
-    if rows * max(row_bytes, 1) <= budget_bytes:
-        return F.broadcast(df)
-    return df
+__all__ = [
+    "DEFAULT_BROADCAST_BYTES",
+    "attach_attributes",
+    "attach_price_change",
+    "checked_broadcast",
+    "checked_broadcasts",
+    "join_price_change",
+]
 
 
 def checked_broadcasts(sides: list[tuple[DataFrame, int]],

@@ -21,6 +21,7 @@ from panelwright.functions.keys import (
     county_text,
 )
 from panelwright.functions.periods import month_columns, period_month, period_year
+from panelwright.operators.broadcast import checked_broadcast
 
 STATE_PART = "StateCodeFIPS"
 COUNTY_PART = "MunicipalCodeFIPS"
@@ -104,8 +105,11 @@ def rejected_home_values(home: DataFrame) -> DataFrame:
     bad = keyed.where(F.col("status") != F.lit(KEY_OK)).select(
         "row_id", F.lit(None).cast("string").alias("fips"), F.col("status").alias("reason"))
     ok = keyed.where(F.col("status") == F.lit(KEY_OK))
+    # Keys shared by several rows are few; broadcasting them (size checked)
+    # keeps a key shared by very many rows from landing in one join task.
     shared = ok.groupBy("county").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-    dup = ok.join(shared.select("county"), "county", "left_semi").select(
+    shared = checked_broadcast(shared.select("county"), 16)
+    dup = ok.join(shared, "county", "left_semi").select(
         "row_id", county_text("county").alias("fips"), F.lit(REASON_DUPLICATE).alias("reason"))
     return bad.unionByName(dup).select(
         F.lit("home_values").alias("source"), "row_id", "fips", "reason")

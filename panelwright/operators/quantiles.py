@@ -49,7 +49,6 @@ class _Target:
     rank: int            # 0-based rank among values in [lo, hi]
     lo: float
     hi: float
-    value: float | None = None
 
 
 def _summaries(stacked: DataFrame) -> dict[int, dict]:
