@@ -78,3 +78,39 @@ def test_streamed_dedupe_keeps_each_key_once(spark, data_dir, scratch):
     base = src.read("avg_temperature").select("fips", "year", "month").distinct()
     assert keys.count() == keys.distinct().count() == base.count()
     assert out.where(F.isnan("avg_temp_f")).count() == 0
+
+
+def test_stream_over_arriving_files_with_restart(spark, data_dir, scratch):
+    """Arrival files are made here from the odd table: rows are dealt into five
+    files by position, so re-sent copies and late rows land in different files."""
+    from panelwright.sources.schemas import measure_schema
+
+    src = Sources(spark, os.path.join(data_dir, "odd"))
+    rows = src.read("avg_temperature").withColumn("_i", F.monotonically_increasing_id())
+    incoming = f"{scratch}/incoming"
+    for part in range(5):
+        (rows.where(F.pmod(F.col("_i"), F.lit(5)) == part).drop("_i").coalesce(1)
+         .write.parquet(f"{incoming}/part-{part}"))
+    feed = f"{scratch}/feed"
+    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
+
+    def arrive(part):
+        spark.read.schema(measure_schema("avg_temp_f")).parquet(
+            f"{incoming}/part-{part}").coalesce(1).write.mode("append").parquet(feed)
+
+    def build():
+        return deduplicated(measure_stream(spark, feed, files_per_trigger=1))
+
+    for part in (0, 1):
+        arrive(part)
+    run_to_completion(build, sink, ckpt, restarts=0)
+    first = spark.read.parquet(sink).count()
+    for part in (2, 3, 4):
+        arrive(part)
+    run_to_completion(build, sink, ckpt, restarts=1)
+    out = spark.read.parquet(sink)
+    expected = src.read("avg_temperature").select("fips", "year", "month").distinct()
+    assert 0 < first < out.count()
+    assert out.count() == out.select("fips", "year", "month").distinct().count()
+    assert out.select("fips", "year", "month").exceptAll(expected).count() == 0
+    assert expected.exceptAll(out.select("fips", "year", "month")).count() == 0
