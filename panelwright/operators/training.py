@@ -46,6 +46,7 @@ from pyspark.sql.types import (
 from panelwright.config import ship_package
 from panelwright.operators.batches import (
     DEFAULT_SHARD_ROWS,
+    MIN_SHARD_ROWS,
     epoch_order,
     row_hash,
     shard_count,
@@ -77,7 +78,8 @@ class TrainConfig:
     batch_size: int = 32
     seed: int = 42
     n_shards: int | None = None
-    target_shard_rows: int = DEFAULT_SHARD_ROWS
+    max_shard_rows: int = DEFAULT_SHARD_ROWS
+    min_shard_rows: int = MIN_SHARD_ROWS
     hyper: Hyper = field(default_factory=Hyper)
     sizes: tuple[int, ...] = LAYER_SIZES
 
@@ -143,10 +145,20 @@ def ordered_sum(df: DataFrame, keys: list[str], order: str, value: str, count: i
             return level.select(*keys, F.col("_v").alias(value))
 
 
-def _features_matrix(col: pd.Series, width: int) -> np.ndarray:
-    if len(col) == 0:
+def input_columns(width: int) -> list[str]:
+    return [f"x{i}" for i in range(width)]
+
+
+def split_features(df: DataFrame, width: int, col: str = "features") -> list:
+    """The feature array as ``width`` plain double columns, which cross into
+    Python workers as flat Arrow buffers instead of lists."""
+    return [F.col(col)[i].alias(name) for i, name in enumerate(input_columns(width))]
+
+
+def _features_matrix(pdf: pd.DataFrame, width: int) -> np.ndarray:
+    if len(pdf) == 0:
         return np.zeros((0, width))
-    return np.stack(col.to_numpy()).astype(np.float64, copy=False)
+    return np.column_stack([pdf[c].to_numpy(dtype=np.float64) for c in input_columns(width)])
 
 
 def _shard_trainer(state: AdamState, epoch: int, cfg: TrainConfig, n_train: int):
@@ -156,7 +168,7 @@ def _shard_trainer(state: AdamState, epoch: int, cfg: TrainConfig, n_train: int)
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         shard = int(pdf["shard"].iloc[0])
         order = np.lexsort((pdf["_h"].to_numpy(), pdf["_order"].to_numpy()))
-        x = _features_matrix(pdf["features"], width)[order]
+        x = _features_matrix(pdf, width)[order]
         y = pdf["label"].to_numpy(dtype=np.float64)[order]
         local = AdamState(params.copy(), m.copy(), v.copy(), step)
         rng = np.random.default_rng([cfg.seed, epoch, shard])
@@ -183,7 +195,7 @@ def _batch_loss_scorer(params: np.ndarray, width: int, sizes: tuple[int, ...]):
         for pdf in chunks:
             if len(pdf) == 0:
                 continue
-            x = _features_matrix(pdf["features"], width)
+            x = _features_matrix(pdf, width)
             err = predict(params, x, sizes) - pdf["label"].to_numpy(dtype=np.float64)
             se = err * err
             b = pdf["batch"].to_numpy()
@@ -232,13 +244,14 @@ def batch_mean_loss(scored: DataFrame) -> tuple[float, int]:
     return float(row["total"]) / row["batches"], int(row["batches"])
 
 
-def arrange_validation(val_rows: DataFrame, rows_per_task: int = 262144) -> DataFrame:
+def arrange_validation(val_rows: DataFrame, width: int = LAYER_SIZES[0],
+                       rows_per_task: int = 262144) -> DataFrame:
     """Validation rows range-partitioned on their batch (a batch never spans two
     tasks) and sorted by position inside each task."""
     n = val_rows.count()
     parts = max(val_rows.sparkSession.sparkContext.defaultParallelism,
                 math.ceil(n / rows_per_task), 1)
-    return (val_rows.select("features", "label", "batch", "position")
+    return (val_rows.select(*split_features(val_rows, width), "label", "batch", "position")
             .repartitionByRange(parts, "batch")
             .sortWithinPartitions("position"))
 
@@ -286,17 +299,22 @@ class Trainer:
         self.n_train = train.count()
         if self.n_train == 0:
             raise ValueError("no training rows")
-        self.n_shards = cfg.n_shards or shard_count(self.n_train, cfg.target_shard_rows)
+        self.n_shards = cfg.n_shards or shard_count(
+            self.n_train, spark.sparkContext.defaultParallelism, cfg.max_shard_rows,
+            cfg.min_shard_rows)
         h = row_hash(cfg.seed, keys)
-        # Several shards may share a partition; a task trains its shards one
-        # after another.
+        # Shard ids are placed directly (shard mod partitions): with as many
+        # partitions as shards every shard has its own task (hashing small ids
+        # could pair shards up and idle other slots); with more shards than
+        # partitions a task trains its shards one after another. The grouping
+        # by shard then needs no further shuffle.
         parts = min(self.n_shards, max(spark.sparkContext.defaultParallelism,
-                                       math.ceil(self.n_train / (4 * cfg.target_shard_rows))))
+                                       math.ceil(self.n_train / (4 * cfg.max_shard_rows))))
         self.train = (train.select(shard_of(h, self.n_shards).alias("shard"), h.alias("_h"),
-                                   "features", "label")
-                      .repartition(parts, "shard")
+                                   *split_features(train, cfg.sizes[0]), "label")
+                      .repartitionById(parts, "shard")
                       .persist(StorageLevel.MEMORY_AND_DISK))
-        self.val = arrange_validation(val).persist(StorageLevel.MEMORY_AND_DISK)
+        self.val = arrange_validation(val, cfg.sizes[0]).persist(StorageLevel.MEMORY_AND_DISK)
         self.n_params = parameter_count(cfg.sizes)
 
     # -- one epoch -------------------------------------------------------

@@ -36,7 +36,7 @@ from pyspark.sql.types import (
 from panelwright.config import job_folder, storage_root
 from panelwright.operators import quantiles
 from panelwright.operators.batches import assign_batches as batches_per_epoch
-from panelwright.operators.batches import shard_count
+from panelwright.operators.batches import DEFAULT_SHARD_ROWS, MIN_SHARD_ROWS, shard_count
 from panelwright.operators.features import feature_vector, fit_scaler, impute, labelled_rows
 from panelwright.operators.metrics import feature_elements, prediction, regression_metrics
 from panelwright.operators.split import assign_split, digest_positions
@@ -65,15 +65,18 @@ class ModelSettings:
     epochs: int = 50
     batch_size: int = 32
     n_shards: int | None = None
-    target_shard_rows: int = 65536
+    max_shard_rows: int = DEFAULT_SHARD_ROWS
+    min_shard_rows: int = MIN_SHARD_ROWS
 
     def train_config(self) -> TrainConfig:
         return TrainConfig(epochs=self.epochs, batch_size=self.batch_size, seed=self.seed,
-                           n_shards=self.n_shards, target_shard_rows=self.target_shard_rows)
+                           n_shards=self.n_shards, max_shard_rows=self.max_shard_rows,
+                           min_shard_rows=self.min_shard_rows)
 
     def tag(self) -> str:
         shards = self.n_shards or "auto"
-        return f"seed{self.seed}-e{self.epochs}-b{self.batch_size}-s{shards}-t{self.target_shard_rows}"
+        return (f"seed{self.seed}-e{self.epochs}-b{self.batch_size}-s{shards}"
+                f"-r{self.min_shard_rows}-{self.max_shard_rows}")
 
 
 HISTORY_SCHEMA = StructType([
@@ -310,7 +313,8 @@ def assign_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     train, _ = run.feature_rows()
     cfg = run.settings.train_config()
     n_train = run.counts()[0] - run.counts()[1]
-    shards = cfg.n_shards or shard_count(n_train, cfg.target_shard_rows)
+    shards = cfg.n_shards or shard_count(n_train, spark.sparkContext.defaultParallelism,
+                                         cfg.max_shard_rows, cfg.min_shard_rows)
     return batches_per_epoch(train, PANEL_KEYS, cfg.epochs, cfg.seed, shards, cfg.batch_size)
 
 
