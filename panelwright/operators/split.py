@@ -9,17 +9,19 @@ successive 4-hex-digit chunks of the digest narrow the cut to one prefix: each
 pass counts only the rows under the current prefix (at most 65,536 groups reach
 the driver) and a pass or two suffices at any realistic size. Validation
 positions (rank by digest) come from per-bucket offsets plus a window inside
-each 4-digit bucket, so no task ever holds more than one bucket.
+each digest-prefix bucket, the prefix sized so a bucket stays bounded.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from panelwright.operators.broadcast import checked_broadcast
 
 CHUNK = 4
 DIGEST_HEX = 32
@@ -90,26 +92,26 @@ def assign_split(df: DataFrame, keys: list[str], seed: int = 42,
     return with_digest.withColumn("split", split), n, k
 
 
-def digest_positions(rows: DataFrame, digest_col: str = "digest") -> DataFrame:
+def digest_positions(rows: DataFrame, digest_col: str = "digest",
+                     bucket_rows: int = 1 << 20) -> DataFrame:
     """``rows`` with ``position``: the 0-based rank of its digest among ``rows``.
 
-    Offsets of the 65,536 leading-digit buckets are computed from a histogram
-    (bounded size, broadcast) and ranks inside a bucket by a window partitioned
-    on the bucket.
+    Rows are bucketed by a digest prefix long enough that a bucket holds about
+    ``bucket_rows`` rows at most (digests are uniform). Each bucket's offset is
+    a running count over the bucket histogram (one small window, one row per
+    bucket), joined back to the rows; ranks inside a bucket come from a window
+    partitioned on the bucket. No step gathers the rows in one task or on the
+    driver.
     """
-    spark = rows.sparkSession
-    bucket = F.conv(F.substring(F.col(digest_col), 1, BUCKET_CHARS), 16, 10).cast("int")
-    keyed = rows.withColumn("_bucket", bucket)
-    hist = sorted((r["_bucket"], r["n"]) for r in
-                  keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, seen = [], 0
-    for b, n in hist:
-        offsets.append((b, seen))
-        seen += n
-    schema = StructType([StructField("_bucket", IntegerType(), False),
-                         StructField("_offset", LongType(), False)])
-    offset_df = F.broadcast(spark.createDataFrame(offsets, schema))
+    n = rows.count()
+    chars = max(BUCKET_CHARS, math.ceil(math.log(max(2, n / bucket_rows), 16)))
+    keyed = rows.withColumn("_bucket", F.substring(F.col(digest_col), 1, chars))
+    hist = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hist.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0))
+                          .cast("bigint").alias("_offset"))
+    offsets = checked_broadcast(offsets, 16 + 2 * chars)
     w = Window.partitionBy("_bucket").orderBy(digest_col)
-    return (keyed.join(offset_df, "_bucket")
+    return (keyed.join(offsets, "_bucket")
             .withColumn("position", F.col("_offset") + F.row_number().over(w) - 1)
             .drop("_bucket", "_offset"))
