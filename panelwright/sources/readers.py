@@ -56,7 +56,11 @@ class Sources:
         """The table with its declared schema, reduced to ``columns`` if given."""
         reader = self.spark.read.schema(self.schema(name))
         if self.fmt == "csv":
-            df = reader.option("header", True).option("mode", "FAILFAST").csv(self.path(name))
+            df = (reader.option("header", True).option("mode", "FAILFAST")
+                  .option("multiLine", True).option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False)
+                  .csv(self.path(name)))
         else:
             df = reader.format(self.fmt).load(self.path(name))
         if columns is not None:
@@ -78,8 +82,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              null_value: str = "") -> DataFrame:
     """Read headed CSV. With a schema nothing is inferred, so text keys keep
     their leading zeros; without one, types are inferred as a plain scan would."""
-    reader = spark.read.option("header", True).option("multiLine", True).option(
-        "escape", '"').option("nullValue", null_value)
+    reader = (spark.read.option("header", True).option("multiLine", True)
+              .option("escape", '"').option("nullValue", null_value)
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         return reader.schema(schema).option("mode", "FAILFAST").csv(path)
     return reader.option("inferSchema", True).csv(path)

@@ -44,10 +44,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
 
 
 def write_csv_folder(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Headed CSV files, NULL as an empty field and the empty string quoted, so
-    the two stay distinct; doubles in shortest round-trip form."""
+    """Headed CSV files, NULL as an empty field; doubles are written in a form
+    that reads back bit-identical. Read back with ``nullValue`` empty, an empty
+    string also comes back as NULL."""
     (df.write.mode(_mode(replace))
        .option("header", True)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .option("nullValue", "")
        .option("emptyValue", '""')
        .option("escape", '"')
@@ -59,6 +62,8 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataF
     zero-padded key stays text, and an empty field comes back as NULL."""
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "")
             .option("escape", '"')
             .option("multiLine", True)
