@@ -38,7 +38,12 @@ from panelwright.operators import quantiles
 from panelwright.operators.batches import assign_batches as batches_per_epoch
 from panelwright.operators.batches import DEFAULT_SHARD_ROWS, MIN_SHARD_ROWS, shard_count
 from panelwright.operators.features import feature_vector, fit_scaler, impute, labelled_rows
-from panelwright.operators.metrics import feature_elements, prediction, regression_metrics
+from panelwright.operators.metrics import (
+    feature_elements,
+    prediction,
+    regression_metrics,
+    value_range,
+)
 from panelwright.operators.split import assign_split, digest_positions
 from panelwright.operators.training import (
     EpochRecord,
@@ -346,7 +351,8 @@ def batch_mean_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def label_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least and greatest validation label."""
     _, val = model_run(spark, source_dir).feature_rows()
-    return val.agg(F.min("label").alias("min_label"), F.max("label").alias("max_label"))
+    return value_range(val, "label").select(F.col("min_value").alias("min_label"),
+                                            F.col("max_value").alias("max_label"))
 
 
 def fit_mlp(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -378,7 +384,8 @@ def predict(spark: SparkSession, source_dir: str) -> DataFrame:
 def actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
     """(actual, predicted) per validation row with the ends of the y = x line."""
     preds = model_run(spark, source_dir).validation_predictions()
-    ends = preds.agg(F.min("label").alias("line_min"), F.max("label").alias("line_max"))
+    ends = value_range(preds, "label").select(F.col("min_value").alias("line_min"),
+                                              F.col("max_value").alias("line_max"))
     return preds.crossJoin(F.broadcast(ends)).select(
         *PANEL_KEYS, F.col("label").alias("actual"), F.col("prediction").alias("predicted"),
         "line_min", "line_max")
