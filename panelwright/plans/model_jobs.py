@@ -37,7 +37,7 @@ from panelwright.config import job_folder, storage_root
 from panelwright.operators import quantiles
 from panelwright.operators.batches import assign_batches as batches_per_epoch
 from panelwright.operators.batches import DEFAULT_SHARD_ROWS, MIN_SHARD_ROWS, shard_count
-from panelwright.operators.features import feature_vector, fit_scaler, impute, labelled_rows
+from panelwright.operators.features import feature_vector, fit_scaler, impute
 from panelwright.operators.metrics import (
     feature_elements,
     prediction,

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -243,6 +242,3 @@ def load_sources(spark: SparkSession, source_dir: str, strict: bool = True) -> D
         out = out.unionByName(r)
     return out
 
-
-def validation_count(labelled: int) -> int:
-    return ceil(labelled / 5)
