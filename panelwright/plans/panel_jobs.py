@@ -102,7 +102,8 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.nanvl(F.col("price_change"), F.lit(None).cast("double")).isNotNull())
         .alias("labelled_rows"),
     )
-    validation = F.ceil(F.col("labelled_rows") / F.lit(5)).cast("bigint")
+    # One fifth rounded up, in integer arithmetic.
+    validation = F.expr("(labelled_rows + 4) div 5").cast("bigint")
     return counts.select(
         F.col("panel_rows").cast("bigint"), F.col("labelled_rows").cast("bigint"),
         (F.col("labelled_rows") - validation).cast("bigint").alias("training_rows"),
