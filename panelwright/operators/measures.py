@@ -16,7 +16,7 @@ All four tables are combined with one ``union`` and one ``groupBy`` on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.nulls import nan_to_null
@@ -83,6 +83,16 @@ def align_measures(tables: dict[str, DataFrame], base: str = BASE_MEASURE) -> Da
     return aligned.where(F.col("_in_base")).select(*MEASURE_KEYS, *ordered)
 
 
-def distinct_measure_keys(df: DataFrame, value_col: str) -> DataFrame:
-    """The distinct (fips, year, month) of one measure table with its reading."""
-    return df.groupBy(*MEASURE_KEYS).agg(F.max(nan_to_null(value_col)).alias(value_col))
+def monthly_anomalies(aligned: DataFrame, value_col: str = "avg_temp_f") -> DataFrame:
+    """Each county-month's reading beside the county's normal for that calendar
+    month (mean over all years with a reading) and the difference.
+
+    One window partitioned by (fips, month): a partition holds at most one row
+    per year, so it stays small however many counties there are.
+    """
+    normal_window = Window.partitionBy("fips", "month")
+    return aligned.select(
+        *MEASURE_KEYS, value_col,
+        F.avg(value_col).over(normal_window).alias("normal"),
+        F.count(value_col).over(normal_window).alias("years"),
+    ).withColumn("anomaly", F.col(value_col) - F.col("normal"))

@@ -148,6 +148,18 @@ def climate_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return panel_plan.climate_panel({n: src.read(n) for n in MEASURES})
 
 
+def temperature_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each county-month's average temperature against the county's normal for
+    that calendar month: (fips, year, month, avg_temp_f, normal, years,
+    anomaly). Repeated readings count once; NaN readings are missing."""
+    avg = _sources(spark, source_dir).read(
+        "avg_temperature", ["fips", "date", "year", "month", "avg_temp_f"])
+    aligned = measure_ops.align_measures({"avg_temperature": avg})
+    return measure_ops.monthly_anomalies(aligned).select(
+        county_text("fips").alias("fips"), "year", "month", "avg_temp_f", "normal",
+        F.col("years").cast("bigint"), "anomaly")
+
+
 def clean_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four measure tables as one long de-duplicated table, written out."""
     src = _sources(spark, source_dir)

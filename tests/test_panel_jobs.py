@@ -71,3 +71,24 @@ def test_load_sources_report(spark, data_dir):
     assert len(rows) == 8
     assert rows["county_hazards"].columns == 507 and rows["home_values"].columns == 319
     assert all(r.missing_required == 0 for r in rows.values())
+
+
+def test_temperature_anomaly_against_pandas(spark, data_dir):
+    import math
+
+    from panelwright.plans import panel_jobs as jobs
+
+    src = os.path.join(data_dir, "odd")
+    got = jobs.temperature_anomaly(spark, src).toPandas()
+    raw = run_sql(src, "SELECT DISTINCT fips, year, month, CASE WHEN isnan(avg_temp_f) "
+                       "THEN NULL ELSE avg_temp_f END AS v FROM avg_temperature")
+    raw["normal"] = raw.groupby(["fips", "month"])["v"].transform("mean")
+    raw["fips"] = raw["fips"].map(lambda f: f"{int(f):05d}")
+    merged = got.merge(raw, on=["fips", "year", "month"], how="outer", indicator=True)
+    assert (merged["_merge"] == "both").all() and len(got) == len(raw)
+    for a, b in zip(merged["normal_x"], merged["normal_y"]):
+        assert (a is None or math.isnan(a)) == (b is None or math.isnan(b))
+        if b == b and b is not None:
+            assert math.isclose(a, b, rel_tol=1e-12)
+    both = merged.dropna(subset=["avg_temp_f", "normal_x"])
+    assert ((both["avg_temp_f"] - both["normal_x"] - both["anomaly"]).abs() < 1e-9).all()
