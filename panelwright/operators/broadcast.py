@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: int,
+                       budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """``df`` persisted and counted, with a broadcast hint when it fits the
+    budget; also tells whether it was hinted."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = df.count()
+    if rows * max(row_bytes, 1) <= budget_bytes:
+        return F.broadcast(df), True
+    return df, False
+
+
 def checked_broadcast(df: DataFrame, row_bytes: int,
                       budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``df`` with a broadcast hint when its measured size fits ``budget_bytes``.
@@ -23,8 +34,4 @@ def checked_broadcast(df: DataFrame, row_bytes: int,
     The frame is persisted before counting so the count and the join read the
     same computed rows.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = df.count()
-    if rows * max(row_bytes, 1) <= budget_bytes:
-        return F.broadcast(df)
-    return df
+    return broadcast_if_small(df, row_bytes, budget_bytes)[0]

@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.periods import period_index
-from panelwright.operators.broadcast import DEFAULT_BROADCAST_BYTES, checked_broadcast
+from panelwright.operators.broadcast import (
+    DEFAULT_BROADCAST_BYTES,
+    broadcast_if_small,
+    checked_broadcast,
+)
 from panelwright.operators.prices import change_at
 
 __all__ = [
@@ -26,15 +30,16 @@ __all__ = [
     "checked_broadcast",
     "checked_broadcasts",
     "join_price_change",
+    "join_price_change_long",
 ]
 
 
 def checked_broadcasts(sides: list[tuple[DataFrame, int]],
-                       budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> list[DataFrame]:
-    """``checked_broadcast`` for several sides, their counts run as concurrent
+                       budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> list[tuple[DataFrame, bool]]:
+    """``broadcast_if_small`` for several sides, their counts run as concurrent
     jobs."""
     with ThreadPoolExecutor(max_workers=max(1, len(sides))) as pool:
-        futures = [pool.submit(checked_broadcast, df, rb, budget_bytes) for df, rb in sides]
+        futures = [pool.submit(broadcast_if_small, df, rb, budget_bytes) for df, rb in sides]
         return [f.result() for f in futures]
 
 
@@ -72,3 +77,11 @@ def join_price_change(panel: DataFrame, levels_side: DataFrame,
     joined = panel.join(levels_side, "fips", "left")
     offset = period_index("year", "month") - F.lit(first_period)
     return joined.withColumn("price_change", change_at(F.col("levels"), offset)).drop("levels")
+
+
+def join_price_change_long(panel: DataFrame, changes_long: DataFrame) -> DataFrame:
+    """The price-change join when the county level arrays are too large to
+    broadcast: the long (fips, year, month, price_change) table joins on the
+    full county-month key, which the panel is already partitioned on after the
+    measure aggregation, so only the price side is shuffled, not the panel."""
+    return panel.join(changes_long, ["fips", "year", "month"], "left")

@@ -157,6 +157,14 @@ def price_levels_long(home: DataFrame) -> DataFrame:
         F.col("_level").alias("price_level"))
 
 
+def price_changes_long_int(grid: PriceGrid) -> DataFrame:
+    """(fips INT, year, month, price_change) for every accepted county and
+    month after the first, NULL changes included."""
+    rows = _explode_levels(grid).where(F.col("_pos") >= 1)
+    return rows.select("fips", *_period_columns(F.col("_pos"), grid.first_period),
+                       change_at(F.col("levels"), F.col("_pos")).alias("price_change"))
+
+
 def price_change_keys(home: DataFrame) -> DataFrame:
     """(fips INT, year, month) of every accepted county and month of change,
     whatever the value."""

@@ -8,6 +8,11 @@ Plan shape (one lazy plan; ``explain`` shows it):
 3. county hazard attributes and home-value levels, both one row per county,
    joined on the integer county code, broadcast when their measured size fits;
 4. the month's change computed from the county's level array, by position;
+   when only the level arrays are too large to broadcast, the long change
+   table is joined on the full county-month key instead, so the panel keeps
+   the partitioning of step 2 and only the price side is shuffled (when both
+   county tables are too large, both joins share one shuffle of the panel by
+   county);
 5. the county code rendered as 5-character text.
 """
 
@@ -30,10 +35,11 @@ from panelwright.operators.joins import (
     attribute_row_bytes,
     checked_broadcasts,
     join_price_change,
+    join_price_change_long,
     level_row_bytes,
 )
 from panelwright.operators.measures import align_measures
-from panelwright.operators.prices import price_grid
+from panelwright.operators.prices import price_changes_long_int, price_grid
 from panelwright.sources.readers import Sources
 from panelwright.sources.schemas import MEASURES, PANEL_SCHEMA
 
@@ -82,11 +88,17 @@ def build_panel(inputs: PanelInputs, budget_bytes: int = DEFAULT_BROADCAST_BYTES
     aligned = align_measures(inputs.measures)
     attrs = unique_county_attributes(inputs.hazards)
     grid = price_grid(inputs.home_values)
-    attrs_side, levels_side = checked_broadcasts(
+    (attrs_side, attrs_small), (levels_side, levels_small) = checked_broadcasts(
         [(attrs, attribute_row_bytes(attrs)), (grid.levels, level_row_bytes(grid.periods))],
         budget_bytes)
     with_attrs = aligned.join(attrs_side, "fips", "left")
-    labelled = join_price_change(with_attrs, levels_side, grid.first_period)
+    if levels_small or not attrs_small:
+        # Broadcast levels, or a panel already shuffled by county for the
+        # attributes: the county-keyed join adds no shuffle of the panel.
+        labelled = join_price_change(with_attrs, levels_side, grid.first_period)
+    else:
+        levels_side.unpersist()
+        labelled = join_price_change_long(with_attrs, price_changes_long_int(grid))
     return to_panel_schema(labelled)
 
 

@@ -92,3 +92,32 @@ def test_temperature_anomaly_against_pandas(spark, data_dir):
             assert math.isclose(a, b, rel_tol=1e-12)
     both = merged.dropna(subset=["avg_temp_f", "normal_x"])
     assert ((both["avg_temp_f"] - both["normal_x"] - both["anomaly"]).abs() < 1e-9).all()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_panel_without_broadcasts_is_the_same(spark, data_dir, folder):
+    from panelwright.plans import panel as panel_plan
+
+    src = Sources(spark, os.path.join(data_dir, folder))
+    inputs = panel_plan.PanelInputs.read(src)
+    small = panel_plan.build_panel(inputs)
+    shuffled = panel_plan.build_panel(inputs, budget_bytes=0)
+    assert small.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(small).count() == 0
+
+
+def test_panel_with_only_attributes_broadcast_is_the_same(spark, data_dir, monkeypatch):
+    from panelwright.operators import joins
+    from panelwright.plans import panel as panel_plan
+
+    src = Sources(spark, os.path.join(data_dir, "odd"))
+    inputs = panel_plan.PanelInputs.read(src)
+    expected = panel_plan.build_panel(inputs)
+    real = joins.broadcast_if_small
+
+    def attributes_only(df, row_bytes, budget):
+        return real(df, row_bytes, budget if "levels" not in df.columns else 0)
+
+    monkeypatch.setattr(joins, "broadcast_if_small", attributes_only)
+    got = panel_plan.build_panel(inputs)
+    assert "price_change" in got.columns
+    assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
