@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def broadcast_within_bound(df: DataFrame, bound_rows: int, row_bytes: int,
+                           budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Broadcast hint when a proven upper bound on ``df``'s rows (for example
+    the row count of the source it aggregates) fits the budget; nothing is
+    computed to decide."""
+    if bound_rows * max(row_bytes, 1) <= budget_bytes:
+        return F.broadcast(df), True
+    return df, False
+
+
 def broadcast_if_small(df: DataFrame, row_bytes: int,
                        budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """``df`` persisted and counted, with a broadcast hint when it fits the

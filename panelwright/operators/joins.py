@@ -19,6 +19,7 @@ from panelwright.functions.periods import period_index
 from panelwright.operators.broadcast import (
     DEFAULT_BROADCAST_BYTES,
     broadcast_if_small,
+    broadcast_within_bound,
     checked_broadcast,
 )
 from panelwright.operators.prices import change_at
@@ -28,6 +29,7 @@ __all__ = [
     "attach_attributes",
     "attach_price_change",
     "checked_broadcast",
+    "bounded_broadcasts",
     "checked_broadcasts",
     "join_price_change",
     "join_price_change_long",
@@ -43,6 +45,18 @@ def checked_broadcasts(sides: list[tuple[DataFrame, int]],
         return [f.result() for f in futures]
 
 
+def bounded_broadcasts(sides: list[tuple[DataFrame, DataFrame, int]],
+                       budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> list[tuple[DataFrame, bool]]:
+    """For each (side, source, row bytes): broadcast the side when the source's
+    row count bounds it within the budget. Counting a Parquet source reads only
+    file metadata, and the counts run as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(sides))) as pool:
+        counts = [pool.submit(src.count) for _, src, _ in sides]
+        bounds = [c.result() for c in counts]
+    return [broadcast_within_bound(df, bound, rb, budget_bytes)
+            for (df, _, rb), bound in zip(sides, bounds)]
+
+
 def attribute_row_bytes(attributes: DataFrame) -> int:
     return 16 + 8 * (len(attributes.columns) - 1)
 

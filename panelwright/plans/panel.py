@@ -30,10 +30,8 @@ from panelwright.operators.attributes import (
 )
 from panelwright.operators.joins import (
     DEFAULT_BROADCAST_BYTES,
-    attach_attributes,
-    attach_price_change,
     attribute_row_bytes,
-    checked_broadcasts,
+    bounded_broadcasts,
     join_price_change,
     join_price_change_long,
     level_row_bytes,
@@ -76,9 +74,24 @@ def to_panel_schema(df: DataFrame) -> DataFrame:
 
 def with_price_change(panel: DataFrame, home: DataFrame,
                       budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Add each row's month-over-month home-value change. ``panel`` is keyed by
+    the integer county code and partitioned on the county-month key."""
     grid = price_grid(home)
-    return attach_price_change(panel, grid.levels, grid.first_period, grid.periods,
-                               budget_bytes)
+    [(levels_side, small)] = bounded_broadcasts(
+        [(grid.levels, home, level_row_bytes(grid.periods))], budget_bytes)
+    if small:
+        return join_price_change(panel, levels_side, grid.first_period)
+    return join_price_change_long(panel, price_changes_long_int(grid))
+
+
+def with_attributes(panel: DataFrame, hazards: DataFrame,
+                    budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Add each county's hazard attributes (NULL for absent or ambiguous
+    counties)."""
+    attrs = unique_county_attributes(hazards)
+    [(side, _)] = bounded_broadcasts([(attrs, hazards, attribute_row_bytes(attrs))],
+                                     budget_bytes)
+    return panel.join(side, "fips", "left")
 
 
 def build_panel(inputs: PanelInputs, budget_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
@@ -88,8 +101,11 @@ def build_panel(inputs: PanelInputs, budget_bytes: int = DEFAULT_BROADCAST_BYTES
     aligned = align_measures(inputs.measures)
     attrs = unique_county_attributes(inputs.hazards)
     grid = price_grid(inputs.home_values)
-    (attrs_side, attrs_small), (levels_side, levels_small) = checked_broadcasts(
-        [(attrs, attribute_row_bytes(attrs)), (grid.levels, level_row_bytes(grid.periods))],
+    # Each county table has at most one row per source row, so the source row
+    # counts bound their sizes.
+    (attrs_side, attrs_small), (levels_side, levels_small) = bounded_broadcasts(
+        [(attrs, inputs.hazards, attribute_row_bytes(attrs)),
+         (grid.levels, inputs.home_values, level_row_bytes(grid.periods))],
         budget_bytes)
     with_attrs = aligned.join(attrs_side, "fips", "left")
     if levels_small or not attrs_small:
@@ -97,7 +113,6 @@ def build_panel(inputs: PanelInputs, budget_bytes: int = DEFAULT_BROADCAST_BYTES
         # attributes: the county-keyed join adds no shuffle of the panel.
         labelled = join_price_change(with_attrs, levels_side, grid.first_period)
     else:
-        levels_side.unpersist()
         labelled = join_price_change_long(with_attrs, price_changes_long_int(grid))
     return to_panel_schema(labelled)
 
@@ -121,6 +136,6 @@ def attributes_by_month(avg: DataFrame, hazards: DataFrame,
     """Each county's hazard attributes repeated on every month it has an average
     temperature reading."""
     aligned = align_measures({"avg_temperature": avg})
-    joined = attach_attributes(aligned, unique_county_attributes(hazards), budget_bytes)
+    joined = with_attributes(aligned, hazards, budget_bytes)
     return joined.select(county_text("fips").alias("fips"), "year", "month", "avg_temp_f",
                          "total_events", "drought_severity", "flood_risk_score")

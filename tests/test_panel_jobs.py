@@ -112,12 +112,12 @@ def test_panel_with_only_attributes_broadcast_is_the_same(spark, data_dir, monke
     src = Sources(spark, os.path.join(data_dir, "odd"))
     inputs = panel_plan.PanelInputs.read(src)
     expected = panel_plan.build_panel(inputs)
-    real = joins.broadcast_if_small
+    real = joins.broadcast_within_bound
 
-    def attributes_only(df, row_bytes, budget):
-        return real(df, row_bytes, budget if "levels" not in df.columns else 0)
+    def attributes_only(df, bound, row_bytes, budget):
+        return real(df, bound, row_bytes, budget if "levels" not in df.columns else 0)
 
-    monkeypatch.setattr(joins, "broadcast_if_small", attributes_only)
+    monkeypatch.setattr(joins, "broadcast_within_bound", attributes_only)
     got = panel_plan.build_panel(inputs)
     assert "price_change" in got.columns
     assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
