@@ -90,10 +90,8 @@ def merge_measure_batch(spark: SparkSession, path: str, staging: str,
     rewritten = kept.unionByName(fresh)
     rewritten.write.mode("errorifexists").partitionBy("year").parquet(staging)
     staged = read_stored_panel(spark, staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("year").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Dynamic overwrite replaces only the year partitions present in the
+    # staged rows; set on this write alone, not on the session.
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(path))
     return read_stored_panel(spark, path)
