@@ -63,16 +63,17 @@ def source_match_report(measures: dict[str, DataFrame], hazard_counties: DataFra
                   .agg(F.count(F.lit(1)).alias("base_keys")))
     hz = hazard_counties.select("fips").distinct().withColumn("_h", F.lit(True))
     county_level = per_county.join(hz, "fips", "full").agg(
-        F.sum(F.when(F.col("_h"), F.col("base_keys")).otherwise(0)).alias("m"),
-        F.count_if(F.col("_h") & F.col("base_keys").isNull()).alias("u"),
-    )
-    packed = F.array(
-        *[F.struct(F.lit(f).alias("source"), F.col(f"m_{f}").alias("matched"),
-                   F.col(f"u_{f}").alias("unmatched_source_keys")) for f in others],
-        F.struct(F.lit("county_hazards").alias("source"), F.col("m").alias("matched"),
-                 F.col("u").alias("unmatched_source_keys")),
-    )
-    return key_level.crossJoin(county_level).select("base_keys", F.inline(packed)).select(
+        F.coalesce(F.sum("base_keys"), F.lit(0)).alias("base_keys"),
+        F.sum(F.when(F.col("_h"), F.col("base_keys")).otherwise(0)).alias("matched"),
+        F.count_if(F.col("_h") & F.col("base_keys").isNull()).alias("unmatched_source_keys"),
+    ).select(F.lit("county_hazards").alias("source"), "base_keys", "matched",
+             "unmatched_source_keys")
+    packed = F.array(*[
+        F.struct(F.lit(f).alias("source"), F.col(f"m_{f}").alias("matched"),
+                 F.col(f"u_{f}").alias("unmatched_source_keys")) for f in others])
+    per_source = key_level.select("base_keys", F.inline(packed)).select(
+        "source", "base_keys", "matched", "unmatched_source_keys")
+    return per_source.unionByName(county_level).select(
         "source", F.col("base_keys").cast("bigint"), F.col("matched").cast("bigint"),
         F.col("unmatched_source_keys").cast("bigint"))
 

@@ -384,11 +384,11 @@ def predict(spark: SparkSession, source_dir: str) -> DataFrame:
 def actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
     """(actual, predicted) per validation row with the ends of the y = x line."""
     preds = model_run(spark, source_dir).validation_predictions()
-    ends = value_range(preds, "label").select(F.col("min_value").alias("line_min"),
-                                              F.col("max_value").alias("line_max"))
-    return preds.crossJoin(F.broadcast(ends)).select(
+    ends = value_range(preds, "label").first()
+    return preds.select(
         *PANEL_KEYS, F.col("label").alias("actual"), F.col("prediction").alias("predicted"),
-        "line_min", "line_max")
+        F.lit(ends["min_value"]).cast("double").alias("line_min"),
+        F.lit(ends["max_value"]).cast("double").alias("line_max"))
 
 
 def train_and_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
