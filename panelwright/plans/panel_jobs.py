@@ -33,6 +33,7 @@ from panelwright.sources.schemas import (
 from panelwright.sources.sinks import (
     read_csv_folder,
     read_table,
+    write_by_year,
     write_csv_folder,
     write_table,
 )
@@ -121,7 +122,7 @@ def panel_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the panel to a folder split by year and read it back with the
     panel's schema (what the modelling job receives)."""
     path = job_folder(spark, source_dir, "panel_by_year")
-    build_panel(spark, source_dir).write.mode("overwrite").partitionBy("year").parquet(path)
+    write_by_year(build_panel(spark, source_dir), path, "overwrite")
     return read_table(spark, path, PANEL_SCHEMA, column_order=PANEL_SCHEMA.names)
 
 

@@ -23,13 +23,13 @@ from panelwright.operators.measures import BASE_MEASURE, MEASURE_KEYS
 from panelwright.operators.prices import price_grid
 from panelwright.plans.panel import PanelInputs, build_panel, to_panel_schema
 from panelwright.sources.schemas import MEASURES, PANEL_SCHEMA
-from panelwright.sources.sinks import read_table
+from panelwright.sources.sinks import read_table, write_by_year
 
 
 def store_panel(inputs: PanelInputs, path: str) -> DataFrame:
     """Build the panel from ``inputs`` and store it partitioned by year in a
     new folder ``path``."""
-    build_panel(inputs).write.mode("errorifexists").partitionBy("year").parquet(path)
+    write_by_year(build_panel(inputs), path, "errorifexists")
     return read_stored_panel(inputs.hazards.sparkSession, path)
 
 
@@ -88,10 +88,9 @@ def merge_measure_batch(spark: SparkSession, path: str, staging: str,
     fresh_keys = fresh.select(F.col("fips"), "year", "month")
     kept = touched.join(fresh_keys, ["fips", "year", "month"], "left_anti")
     rewritten = kept.unionByName(fresh)
-    rewritten.write.mode("errorifexists").partitionBy("year").parquet(staging)
+    write_by_year(rewritten, staging, "errorifexists")
     staged = read_stored_panel(spark, staging)
     # Dynamic overwrite replaces only the year partitions present in the
     # staged rows; set on this write alone, not on the session.
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(path))
+    write_by_year(staged, path, "overwrite", dynamic=True)
     return read_stored_panel(spark, path)
