@@ -149,7 +149,7 @@ def input_columns(width: int) -> list[str]:
     return [f"x{i}" for i in range(width)]
 
 
-def split_features(df: DataFrame, width: int, col: str = "features") -> list:
+def split_features(width: int, col: str = "features") -> list:
     """The feature array as ``width`` plain double columns, which cross into
     Python workers as flat Arrow buffers instead of lists."""
     return [F.col(col)[i].alias(name) for i, name in enumerate(input_columns(width))]
@@ -251,7 +251,7 @@ def arrange_validation(val_rows: DataFrame, width: int = LAYER_SIZES[0],
     n = val_rows.count()
     parts = max(val_rows.sparkSession.sparkContext.defaultParallelism,
                 math.ceil(n / rows_per_task), 1)
-    return (val_rows.select(*split_features(val_rows, width), "label", "batch", "position")
+    return (val_rows.select(*split_features(width), "label", "batch", "position")
             .repartitionByRange(parts, "batch")
             .sortWithinPartitions("position"))
 
@@ -311,7 +311,7 @@ class Trainer:
         parts = min(self.n_shards, max(spark.sparkContext.defaultParallelism,
                                        math.ceil(self.n_train / (4 * cfg.max_shard_rows))))
         self.train = (train.select(shard_of(h, self.n_shards).alias("shard"), h.alias("_h"),
-                                   *split_features(train, cfg.sizes[0]), "label")
+                                   *split_features(cfg.sizes[0]), "label")
                       .repartitionById(parts, "shard")
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.val = arrange_validation(val, cfg.sizes[0]).persist(StorageLevel.MEMORY_AND_DISK)
