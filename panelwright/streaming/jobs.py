@@ -31,7 +31,7 @@ def streaming_measure_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     folder = job_folder(spark, source_dir, "stream_measure_dedupe")
     sink = f"{folder}/sink"
-    run_to_completion(lambda: deduplicated(measure_stream(spark, src.path(BASE))),
+    run_to_completion(lambda: deduplicated(measure_stream(spark, src.path(BASE), files_per_trigger=1)),
                       sink, f"{folder}/checkpoint")
     return spark.read.parquet(sink).select("fips", "date", "year", "month", "avg_temp_f")
 
@@ -42,7 +42,7 @@ def streaming_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     folder = job_folder(spark, source_dir, "stream_panel")
     sink = f"{folder}/sink"
-    run_to_completion(lambda: panel_stream(src, measure_stream(spark, src.path(BASE))),
+    run_to_completion(lambda: panel_stream(src, measure_stream(spark, src.path(BASE), files_per_trigger=1)),
                       sink, f"{folder}/checkpoint")
     return read_table(spark, sink, PANEL_SCHEMA, column_order=PANEL_SCHEMA.names)
 
@@ -58,7 +58,7 @@ def streaming_score(spark: SparkSession, source_dir: str) -> DataFrame:
     sink = f"{folder}/sink"
 
     def build():
-        panel = panel_stream(src, measure_stream(spark, src.path(BASE)))
+        panel = panel_stream(src, measure_stream(spark, src.path(BASE), files_per_trigger=1))
         filled = impute(panel, model.medians)
         x = [(F.col(c) - F.lit(model.scaler[c][0])) / F.lit(model.scaler[c][1])
              for c in MODEL_INPUTS]
