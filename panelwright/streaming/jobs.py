@@ -24,6 +24,12 @@ from panelwright.streaming.panel_stream import (
 )
 
 
+def _feed(spark: SparkSession, src: Sources) -> DataFrame:
+    """The average-temperature files as a stream, one file per micro-batch in
+    arrival order."""
+    return measure_stream(spark, src.path(BASE), files_per_trigger=1)
+
+
 def streaming_measure_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the average-temperature feed into a sink holding each
     county-month once."""
@@ -31,8 +37,7 @@ def streaming_measure_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     folder = job_folder(spark, source_dir, "stream_measure_dedupe")
     sink = f"{folder}/sink"
-    run_to_completion(lambda: deduplicated(measure_stream(spark, src.path(BASE), files_per_trigger=1)),
-                      sink, f"{folder}/checkpoint")
+    run_to_completion(lambda: deduplicated(_feed(spark, src)), sink, f"{folder}/checkpoint")
     return spark.read.parquet(sink).select("fips", "date", "year", "month", "avg_temp_f")
 
 
@@ -42,8 +47,7 @@ def streaming_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     folder = job_folder(spark, source_dir, "stream_panel")
     sink = f"{folder}/sink"
-    run_to_completion(lambda: panel_stream(src, measure_stream(spark, src.path(BASE), files_per_trigger=1)),
-                      sink, f"{folder}/checkpoint")
+    run_to_completion(lambda: panel_stream(src, _feed(spark, src)), sink, f"{folder}/checkpoint")
     return read_table(spark, sink, PANEL_SCHEMA, column_order=PANEL_SCHEMA.names)
 
 
@@ -58,7 +62,7 @@ def streaming_score(spark: SparkSession, source_dir: str) -> DataFrame:
     sink = f"{folder}/sink"
 
     def build():
-        panel = panel_stream(src, measure_stream(spark, src.path(BASE), files_per_trigger=1))
+        panel = panel_stream(src, _feed(spark, src))
         filled = impute(panel, model.medians)
         x = [(F.col(c) - F.lit(model.scaler[c][0])) / F.lit(model.scaler[c][1])
              for c in MODEL_INPUTS]
