@@ -37,7 +37,8 @@ def impute(df: DataFrame, medians: dict[str, float],
                      F.col(LABEL))
 
 
-def fit_scaler(train: DataFrame, inputs: list[str] = MODEL_INPUTS) -> dict[str, tuple[float, float]]:
+def fit_scaler(train: DataFrame,
+               inputs: list[str] = MODEL_INPUTS) -> dict[str, tuple[float, float]]:
     """Mean and population standard deviation of each input over ``train``; a
     zero deviation gives scale 1.0 so a constant input standardises to 0."""
     aggs = []

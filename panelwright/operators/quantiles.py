@@ -103,7 +103,8 @@ def order_statistics(stacked: DataFrame, wanted: dict[int, list[int]],
     while active:
         targets = F.broadcast(_targets_frame(spark, active))
         half_width = F.col("hi") * 0.5 - F.col("lo") * 0.5
-        raw = F.floor((F.col("value") * 0.5 - F.col("lo") * 0.5) * (F.lit(float(buckets)) / half_width))
+        offset = F.col("value") * 0.5 - F.col("lo") * 0.5
+        raw = F.floor(offset * (F.lit(float(buckets)) / half_width))
         bucket = F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
         hist = (stacked.join(targets, "feature")
                 .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))

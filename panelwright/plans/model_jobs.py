@@ -157,7 +157,8 @@ class ModelRun:
                 *PANEL_KEYS, "split", "digest", feature_vector(stats).alias("features"),
                 F.col(LABEL).alias("label"))
             train_path, val_path = self.folder("train_rows"), self.folder("validation_rows")
-            write_table(rows.where(F.col("split") == "train").drop("digest"), train_path, replace=True)
+            train_rows = rows.where(F.col("split") == "train").drop("digest")
+            write_table(train_rows, train_path, replace=True)
             val = digest_positions(rows.where(F.col("split") == "validation"))
             val = val.withColumn(
                 "batch", F.floor(F.col("position") / self.settings.batch_size).cast("bigint"))
@@ -187,7 +188,8 @@ class ModelRun:
         history = pd.DataFrame([(r.epoch, r.train_loss, r.val_loss) for r in result.history],
                                columns=["epoch", "train_loss", "val_loss"])
         history["epoch"] = history["epoch"].astype(np.int32)
-        write_table(self.spark.createDataFrame(history, HISTORY_SCHEMA), self.folder("history"), replace=True)
+        write_table(self.spark.createDataFrame(history, HISTORY_SCHEMA), self.folder("history"),
+                    replace=True)
         if result.best is None:
             raise ValueError("no epoch reached a finite validation loss; no model stored")
         save_model(self.spark, self.model_path(), self.stored_model(result.best), replace=True)
@@ -271,7 +273,8 @@ def feature_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact per-feature medians over labelled rows, stored with the model state."""
     run = model_run(spark, source_dir)
     rows = [(c, float(v), int(n)) for c, (v, n) in run.medians().items()]
-    return write_table(_stats_frame(spark, rows, MEDIAN_SCHEMA), run.folder("medians"), replace=True)
+    return write_table(_stats_frame(spark, rows, MEDIAN_SCHEMA), run.folder("medians"),
+                       replace=True)
 
 
 def approx_feature_medians(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -416,7 +419,8 @@ def score_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     run = model_run(spark, source_dir)
     run.trained()
     model = load_model(spark, run.model_path())
-    return write_table(scored_panel(spark, source_dir, model), run.folder("scored_panel"), replace=True)
+    return write_table(scored_panel(spark, source_dir, model), run.folder("scored_panel"),
+                       replace=True)
 
 
 def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
