@@ -116,3 +116,27 @@ def test_ordered_sum_uses_bounded_groups(spark):
     df = spark.createDataFrame(rows, "idx int, o int, v double")
     got = {r.idx: r.v for r in ordered_sum(df, ["idx"], "o", "v", 1000, fan_in=7).collect()}
     assert got == {k: sum(float(o + 1) * (k + 1) for o in range(1000)) for k in range(3)}
+
+
+def test_assign_batches_rules(spark):
+    from pyspark.sql import functions as F
+
+    from panelwright.operators.batches import assign_batches
+
+    keys = spark.createDataFrame([(f"{i:05d}", 2000 + i % 7, 1 + i % 12) for i in range(500)],
+                                 "fips string, year int, month int")
+    runs = []
+    for parts in (1, 6):
+        out = assign_batches(keys.repartition(parts), KEYS, epochs=3, seed=5, n_shards=3)
+        runs.append(sorted(tuple(r) for r in out.collect()))
+        sizes = out.groupBy("epoch", "shard", "batch").count()
+        assert sizes.where("count > 32").count() == 0
+        short = sizes.where("count < 32").groupBy("epoch", "shard").count()
+        assert short.where("count > 1").count() == 0
+        per_epoch = out.groupBy("epoch").agg(F.countDistinct("fips", "year", "month").alias("d"),
+                                             F.count(F.lit(1)).alias("n"))
+        assert per_epoch.where("d != 500 or n != 500").count() == 0
+    assert runs[0] == runs[1]
+    first = {r[1:4]: r[5] for r in runs[0] if r[0] == 1}
+    second = {r[1:4]: r[5] for r in runs[0] if r[0] == 2}
+    assert first != second
