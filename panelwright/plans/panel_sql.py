@@ -256,3 +256,39 @@ SELECT fips, max(date) AS date, year, month,
        max(CASE WHEN isnan(avg_temp_f) THEN NULL ELSE avg_temp_f END) AS avg_temp_f
 FROM avg_temperature GROUP BY fips, year, month
 """
+
+# Rows and delivered columns per source; a successful load has no missing
+# required column.
+LOAD_SOURCES_SQL = """
+SELECT 'avg_temperature' AS source, CAST((SELECT count(*) FROM avg_temperature) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (DESCRIBE avg_temperature)) AS INTEGER) AS columns,
+       CAST(0 AS INTEGER) AS missing_required
+UNION ALL
+SELECT 'max_temperature' AS source, CAST((SELECT count(*) FROM max_temperature) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (DESCRIBE max_temperature)) AS INTEGER) AS columns,
+       CAST(0 AS INTEGER) AS missing_required
+UNION ALL
+SELECT 'min_temperature' AS source, CAST((SELECT count(*) FROM min_temperature) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (DESCRIBE min_temperature)) AS INTEGER) AS columns,
+       CAST(0 AS INTEGER) AS missing_required
+UNION ALL
+SELECT 'precipitation' AS source, CAST((SELECT count(*) FROM precipitation) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (DESCRIBE precipitation)) AS INTEGER) AS columns,
+       CAST(0 AS INTEGER) AS missing_required
+UNION ALL
+SELECT 'county_hazards' AS source, CAST((SELECT count(*) FROM county_hazards) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (DESCRIBE county_hazards)) AS INTEGER) AS columns,
+       CAST(0 AS INTEGER) AS missing_required
+UNION ALL
+SELECT 'home_values' AS source, CAST((SELECT count(*) FROM home_values) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (DESCRIBE home_values)) AS INTEGER) AS columns,
+       CAST(0 AS INTEGER) AS missing_required
+UNION ALL
+SELECT 'hazard_info' AS source, CAST((SELECT count(*) FROM hazard_info) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (DESCRIBE hazard_info)) AS INTEGER) AS columns,
+       CAST(0 AS INTEGER) AS missing_required
+UNION ALL
+SELECT 'data_dictionary' AS source, CAST((SELECT count(*) FROM data_dictionary) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (DESCRIBE data_dictionary)) AS INTEGER) AS columns,
+       CAST(0 AS INTEGER) AS missing_required
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("row_counts", panel_sql.ROW_COUNTS_SQL),
     ("source_match_report", panel_sql.SOURCE_MATCH_REPORT_SQL),
     ("hazard_prefix_check", panel_sql.HAZARD_PREFIX_CHECK_SQL),
+    ("load_sources", panel_sql.LOAD_SOURCES_SQL),
     ("panel_preview", panel_sql.PANEL_PREVIEW_SQL),
     ("labelled_panel", panel_sql.LABELLED_PANEL_SQL),
     ("panel_round_trip", panel_sql.BUILD_PANEL_SQL),
