@@ -42,6 +42,9 @@ from panelwright.llm.components import components
 # Shingles compared in one task, and part signatures sorted in one.
 AREA_SHINGLES = 4_000_000
 SORTED_SIGNATURES = 2_000_000
+# Rows naming the texts to compare that are broadcast at most (24 bytes each);
+# beyond that the texts are shuffled to them.
+BROADCAST_MEMBERS = 2_000_000
 # Ratio of neighbouring size classes, and parts for each possible difference.
 _CLASS_RATIO, _PARTS = 1.3, 1.5
 # Regions of at most so many documents are compared pair by pair.
@@ -286,8 +289,9 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
                                lambda other: F.concat_ws("-", F.least(other, "block"), F.greatest(other, "block"))))
     dealt = (members.join(sizes, "root").withColumn("blocks", blocks).withColumn("block", block)
              .select("doc_id", "node", F.explode(pairs).alias("pair"), "root", "blocks"))
-    dealt = dealt.select("doc_id", "node", F.xxhash64("root", "pair").alias("area")).withColumn(
-        "task", F.pmod("area", F.lit(tasks)))
+    dealt = stored(dealt.select("doc_id", "node", F.xxhash64("root", "pair").alias("area")).withColumn(
+        "task", F.pmod("area", F.lit(tasks))), "area-tasks")
+    dealt = F.broadcast(dealt) if dealt.count() <= BROADCAST_MEMBERS else dealt
 
     def join_areas(task: pa.Table) -> pa.Table:
         sets, nodes = [], task.column("node").to_numpy()
@@ -304,7 +308,7 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
-    links = dealt.join(docs, "doc_id").select("task", "area", "node", "text").groupBy("task").applyInArrow(
+    links = docs.join(dealt, "doc_id").select("task", "area", "node", "text").groupBy("task").applyInArrow(
         join_areas, "a long, b long")
     classes = components(links)
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
