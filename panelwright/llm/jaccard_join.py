@@ -58,6 +58,10 @@ class Likeness:
     words: int = 5
     percent: int = 80
 
+    def sets(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The set that stands for each text."""
+        return shingle_sets(column, self.words)
+
     def linked(self, both: np.ndarray, either: np.ndarray) -> np.ndarray:
         return 100 * both >= self.percent * either
 
@@ -154,7 +158,7 @@ def _areas(docs: DataFrame, likeness: Likeness, signatures: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signature, node, held = [], [], 0
         for batch in batches:
-            for shingles in shingle_sets(batch.column("text"), likeness.words):
+            for shingles in likeness.sets(batch.column("text")):
                 if len(shingles):
                     signature.append(part_signatures(shingles, likeness.percent))
                     node.append(np.full(len(signature[-1]), set_key(shingles)))
@@ -265,7 +269,7 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), set_key(s)) for s in shingle_sets(batch.column("text"), likeness.words)]
+            sets = [(len(s), set_key(s)) for s in likeness.sets(batch.column("text"))]
             size, key = (pa.array(x, pa.int64()) for x in (zip(*sets) if sets else ((), ())))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), size, key], ["doc_id", "n_shingles", "node"])
 
@@ -296,7 +300,7 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     def join_areas(task: pa.Table) -> pa.Table:
         sets, nodes = [], task.column("node").to_numpy()
         for chunk in task.column("text").chunks:
-            sets.extend(shingle_sets(chunk, likeness.words))
+            sets.extend(likeness.sets(chunk))
         area = task.column("area").to_numpy()
         order, found = np.argsort(area, kind="stable"), []
         for same in np.split(order, np.flatnonzero(np.diff(area[order])) + 1):
