@@ -203,7 +203,7 @@ def render(html: str | None) -> str:
                 flow.line = [line]
                 flow.end_line(exact=True)
         elif tag in _BLOCK:
-            flow.end_line()
+            flow.end_line(exact=exact > 0 and bool(flow.line))
         if tag in ("ul", "ol"):
             lists.pop()
         elif tag == "pre":
