@@ -20,9 +20,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.config import ship_package
@@ -31,9 +30,10 @@ from panelwright.llm.common import table
 
 GRAM = 5
 SLOT_BITS = 20
-FEATURES = 4096
+FEATURES = 4096  # at most 2 ** _FEATURE_BITS
 SAMPLE_DOCUMENTS = 20_000
 THRESHOLD = 0.5
+_FEATURE_BITS = 12
 _STEPS, _RATE, _SHRINK = 400, 0.1, 1e-6
 
 _ENDS = np.zeros(256, bool)
@@ -75,7 +75,11 @@ def _hits(data: np.ndarray, offsets: np.ndarray, feature_of: np.ndarray):
     feature = feature_of[_slots(data)]
     at = np.flatnonzero(feature >= 0)
     row = np.searchsorted(offsets, at, side="right") - 1
-    return sentences, np.unique(np.stack([row, before[at] - before[offsets[row]], feature[at]]), axis=1)
+    # One number for each triple: a batch has fewer than 2**20 rows, a piece of
+    # text fewer than 2**31 sentences.
+    key = np.unique((row << 31 | before[at] - before[offsets[row]]) << _FEATURE_BITS | feature[at])
+    place = key >> _FEATURE_BITS
+    return sentences, (place >> 31, place & (1 << 31) - 1, key & (1 << _FEATURE_BITS) - 1)
 
 
 def _lookup(slots: np.ndarray) -> np.ndarray:
@@ -117,29 +121,32 @@ def _informative(training: DataFrame) -> np.ndarray:
     return np.array([r.slot for r in best.collect()], np.int64)
 
 
-def _fit(bags: pd.DataFrame, features: int) -> tuple[np.ndarray, float]:
+def _fit(bags: list[Row], features: int) -> tuple[np.ndarray, float]:
     """Weights and bias that maximise the likelihood of the document labels."""
-    label = bags["toxic"].to_numpy(float)
-    sizes = bags["sentence"].map(len).to_numpy()
-    doc = np.repeat(np.arange(len(bags)), sizes)
-    sentence = np.concatenate([np.zeros(0, int), *bags["sentence"]]).astype(np.int64)
-    feature = np.concatenate([np.zeros(0, int), *bags["feature"]]).astype(np.int64)
-    _, first, group = np.unique(np.stack([doc, sentence]), axis=1, return_index=True, return_inverse=True)
-    group, group_doc = group.ravel(), doc[first]
-    plain = np.maximum(bags["sentences"].to_numpy() - np.bincount(group_doc, minlength=len(bags)), 0)
+    label = np.concatenate([np.frombuffer(b.toxic, np.int32) for b in bags]).astype(float)
+    sentences = np.concatenate([np.frombuffer(b.sentences, np.int32) for b in bags])
+    first_doc = np.cumsum([0, *(len(b.toxic) // 4 for b in bags)])
+    doc = np.concatenate([np.frombuffer(b.doc, np.int32) + n for b, n in zip(bags, first_doc)])
+    sentence = np.concatenate([np.frombuffer(b.sentence, np.int32) for b in bags])
+    feature = np.concatenate([np.frombuffer(b.feature, np.int32) for b in bags])
+    # Triples come in order, so a sentence's features stand together.
+    new = (np.diff(doc, prepend=-1) != 0) | (np.diff(sentence, prepend=-1) != 0)
+    group, group_doc = np.cumsum(new) - 1, doc[new]
+    del doc, sentence, new
+    plain = np.maximum(sentences - np.bincount(group_doc, minlength=len(label)), 0)
     theta = np.zeros(features + 1)
     theta[-1] = -6.0
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, _STEPS + 1):
         z = theta[-1] + np.bincount(group, theta[feature], minlength=len(group_doc))
-        clean = np.bincount(group_doc, _softplus(z), minlength=len(bags)) + plain * _softplus(theta[-1])
+        clean = np.bincount(group_doc, _softplus(z), minlength=len(label)) + plain * _softplus(theta[-1])
         # d(loss)/d(sum of softplus): 1 for clean documents, -(1-p)/p for toxic ones.
         pull = np.where(label > 0, -1.0 / np.maximum(np.expm1(np.minimum(clean, 50)), 1e-3), 1.0)
         at_sentence = pull[group_doc] / (1 + np.exp(-z))
         gradient = np.zeros_like(theta)
         gradient[:-1] = np.bincount(feature, at_sentence[group], minlength=features)
         gradient[-1] = at_sentence.sum() + (pull * plain).sum() / (1 + np.exp(-theta[-1]))
-        gradient = gradient / len(bags) + _SHRINK * theta * (np.arange(features + 1) < features)
+        gradient = gradient / len(label) + _SHRINK * theta * (np.arange(features + 1) < features)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         theta -= _RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -160,28 +167,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUME
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = _lookup(feature_of)
         for batch in batches:
-            rows = batch.num_rows
-            count, found = np.zeros(rows, np.int64), [([], []) for _ in range(rows)]
+            count, found = np.zeros(batch.num_rows, np.int64), []
             for row, data, offsets in text_pieces(batch.column("text"), _ENDS):
                 sentences, (hit_row, sentence, feature) = _hits(data, offsets, lookup)
-                cuts = np.searchsorted(hit_row, np.arange(len(offsets)))
-                for k in range(len(offsets) - 1):
-                    part = slice(cuts[k], cuts[k + 1])
-                    found[row + k][0].append(sentence[part] + count[row + k])
-                    found[row + k][1].append(feature[part])
+                found.append((hit_row + row, sentence + count[row + hit_row], feature))
                 count[row:row + len(sentences)] += sentences
-            empty = [np.zeros(0, np.int64)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("toxic"), pa.array(count),
-                pa.array([np.concatenate(s or empty) for s, _ in found], pa.list_(pa.int64())),
-                pa.array([np.concatenate(f or empty) for _, f in found], pa.list_(pa.int64()))],
-                ["toxic", "sentences", "sentence", "feature"])
+            columns = [np.asarray(batch.column("toxic")), count, *map(np.concatenate, zip(*found))]
+            yield pa.RecordBatch.from_arrays([pa.array([c.astype(np.int32).tobytes()]) for c in columns],
+                                             ["toxic", "sentences", "doc", "sentence", "feature"])
 
     order = F.xxhash64("doc_id", F.lit("sample"))
     chosen = training.select("doc_id").orderBy(order).limit(sample)
     rows = (training.join(chosen.distinct(), "doc_id", "left_semi").select("text", "toxic")
-            .mapInArrow(bags, "toxic long, sentences long, sentence array<long>, feature array<long>"))
-    weights, bias = _fit(rows.toPandas(), len(slots))
+            .mapInArrow(bags, "toxic binary, sentences binary, doc binary, sentence binary, feature binary"))
+    weights, bias = _fit(rows.collect(), len(slots))
     training.unpersist()
     return ToxicityModel(slots, weights, bias)
 
