@@ -5,11 +5,8 @@ seed, so shard membership does not depend on how the input is partitioned.
 Every epoch a row's place within its shard comes from a hash of (row hash,
 epoch): the order changes between epochs but is the same on every rerun.
 
-The shard count comes from the data and the cluster: at most ``max_rows`` rows
-per shard (a shard is a bounded group whatever the input size), and as many
-shards as there are task slots when each still gets ``min_rows`` rows, so small
-inputs still use the cluster. One shard is plain serial mini-batch training; a
-pinned shard count makes results independent of the cluster size.
+The shard count follows from the row count alone, so the trained model does not
+depend on the cluster. A single shard is plain serial mini-batch training.
 """
 
 from __future__ import annotations
@@ -19,17 +16,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most rows one shard trains on per epoch.
-DEFAULT_SHARD_ROWS = 1 << 20
-# Fewest rows per shard when spreading a small input over the task slots.
-MIN_SHARD_ROWS = 2048
+# Rows one shard trains on per epoch, at most.
+SHARD_ROWS = 16_384
 
 
-def shard_count(rows: int, parallelism: int = 1, max_rows: int = DEFAULT_SHARD_ROWS,
-                min_rows: int = MIN_SHARD_ROWS) -> int:
-    needed = math.ceil(rows / max(1, max_rows))
-    spread = min(parallelism, rows // max(1, min_rows))
-    return max(1, needed, spread)
+def shard_count(rows: int, shard_rows: int = SHARD_ROWS) -> int:
+    return max(1, math.ceil(rows / shard_rows))
 
 
 def row_hash(seed: int, keys: list[str]) -> Column:

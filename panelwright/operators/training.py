@@ -45,8 +45,7 @@ from pyspark.sql.types import (
 
 from panelwright.config import ship_package
 from panelwright.operators.batches import (
-    DEFAULT_SHARD_ROWS,
-    MIN_SHARD_ROWS,
+    SHARD_ROWS,
     epoch_order,
     row_hash,
     shard_count,
@@ -78,8 +77,7 @@ class TrainConfig:
     batch_size: int = 32
     seed: int = 42
     n_shards: int | None = None
-    max_shard_rows: int = DEFAULT_SHARD_ROWS
-    min_shard_rows: int = MIN_SHARD_ROWS
+    shard_rows: int = SHARD_ROWS
     hyper: Hyper = field(default_factory=Hyper)
     sizes: tuple[int, ...] = LAYER_SIZES
 
@@ -299,17 +297,14 @@ class Trainer:
         self.n_train = train.count()
         if self.n_train == 0:
             raise ValueError("no training rows")
-        self.n_shards = cfg.n_shards or shard_count(
-            self.n_train, spark.sparkContext.defaultParallelism, cfg.max_shard_rows,
-            cfg.min_shard_rows)
+        self.n_shards = cfg.n_shards or shard_count(self.n_train, cfg.shard_rows)
         h = row_hash(cfg.seed, keys)
         # Shard ids are placed directly (shard mod partitions): with as many
         # partitions as shards every shard has its own task (hashing small ids
         # could pair shards up and idle other slots); with more shards than
         # partitions a task trains its shards one after another. The grouping
         # by shard then needs no further shuffle.
-        parts = min(self.n_shards, max(spark.sparkContext.defaultParallelism,
-                                       math.ceil(self.n_train / (4 * cfg.max_shard_rows))))
+        parts = min(self.n_shards, max(spark.sparkContext.defaultParallelism, self.n_shards // 4))
         self.train = (train.select(shard_of(h, self.n_shards).alias("shard"), h.alias("_h"),
                                    *split_features(cfg.sizes[0]), "label")
                       .repartitionById(parts, "shard")

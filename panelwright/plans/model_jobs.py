@@ -36,7 +36,7 @@ from pyspark.sql.types import (
 from panelwright.config import job_folder, storage_root
 from panelwright.operators import quantiles
 from panelwright.operators.batches import assign_batches as batches_per_epoch
-from panelwright.operators.batches import DEFAULT_SHARD_ROWS, MIN_SHARD_ROWS, shard_count
+from panelwright.operators.batches import SHARD_ROWS, shard_count
 from panelwright.operators.features import feature_vector, fit_scaler, impute
 from panelwright.operators.metrics import (
     feature_elements,
@@ -70,18 +70,16 @@ class ModelSettings:
     epochs: int = 50
     batch_size: int = 32
     n_shards: int | None = None
-    max_shard_rows: int = DEFAULT_SHARD_ROWS
-    min_shard_rows: int = MIN_SHARD_ROWS
+    shard_rows: int = SHARD_ROWS
 
     def train_config(self) -> TrainConfig:
         return TrainConfig(epochs=self.epochs, batch_size=self.batch_size, seed=self.seed,
-                           n_shards=self.n_shards, max_shard_rows=self.max_shard_rows,
-                           min_shard_rows=self.min_shard_rows)
+                           n_shards=self.n_shards, shard_rows=self.shard_rows)
 
     def tag(self) -> str:
         shards = self.n_shards or "auto"
         return (f"seed{self.seed}-e{self.epochs}-b{self.batch_size}-s{shards}"
-                f"-r{self.min_shard_rows}-{self.max_shard_rows}")
+                f"-r{self.shard_rows}")
 
 
 HISTORY_SCHEMA = StructType([
@@ -321,8 +319,7 @@ def assign_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     train, _ = run.feature_rows()
     cfg = run.settings.train_config()
     n_train = run.counts()[0] - run.counts()[1]
-    shards = cfg.n_shards or shard_count(n_train, spark.sparkContext.defaultParallelism,
-                                         cfg.max_shard_rows, cfg.min_shard_rows)
+    shards = cfg.n_shards or shard_count(n_train, cfg.shard_rows)
     return batches_per_epoch(train, PANEL_KEYS, cfg.epochs, cfg.seed, shards, cfg.batch_size)
 
 

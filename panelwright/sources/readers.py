@@ -9,12 +9,14 @@ and selects only the columns the job needs, so the Parquet scan prunes the rest
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from panelwright.sources.schemas import required_columns, source_schemas
+from panelwright.sources.schemas import MEASURES, required_columns, source_schemas
 
 
 class MissingColumnsError(ValueError):
@@ -46,7 +48,9 @@ class Sources:
         once per source."""
         if name not in self._delivered:
             if self.fmt == "csv":
-                cols = self.spark.read.option("header", True).csv(self.path(name)).columns
+                header = self.spark.read.option("header", True).csv(self.path(name)).columns
+                # Month-end columns may be named by their date alone.
+                cols = [re.sub(r"^(\d{4})-(\d\d)-(\d\d)$", r"value_\1_\2_\3", c) for c in header]
             else:
                 cols = self.spark.read.format(self.fmt).load(self.path(name)).columns
             self._delivered[name] = cols
@@ -54,13 +58,19 @@ class Sources:
 
     def read(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         """The table with its declared schema, reduced to ``columns`` if given."""
-        reader = self.spark.read.schema(self.schema(name))
+        schema = self.schema(name)
+        reader = self.spark.read.schema(schema)
         if self.fmt == "csv":
+            reader = self.spark.read.schema(in_file_order(schema, self.delivered_columns(name)))
             df = (reader.option("header", True).option("mode", "FAILFAST")
-                  .option("multiLine", True).option("escape", '"')
+                  # The long measure tables hold no line breaks, so Spark may
+                  # split their files among tasks.
+                  .option("multiLine", name not in MEASURES).option("escape", '"')
                   .option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False)
                   .csv(self.path(name)))
+            df = df.select([F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in schema])
         else:
             df = reader.format(self.fmt).load(self.path(name))
         if columns is not None:
@@ -78,6 +88,13 @@ class Sources:
             raise MissingColumnsError(f"{name} lacks required columns: {missing[:10]}")
 
 
+def in_file_order(schema: StructType, header: Iterable[str]) -> StructType:
+    """The declared types in the order of a CSV file's header, as Spark matches CSV
+    columns by position. Columns that are not declared are text."""
+    declared = {f.name: f for f in schema}
+    return StructType([declared.get(name, StructField(name, StringType())) for name in header])
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              null_value: str = "") -> DataFrame:
     """Read headed CSV. With a schema nothing is inferred, so text keys keep
@@ -87,5 +104,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
-        return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+        typed = reader.schema(in_file_order(schema, reader.csv(path).columns))
+        return typed.option("mode", "FAILFAST").csv(path).select(*schema.names)
     return reader.option("inferSchema", True).csv(path)

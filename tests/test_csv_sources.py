@@ -63,3 +63,21 @@ def test_sources_read_csv_folder_layout(spark, scratch):
      .csv(f"{scratch}/hazard_info.csv"))
     got = Sources(spark, scratch, fmt="csv").read("hazard_info").collect()
     assert got[0].Hazard == " Drought " and got[0].End_ is None and got[0].OID_ == 1
+
+
+def test_csv_columns_are_matched_by_name(spark, scratch):
+    with open(f"{scratch}/precipitation.csv", "w", encoding="utf-8") as fh:
+        fh.write("month,extra,precip_inches,fips,date,year\n7,x,1.5,1001,2003-07-01,2003\n")
+    row = Sources(spark, scratch, fmt="csv").read("precipitation").first()
+    assert (row.fips, row.year, row.month, row.precip_inches) == (1001, 2003, 7, 1.5)
+    with open(f"{scratch}/mixed.csv", "w", encoding="utf-8") as fh:
+        fh.write("key,value,id,name\n007,2.5,1,a\n")
+    assert tuple(read_csv(spark, f"{scratch}/mixed.csv", SCHEMA).first()) == (1, "a", "007", 2.5)
+
+
+def test_month_columns_may_be_named_by_date(spark, scratch):
+    with open(f"{scratch}/home_values.csv", "w", encoding="utf-8") as fh:
+        fh.write("2000-02-29,RegionID,2000-01-31\n200.5,7,100.5\n")
+    row = Sources(spark, scratch, fmt="csv").read("home_values").first()
+    assert (row.RegionID, row.value_2000_01_31, row.value_2000_02_29) == (7, 100.5, 200.5)
+    assert row.value_2000_03_31 is None

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from panelwright.operators.batches import epoch_order, row_hash
+from panelwright.operators.batches import epoch_order, row_hash, shard_count
 from panelwright.operators.mlp import AdamState, Hyper, init_params, train_epoch
 from panelwright.operators.training import (
     EpochRecord,
@@ -140,3 +140,7 @@ def test_assign_batches_rules(spark):
     first = {r[1:4]: r[5] for r in runs[0] if r[0] == 1}
     second = {r[1:4]: r[5] for r in runs[0] if r[0] == 2}
     assert first != second
+
+
+def test_shard_count_follows_the_rows_alone():
+    assert [shard_count(n, 100) for n in (0, 1, 100, 101, 1000)] == [1, 1, 1, 2, 10]
