@@ -14,6 +14,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -48,9 +49,23 @@ def dataset_tag(source: str) -> str:
     return f"{safe}-{digest}"
 
 
-def job_folder(spark: SparkSession, source: str, *parts: str) -> str:
-    """Folder for one job's output tables, keyed by the source folder it read."""
-    return "/".join([storage_root(spark), "panelwright", dataset_tag(source), *parts])
+def source_version(spark: SparkSession, source: str) -> str:
+    """A short name for the state of a source folder: it changes with any file's
+    name, size or time. Only the file listing is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    total = files.agg(F.sum(F.col("h").cast("decimal(38,0)"))).first()[0] or 0
+    return f"{int(total) % 2**40:010x}"
+
+
+def job_folder(spark: SparkSession, source: str, *parts: str, growing: bool = False) -> str:
+    """Folder for one job's output tables, keyed by the source folder it read and
+    that folder's present state, so a changed source never meets old results. A job
+    that follows a ``growing`` source keeps its folder while files arrive."""
+    tag = dataset_tag(source)
+    if not growing:
+        tag = f"{tag}-{source_version(spark, source)}"
+    return "/".join([storage_root(spark), "panelwright", tag, *parts])
 
 
 _shipped: set[str] = set()

@@ -33,7 +33,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from panelwright.config import job_folder, storage_root
+from panelwright.config import job_folder
 from panelwright.operators import quantiles
 from panelwright.operators.batches import assign_batches as batches_per_epoch
 from panelwright.operators.batches import SHARD_ROWS, shard_count
@@ -98,6 +98,7 @@ class ModelRun:
     def __post_init__(self):
         self._memo: dict[str, object] = {}
         self._lock = threading.RLock()
+        self._folder = job_folder(self.spark, self.source_dir, "model", self.settings.tag())
 
     def _once(self, key, fn):
         with self._lock:
@@ -106,7 +107,7 @@ class ModelRun:
             return self._memo[key]
 
     def folder(self, *parts: str) -> str:
-        return job_folder(self.spark, self.source_dir, "model", self.settings.tag(), *parts)
+        return "/".join([self._folder, *parts])
 
     # -- data preparation ------------------------------------------------
     def labelled(self) -> DataFrame:
@@ -242,7 +243,7 @@ _runs_lock = threading.Lock()
 def model_run(spark: SparkSession, source_dir: str,
               settings: ModelSettings | None = None) -> ModelRun:
     settings = settings or ModelSettings()
-    key = (storage_root(spark), source_dir, settings)
+    key = (job_folder(spark, source_dir), settings)
     with _runs_lock:
         if key not in _runs:
             _runs[key] = ModelRun(spark, source_dir, settings)

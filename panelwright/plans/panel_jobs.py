@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.config import job_folder, storage_root
+from panelwright.config import job_folder
 from panelwright.functions.keys import county_text
 from panelwright.operators import attributes as attr_ops
 from panelwright.operators import measures as measure_ops
@@ -39,7 +39,7 @@ from panelwright.sources.sinks import (
 )
 
 _lock = threading.Lock()
-_built: dict[tuple[str, str], str] = {}
+_built: set[str] = set()
 
 
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -62,10 +62,9 @@ def write_rejected_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the county-by-month panel, write it (and the rejected county keys)
     as tables, and return the stored panel."""
-    key = (storage_root(spark), source_dir)
     path = job_folder(spark, source_dir, "panel")
     with _lock:
-        if key not in _built:
+        if path not in _built:
             src = _sources(spark, source_dir)
             names = (*MEASURES, "county_hazards", "home_values")
             with ThreadPoolExecutor(max_workers=4) as pool:
@@ -74,7 +73,7 @@ def build_panel(spark: SparkSession, source_dir: str) -> DataFrame:
                 rejected = pool.submit(write_rejected_keys, spark, source_dir)
                 write_table(panel, path, replace=True)
                 rejected.result()
-            _built[key] = path
+            _built.add(path)
     return read_table(spark, path, PANEL_SCHEMA, column_order=PANEL_SCHEMA.names)
 
 

@@ -35,7 +35,7 @@ def streaming_measure_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     county-month once."""
     use_disk_backed_state(spark)
     src = Sources(spark, source_dir)
-    folder = job_folder(spark, source_dir, "stream_measure_dedupe")
+    folder = job_folder(spark, source_dir, "stream_measure_dedupe", growing=True)
     sink = f"{folder}/sink"
     run_to_completion(lambda: deduplicated(_feed(spark, src)), sink, f"{folder}/checkpoint")
     return spark.read.parquet(sink).select("fips", "date", "year", "month", "avg_temp_f")
@@ -45,7 +45,7 @@ def streaming_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain the panel from the streamed average-temperature feed."""
     use_disk_backed_state(spark)
     src = Sources(spark, source_dir)
-    folder = job_folder(spark, source_dir, "stream_panel")
+    folder = job_folder(spark, source_dir, "stream_panel", growing=True)
     sink = f"{folder}/sink"
     run_to_completion(lambda: panel_stream(src, _feed(spark, src)), sink, f"{folder}/checkpoint")
     return read_table(spark, sink, PANEL_SCHEMA, column_order=PANEL_SCHEMA.names)
@@ -58,7 +58,7 @@ def streaming_score(spark: SparkSession, source_dir: str) -> DataFrame:
     run.trained()
     model = load_model(spark, run.model_path())
     src = Sources(spark, source_dir)
-    folder = job_folder(spark, source_dir, "stream_score")
+    folder = job_folder(spark, source_dir, "stream_score", growing=True)
     sink = f"{folder}/sink"
 
     def build():

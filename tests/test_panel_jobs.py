@@ -6,6 +6,7 @@ import os
 import pytest
 
 from duck import assert_same_rows, run_sql
+from panelwright.config import job_folder
 from panelwright.plans import model_sql, panel_jobs, panel_sql
 from panelwright.sources.readers import Sources
 from panelwright.sources.schemas import source_schemas
@@ -122,3 +123,13 @@ def test_panel_with_only_attributes_broadcast_is_the_same(spark, data_dir, monke
     got = panel_plan.build_panel(inputs)
     assert "price_change" in got.columns
     assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
+
+
+def test_results_follow_their_sources(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/source/a.parquet")
+    first = job_folder(spark, f"{scratch}/source", "panel")
+    stream = job_folder(spark, f"{scratch}/source", "feed", growing=True)
+    assert job_folder(spark, f"{scratch}/source", "panel") == first
+    spark.range(4).write.mode("append").parquet(f"{scratch}/source/a.parquet")
+    assert job_folder(spark, f"{scratch}/source", "panel") != first
+    assert job_folder(spark, f"{scratch}/source", "feed", growing=True) == stream
