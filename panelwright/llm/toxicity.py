@@ -33,6 +33,12 @@ SLOT_BITS = 20
 FEATURES = 4096  # at most 2 ** _FEATURE_BITS
 SAMPLE_DOCUMENTS = 20_000
 THRESHOLD = 0.5
+# A 5-gram counts as informative from this chi-square value on, which chance
+# reaches in about one of 30 million.
+LEAST_CHI_SQUARE = 30.0
+# It must also be this much more frequent in one class: toxic documents that are
+# longer on average hold more of every common 5-gram, which marks no sentence.
+LEAST_RATIO = 2.0
 _FEATURE_BITS = 12
 _STEPS, _RATE, _SHRINK = 400, 0.1, 1e-6
 
@@ -113,40 +119,52 @@ def _informative(training: DataFrame) -> np.ndarray:
     """The slots that tell toxic from clean documents best."""
     totals = training.groupBy("toxic").count().collect()
     totals = {r["toxic"]: r["count"] for r in totals}
-    toxic = (F.sum("toxic") + 0.5) / (totals.get(1, 0) + 1)
-    clean = (F.sum("clean") + 0.5) / (totals.get(0, 0) + 1)
+    n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
+    toxic = (F.sum("toxic") + 0.5) / (n_toxic + 1)
+    clean = (F.sum("clean") + 0.5) / (n_clean + 1)
+    both = (F.sum("toxic") + F.sum("clean") + 1) / (n_toxic + n_clean + 2)
+    chance = F.pow(toxic - clean, F.lit(2)) / (both * (1 - both)) * (n_toxic * n_clean / max(n_toxic + n_clean, 1))
     counts = training.select("text", "toxic").mapInArrow(_gram_counts, "slot long, toxic long, clean long")
-    best = (counts.groupBy("slot").agg(((toxic - clean) * F.log(toxic / clean)).alias("gain"))
+    best = (counts.groupBy("slot").agg(((toxic - clean) * F.log(toxic / clean)).alias("gain"), chance.alias("chi_square"),
+                                         F.greatest(toxic / clean, clean / toxic).alias("ratio"))
+            .filter((F.col("chi_square") >= LEAST_CHI_SQUARE) & (F.col("ratio") >= LEAST_RATIO))
             .orderBy(F.desc("gain"), "slot").limit(FEATURES))
     return np.array([r.slot for r in best.collect()], np.int64)
 
 
-def _fit(bags: list[Row], features: int) -> tuple[np.ndarray, float]:
+class _Bag:
+    """Some labelled documents with the features of their sentences."""
+
+    def __init__(self, row: Row):
+        doc, sentence, self.feature = (np.frombuffer(x, np.int32) for x in (row.doc, row.sentence, row.feature))
+        # Triples come in order, so a sentence's features stand together.
+        new = (np.diff(doc, prepend=-1) != 0) | (np.diff(sentence, prepend=-1) != 0)
+        self.group, self.doc = np.cumsum(new, dtype=np.int32) - 1, doc[new]
+        self.toxic = np.frombuffer(row.toxic, np.int32) > 0
+        listed = np.bincount(self.doc, minlength=len(self.toxic))
+        self.plain = np.maximum(np.frombuffer(row.sentences, np.int32) - listed, 0)
+
+    def gradient(self, theta: np.ndarray) -> np.ndarray:
+        """Of the negative log-likelihood, summed over the documents."""
+        n, bias = len(self.toxic), theta[-1]
+        z = bias + np.bincount(self.group, theta[self.feature], minlength=len(self.doc))
+        clean = np.bincount(self.doc, _softplus(z), minlength=n) + self.plain * _softplus(bias)
+        # By the sum of softplus: 1 for clean documents, -(1 - p) / p for toxic ones.
+        pull = np.where(self.toxic, -1.0 / np.maximum(np.expm1(np.minimum(clean, 50)), 1e-3), 1.0)
+        at_sentence = pull[self.doc] / (1 + np.exp(-z))
+        of_bias = at_sentence.sum() + (pull * self.plain).sum() / (1 + np.exp(-bias))
+        return np.append(np.bincount(self.feature, at_sentence[self.group], minlength=len(theta) - 1), of_bias)
+
+
+def _fit(bags: list[_Bag], features: int) -> tuple[np.ndarray, float]:
     """Weights and bias that maximise the likelihood of the document labels."""
-    label = np.concatenate([np.frombuffer(b.toxic, np.int32) for b in bags]).astype(float)
-    sentences = np.concatenate([np.frombuffer(b.sentences, np.int32) for b in bags])
-    first_doc = np.cumsum([0, *(len(b.toxic) // 4 for b in bags)])
-    doc = np.concatenate([np.frombuffer(b.doc, np.int32) + n for b, n in zip(bags, first_doc)])
-    sentence = np.concatenate([np.frombuffer(b.sentence, np.int32) for b in bags])
-    feature = np.concatenate([np.frombuffer(b.feature, np.int32) for b in bags])
-    # Triples come in order, so a sentence's features stand together.
-    new = (np.diff(doc, prepend=-1) != 0) | (np.diff(sentence, prepend=-1) != 0)
-    group, group_doc = np.cumsum(new) - 1, doc[new]
-    del doc, sentence, new
-    plain = np.maximum(sentences - np.bincount(group_doc, minlength=len(label)), 0)
+    docs = sum(len(bag.toxic) for bag in bags)
     theta = np.zeros(features + 1)
     theta[-1] = -6.0
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, _STEPS + 1):
-        z = theta[-1] + np.bincount(group, theta[feature], minlength=len(group_doc))
-        clean = np.bincount(group_doc, _softplus(z), minlength=len(label)) + plain * _softplus(theta[-1])
-        # d(loss)/d(sum of softplus): 1 for clean documents, -(1-p)/p for toxic ones.
-        pull = np.where(label > 0, -1.0 / np.maximum(np.expm1(np.minimum(clean, 50)), 1e-3), 1.0)
-        at_sentence = pull[group_doc] / (1 + np.exp(-z))
-        gradient = np.zeros_like(theta)
-        gradient[:-1] = np.bincount(feature, at_sentence[group], minlength=features)
-        gradient[-1] = at_sentence.sum() + (pull * plain).sum() / (1 + np.exp(-theta[-1]))
-        gradient = gradient / len(label) + _SHRINK * theta * (np.arange(features + 1) < features)
+        gradient = sum(bag.gradient(theta) for bag in bags) / docs
+        gradient[:-1] += _SHRINK * theta[:-1]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         theta -= _RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -180,7 +198,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUME
     chosen = training.select("doc_id").orderBy(order).limit(sample)
     rows = (training.join(chosen.distinct(), "doc_id", "left_semi").select("text", "toxic")
             .mapInArrow(bags, "toxic binary, sentences binary, doc binary, sentence binary, feature binary"))
-    weights, bias = _fit(rows.collect(), len(slots))
+    weights, bias = _fit([_Bag(row) for row in rows.toLocalIterator()], len(slots))
     training.unpersist()
     return ToxicityModel(slots, weights, bias)
 
