@@ -33,6 +33,9 @@ SLOT_BITS = 20
 FEATURES = 4096  # at most 2 ** _FEATURE_BITS
 SAMPLE_DOCUMENTS = 20_000
 THRESHOLD = 0.5
+# Labels broadcast at most (16 bytes each); beyond that the texts are shuffled to
+# them.
+BROADCAST_LABELS = 2_000_000
 # A 5-gram counts as informative from this chi-square value on, which chance
 # reaches in about one of 30 million.
 LEAST_CHI_SQUARE = 30.0
@@ -175,6 +178,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUME
     """Model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic)."""
     ship_package(docs.sparkSession)
     labels = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
+    labels = F.broadcast(labels) if labels.count() <= BROADCAST_LABELS else labels
     training = docs.select("doc_id", "text").filter("text != ''").join(labels, "doc_id").cache()
     slots = _informative(training)
     if not len(slots):
