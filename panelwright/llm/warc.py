@@ -26,6 +26,9 @@ from panelwright.llm.common import new_folder, stored, table
 REVISIT_BYTES = 1000
 # Records per archive file: about 100 MB of usual pages.
 FILE_RECORDS = 20_000
+# Repeated payloads broadcast at most (about 100 bytes each); beyond that the pages
+# are shuffled by digest.
+BROADCAST_PAYLOADS = 500_000
 _LINE = "\r\n"
 
 
@@ -38,6 +41,8 @@ def resolve_revisits(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
     repeated = (heads.filter(F.col("payload_bytes") >= least).groupBy("payload_digest")
                 .agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).filter("copies > 1")
                 .select("payload_digest", "original"))
+    repeated = stored(repeated, "repeated-payloads")
+    repeated = F.broadcast(repeated) if repeated.count() <= BROADCAST_PAYLOADS else repeated
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     return (heads.join(repeated, "payload_digest", "left")
             .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
