@@ -223,9 +223,10 @@ class _Area:
         """Connect a pivot with the ``docs`` it is linked to; their distances."""
         both = self._common(pivot, docs)
         either = self.size[docs] + self.size[pivot] - both
-        labels = np.unique(self.label[docs[self.likeness.linked(both, either)]])
-        if len(labels):
-            self.label[np.isin(self.label, labels)] = self.label[pivot] = min(labels.min(), self.label[pivot])
+        linked = docs[self.likeness.linked(both, either)]
+        labels = np.unique(self.label[np.append(linked, pivot)])
+        if len(labels) > 1:
+            self.label[np.isin(self.label, labels)] = labels[0]
         return 1 - both / either
 
     def _compare(self, docs: np.ndarray) -> None:
