@@ -41,7 +41,7 @@ from panelwright.llm.components import components
 
 # Shingles compared in one task, and part signatures sorted in one.
 AREA_SHINGLES = 4_000_000
-SORTED_SIGNATURES = 2_000_000
+SORTED_SIGNATURES = 1_000_000
 # Rows naming the texts to compare that are broadcast at most (24 bytes each);
 # beyond that the texts are shuffled to them.
 BROADCAST_MEMBERS = 2_000_000
@@ -188,15 +188,21 @@ class _Area:
         self.likeness = likeness
         self.size = np.array([len(s) for s in sets])
         self.label = np.arange(len(sets))
-        _, self.items = np.unique(np.concatenate(sets), return_inverse=True)
-        self.start = np.concatenate([[0], np.cumsum(self.size)])
+        # Shingles are numbered from 0, in half the memory of their hashes.
+        hashes = np.concatenate(sets)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        self.items = np.zeros(len(order), np.int32)
+        self.items[order[1:]] = np.cumsum(hashes[1:] != hashes[:-1], dtype=np.int32)
+        self.start = np.concatenate([[0], np.cumsum(self.size)]).astype(np.int32)
         self.marked = np.zeros(self.items.max() + 1, np.int64)
 
     def _gather(self, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shingles of ``docs`` one after another, and where each starts."""
         size = self.size[docs]
         first = np.cumsum(size) - size
-        at = np.arange(size.sum()) + np.repeat(self.start[docs] - first, size)
+        at = np.repeat((self.start[docs] - first).astype(np.int32), size)
+        at += np.arange(len(at), dtype=np.int32)
         return self.items[at], first
 
     def candidates(self) -> np.ndarray:
@@ -204,7 +210,7 @@ class _Area:
         docs = np.arange(len(self.size))
         while len(docs):
             items, first = self._gather(docs)
-            shared = np.add.reduceat((np.bincount(items)[items] > 1).astype(np.int64), first)
+            shared = np.add.reduceat((np.bincount(items) > 1)[items], first, dtype=np.int64)
             keep = self.likeness.linked(shared, self.size[docs])
             if keep.all():
                 break
@@ -293,9 +299,11 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
         .otherwise(F.transform(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")),
                                lambda other: F.concat_ws("-", F.least(other, "block"), F.greatest(other, "block"))))
     dealt = (members.join(sizes, "root").withColumn("blocks", blocks).withColumn("block", block)
-             .select("doc_id", "node", F.explode(pairs).alias("pair"), "root", "blocks"))
-    dealt = stored(dealt.select("doc_id", "node", F.xxhash64("root", "pair").alias("area")).withColumn(
-        "task", F.pmod("area", F.lit(tasks))), "area-tasks")
+             .select("doc_id", "node", F.explode(pairs).alias("pair"), "root", "shingles"))
+    # Small areas share tasks; a large one, or a pair of blocks, is a task of its own.
+    area = F.xxhash64("root", "pair")
+    task = F.when(F.col("shingles") > half, area).otherwise(F.pmod(area, F.lit(tasks)))
+    dealt = stored(dealt.select("doc_id", "node", area.alias("area"), task.alias("task")), "area-tasks")
     dealt = F.broadcast(dealt) if dealt.count() <= BROADCAST_MEMBERS else dealt
 
     def join_areas(task: pa.Table) -> pa.Table:
