@@ -54,26 +54,23 @@ def source_match_report(measures: dict[str, DataFrame], hazard_counties: DataFra
         *[F.bool_or(f).alias(f) for f in flags])
     base = F.col(BASE_MEASURE)
     others = [f for f in flags if f != BASE_MEASURE]
-    key_level = keys.agg(
+    # Everything below works on one row per county.
+    per_county = keys.groupBy("fips").agg(
         F.count_if(base).alias("base_keys"),
         *[F.count_if(base & F.col(f)).alias(f"m_{f}") for f in others],
-        *[F.count_if(~base & F.col(f)).alias(f"u_{f}") for f in others],
-    )
-    per_county = (keys.where(base).groupBy("fips")
-                  .agg(F.count(F.lit(1)).alias("base_keys")))
+        *[F.count_if(~base & F.col(f)).alias(f"u_{f}") for f in others])
     hz = hazard_counties.select("fips").distinct().withColumn("_h", F.lit(True))
-    county_level = per_county.join(hz, "fips", "full").agg(
-        F.coalesce(F.sum("base_keys"), F.lit(0)).alias("base_keys"),
-        F.sum(F.when(F.col("_h"), F.col("base_keys")).otherwise(0)).alias("matched"),
-        F.count_if(F.col("_h") & F.col("base_keys").isNull()).alias("unmatched_source_keys"),
-    ).select(F.lit("county_hazards").alias("source"), "base_keys", "matched",
-             "unmatched_source_keys")
+    has_base = F.coalesce(F.col("base_keys"), F.lit(0)) > 0
+    totals = per_county.join(hz, "fips", "full").agg(
+        F.sum("base_keys").alias("base_keys"),
+        *[F.sum(f"{kind}_{f}").alias(f"{kind}_{f}") for f in others for kind in "mu"],
+        F.sum(F.when(F.col("_h"), F.col("base_keys"))).alias("m_county_hazards"),
+        F.count_if(F.col("_h") & ~has_base).alias("u_county_hazards")).na.fill(0)
     packed = F.array(*[
         F.struct(F.lit(f).alias("source"), F.col(f"m_{f}").alias("matched"),
-                 F.col(f"u_{f}").alias("unmatched_source_keys")) for f in others])
-    per_source = key_level.select("base_keys", F.inline(packed)).select(
-        "source", "base_keys", "matched", "unmatched_source_keys")
-    return per_source.unionByName(county_level).select(
+                 F.col(f"u_{f}").alias("unmatched_source_keys"))
+        for f in [*others, "county_hazards"]])
+    return totals.select("base_keys", F.inline(packed)).select(
         "source", F.col("base_keys").cast("bigint"), F.col("matched").cast("bigint"),
         F.col("unmatched_source_keys").cast("bigint"))
 

@@ -79,17 +79,28 @@ def smallest_digests(df: DataFrame, digest_col: str, k: int) -> DigestCut:
     raise ValueError("split keys are not unique: equal digests")
 
 
+def split_cut(df: DataFrame, keys: list[str], seed: int = 42,
+              fraction: float | Fraction = Fraction(1, 5)) -> tuple[DigestCut, int]:
+    """The cut between validation and training rows, and the row count. ``df``
+    should be persisted or re-read from storage: a few passes go over it."""
+    digests = df.select(split_digest(seed, keys).alias("digest"))
+    n = digests.count()
+    return smallest_digests(digests, "digest", validation_size(n, fraction)), n
+
+
+def with_split(df: DataFrame, keys: list[str], seed: int, cut: DigestCut) -> DataFrame:
+    """``df`` with ``digest`` and ``split`` columns: a projection, no join."""
+    split = F.when(cut.selects(F.col("digest")), F.lit("validation")).otherwise(F.lit("train"))
+    return df.withColumn("digest", split_digest(seed, keys)).withColumn("split", split)
+
+
 def assign_split(df: DataFrame, keys: list[str], seed: int = 42,
                  fraction: float | Fraction = Fraction(1, 5)) -> tuple[DataFrame, int, int]:
     """``df`` with ``digest`` and ``split`` ('train' / 'validation') columns,
     plus the row count and validation count. ``df`` should be persisted or
     re-read from storage: the cut is found by a few passes over it."""
-    with_digest = df.withColumn("digest", split_digest(seed, keys))
-    n = with_digest.count()
-    k = validation_size(n, fraction)
-    cut = smallest_digests(with_digest, "digest", k)
-    split = F.when(cut.selects(F.col("digest")), F.lit("validation")).otherwise(F.lit("train"))
-    return with_digest.withColumn("split", split), n, k
+    cut, n = split_cut(df, keys, seed, fraction)
+    return with_split(df, keys, seed, cut), n, cut.k
 
 
 def digest_positions(rows: DataFrame, digest_col: str = "digest",

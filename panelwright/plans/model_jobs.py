@@ -44,7 +44,7 @@ from panelwright.operators.metrics import (
     regression_metrics,
     value_range,
 )
-from panelwright.operators.split import assign_split, digest_positions
+from panelwright.operators.split import DigestCut, digest_positions, split_cut, with_split
 from panelwright.operators.training import (
     EpochRecord,
     Trainer,
@@ -124,24 +124,27 @@ class ModelRun:
         med = {c: v for c, (v, _) in self.medians().items()}
         return impute(self.labelled(), med)
 
+    def cut(self) -> tuple[DigestCut, int]:
+        """Where the split lies among the key digests, and the labelled rows."""
+        return self._once("cut", lambda: split_cut(
+            self.labelled(), PANEL_KEYS, self.settings.seed, self.settings.validation_fraction))
+
     def split(self) -> DataFrame:
         """Keys, digest and split of every labelled row (a stored table)."""
         def run():
-            keyed, n, k = assign_split(self.labelled().select(*PANEL_KEYS), PANEL_KEYS,
-                                       self.settings.seed, self.settings.validation_fraction)
+            keyed = with_split(self.labelled().select(*PANEL_KEYS), PANEL_KEYS,
+                               self.settings.seed, self.cut()[0])
             path = self.folder("split")
-            write_table(keyed.select(*PANEL_KEYS, "digest", "split"), path, replace=True)
-            return path, n, k
-        path, _, _ = self._once("split", run)
-        return read_table(self.spark, path)
+            write_table(keyed, path, replace=True)
+            return path
+        return read_table(self.spark, self._once("split", run))
 
     def counts(self) -> tuple[int, int]:
-        self.split()
-        _, n, k = self._memo["split"]
-        return n, k
+        cut, n = self.cut()
+        return n, cut.k
 
     def imputed_with_split(self) -> DataFrame:
-        return self.imputed().join(self.split(), PANEL_KEYS)
+        return with_split(self.imputed(), PANEL_KEYS, self.settings.seed, self.cut()[0])
 
     def scaler(self) -> dict[str, tuple[float, float]]:
         return self._once("scaler", lambda: fit_scaler(

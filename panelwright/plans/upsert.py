@@ -7,6 +7,10 @@ kept, and the county attributes and home-value change are attached again. Only
 the years the batch touches are rewritten (dynamic partition overwrite), so the
 cost follows the batch, not the whole panel. Re-applying a batch rewrites the
 same rows with the same values: a no-op in content.
+
+A county-month enters the panel with its average temperature. Readings of other
+measures that arrive earlier wait in a table beside the panel until it comes, so
+the order of delivery does not matter.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from panelwright.functions.nulls import nan_to_null
 from panelwright.operators.attributes import unique_county_attributes
@@ -26,10 +31,30 @@ from panelwright.sources.schemas import MEASURES, PANEL_SCHEMA
 from panelwright.sources.sinks import read_table, write_by_year
 
 
+BASE_VALUE = MEASURES[BASE_MEASURE]
+WAITING_SCHEMA = StructType([
+    *[StructField(k, IntegerType()) for k in MEASURE_KEYS],
+    *[StructField(v, DoubleType()) for v in MEASURES.values()]])
+
+
+def _waiting_path(path: str) -> str:
+    return f"{path}-waiting"
+
+
+def _waiting_rows(rows: DataFrame) -> DataFrame:
+    """Readings to keep until their county-month arrives; a row without a whole
+    key can never meet one."""
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in WAITING_SCHEMA]).dropna(
+        subset=MEASURE_KEYS)
+
+
 def store_panel(inputs: PanelInputs, path: str) -> DataFrame:
     """Build the panel from ``inputs`` and store it partitioned by year in a
     new folder ``path``."""
     write_by_year(build_panel(inputs), path, "errorifexists")
+    delivered = _delivered(inputs.measures)
+    write_by_year(_waiting_rows(delivered.where(~F.col(f"_has_{BASE_VALUE}"))), _waiting_path(path),
+                  "errorifexists")
     return read_stored_panel(inputs.hazards.sparkSession, path)
 
 
@@ -37,9 +62,8 @@ def read_stored_panel(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, PANEL_SCHEMA, column_order=PANEL_SCHEMA.names)
 
 
-def _merged_rows(stored: DataFrame, batch: dict[str, DataFrame]) -> DataFrame:
-    """Per touched key, each measure from the batch when delivered there, else
-    from the stored row; the key exists if either side has average temperature."""
+def _delivered(batch: dict[str, DataFrame]) -> DataFrame:
+    """Per county-month of the batch its readings, and which measures it has."""
     values = [MEASURES[n] for n in MEASURES]
     parts = []
     for name, df in batch.items():
@@ -49,17 +73,24 @@ def _merged_rows(stored: DataFrame, batch: dict[str, DataFrame]) -> DataFrame:
             *[(nan_to_null(own) if v == own else F.lit(None).cast("double")).alias(v)
               for v in values],
             *[F.lit(v == own).alias(f"_has_{v}") for v in values]))
-    delivered = reduce(DataFrame.unionByName, parts).groupBy(*MEASURE_KEYS).agg(
+    return reduce(DataFrame.unionByName, parts).groupBy(*MEASURE_KEYS).agg(
         *[F.max(v).alias(v) for v in values],
         *[F.bool_or(f"_has_{v}").alias(f"_has_{v}") for v in values])
-    old = stored.select(
-        F.col("fips").cast("int").alias("fips"), "year", "month",
-        *[F.col(v).alias(f"_old_{v}") for v in values], F.lit(True).alias("_stored"))
+
+
+def _merged_rows(stored: DataFrame, waiting: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per delivered key, each measure from the batch when delivered there, else
+    from the stored or waiting row; ``_exists`` tells whether the key has had its
+    average temperature."""
+    values = list(MEASURES.values())
+    old = reduce(DataFrame.unionByName, [
+        rows.select(*MEASURE_KEYS, *[F.col(v).alias(f"_old_{v}") for v in values],
+                    F.lit(in_panel).alias("_stored"))
+        for rows, in_panel in ((stored, True), (waiting, False))])
     joined = delivered.join(old, MEASURE_KEYS, "left")
-    base = MEASURES[BASE_MEASURE]
-    exists = F.col(f"_has_{base}") | F.coalesce(F.col("_stored"), F.lit(False))
-    return joined.where(exists).select(
-        *MEASURE_KEYS,
+    exists = F.col(f"_has_{BASE_VALUE}") | F.coalesce(F.col("_stored"), F.lit(False))
+    return joined.select(
+        *MEASURE_KEYS, exists.alias("_exists"),
         *[F.when(F.col(f"_has_{v}"), F.col(v)).otherwise(F.col(f"_old_{v}")).alias(v)
           for v in values])
 
@@ -80,17 +111,28 @@ def merge_measure_batch(spark: SparkSession, path: str, staging: str,
         return read_stored_panel(spark, path)
     stored = read_stored_panel(spark, path)
     touched = stored.where(F.col("year").isin(years))
-    merged = _merged_rows(touched, batch)
-    with_attrs = attach_attributes(merged, unique_county_attributes(hazards))
+    stored_keys = touched.withColumn("fips", F.col("fips").cast("int"))
+    # Rows whose county-month has arrived since they were put aside are spent.
+    waiting = (read_table(spark, _waiting_path(path), WAITING_SCHEMA)
+               .where(F.col("year").isin(years))
+               .join(stored_keys.select(*MEASURE_KEYS), MEASURE_KEYS, "left_anti"))
+    delivered = _delivered(batch)
+    merged = _merged_rows(stored_keys, waiting, delivered)
+    still_waiting = _waiting_rows(merged.where(~F.col("_exists"))).unionByName(
+        _waiting_rows(waiting.join(delivered.select(*MEASURE_KEYS), MEASURE_KEYS, "left_anti")))
+    write_by_year(still_waiting, f"{staging}/waiting", "errorifexists")
+    with_attrs = attach_attributes(merged.where("_exists").drop("_exists"), unique_county_attributes(hazards))
     grid = price_grid(home)
     fresh = to_panel_schema(attach_price_change(with_attrs, grid.levels, grid.first_period,
                                                 grid.periods))
     fresh_keys = fresh.select(F.col("fips"), "year", "month")
     kept = touched.join(fresh_keys, ["fips", "year", "month"], "left_anti")
     rewritten = kept.unionByName(fresh)
-    write_by_year(rewritten, staging, "errorifexists")
-    staged = read_stored_panel(spark, staging)
+    write_by_year(rewritten, f"{staging}/panel", "errorifexists")
+    staged = read_stored_panel(spark, f"{staging}/panel")
     # Dynamic overwrite replaces only the year partitions present in the
     # staged rows; set on this write alone, not on the session.
     write_by_year(staged, path, "overwrite", dynamic=True)
+    write_by_year(read_table(spark, f"{staging}/waiting", WAITING_SCHEMA), _waiting_path(path),
+                  "overwrite", dynamic=True)
     return read_stored_panel(spark, path)

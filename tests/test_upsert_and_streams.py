@@ -56,6 +56,21 @@ def test_upsert_replaces_one_measure_of_existing_rows(spark, data_dir, scratch):
     assert read_stored_panel(spark, path).count() == merged.count()
 
 
+def test_measures_may_arrive_before_their_average_temperature(spark, data_dir, scratch):
+    """Each measure comes in a batch of its own, average temperature third."""
+    full = PanelInputs.read(Sources(spark, os.path.join(data_dir, "odd")))
+    first, *later = ["max_temperature", "min_temperature", "avg_temperature", "precipitation"]
+    assert {first, *later} == set(MEASURES)
+    path = f"{scratch}/panel"
+    store_panel(PanelInputs({n: df if n == first else df.limit(0) for n, df in full.measures.items()},
+                            full.hazards, full.home_values), path)
+    assert read_stored_panel(spark, path).count() == 0
+    for name in later:
+        merged = merge_measure_batch(spark, path, f"{scratch}/{name}", {name: full.measures[name]},
+                                     full.hazards, full.home_values)
+    _same(merged, build_panel(full))
+
+
 def test_streamed_panel_equals_batch_panel_after_restart(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     src = Sources(spark, folder)
