@@ -5,6 +5,10 @@ under one storage root. On a cluster that root is the shared folder named by
 ``spark.checkpoint.dir``; it is read from the session and never replaced. Only a
 local-mode session without that setting (a test or a laptop run) gets a fresh
 private folder, registered as the session's checkpoint directory.
+
+Spark gives every application a subfolder of its own there. Most tables stay in
+it; what a later application continues from (models, training state, stream
+checkpoints and their sinks) lies in the shared folder itself.
 """
 
 from __future__ import annotations
@@ -41,6 +45,13 @@ def storage_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder itself, which every application given it finds again."""
+    own = storage_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or os.path.dirname(own)).rstrip("/")
+
+
 def dataset_tag(source: str) -> str:
     """A short stable folder name for one source folder."""
     base = os.path.basename(os.path.normpath(source)) or "data"
@@ -49,23 +60,29 @@ def dataset_tag(source: str) -> str:
     return f"{safe}-{digest}"
 
 
-def source_version(spark: SparkSession, source: str) -> str:
-    """A short name for the state of a source folder: it changes with any file's
-    name, size or time. Only the file listing is read."""
+def source_version(spark: SparkSession, source: str, growing: bool = False) -> str:
+    """A short name for the state of a source: it changes with any file's name,
+    size or time. A ``growing`` source is known by its oldest file alone, so it
+    keeps its name while files arrive and loses it when they are replaced. Only
+    the file listing is read."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
-    total = files.agg(F.sum(F.col("h").cast("decimal(38,0)"))).first()[0] or 0
+             .select("modificationTime", F.xxhash64("path", "length", "modificationTime").alias("h")))
+    if growing:
+        total = files.agg(F.min(F.struct("modificationTime", "h"))["h"]).first()[0] or 0
+    else:
+        total = files.agg(F.sum(F.col("h").cast("decimal(38,0)"))).first()[0] or 0
     return f"{int(total) % 2**40:010x}"
 
 
-def job_folder(spark: SparkSession, source: str, *parts: str, growing: bool = False) -> str:
-    """Folder for one job's output tables, keyed by the source folder it read and
-    that folder's present state, so a changed source never meets old results. A job
-    that follows a ``growing`` source keeps its folder while files arrive."""
-    tag = dataset_tag(source)
-    if not growing:
-        tag = f"{tag}-{source_version(spark, source)}"
-    return "/".join([storage_root(spark), "panelwright", tag, *parts])
+def job_folder(spark: SparkSession, source: str, *parts: str, growing: bool = False,
+               lasting: bool = False) -> str:
+    """Folder for one job's output tables, keyed by the source it read and that
+    source's present state, so a changed source never meets old results. A job
+    that follows a ``growing`` source keeps its folder while files arrive. Other
+    applications find a ``lasting`` folder again."""
+    root = lasting_root(spark) if lasting else storage_root(spark)
+    tag = f"{dataset_tag(source)}-{source_version(spark, source, growing)}"
+    return "/".join([root, "panelwright", tag, *parts])
 
 
 _shipped: set[str] = set()

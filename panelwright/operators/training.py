@@ -27,6 +27,7 @@ import threading
 from collections import deque
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -60,6 +61,7 @@ from panelwright.operators.mlp import (
     predict,
     train_epoch,
 )
+from panelwright.sources.sinks import find_table
 
 # Exact decimal for summing batch losses, so the epoch loss is independent of
 # the order partial sums arrive in.
@@ -384,12 +386,12 @@ class Trainer:
          .write.mode("append").partitionBy("epoch").parquet(self.state_dir))
 
     def _saved(self) -> DataFrame | None:
+        """One row per saved epoch. Runs over the same rows and settings save the
+        same states, so of an epoch that two of them saved either row will do."""
         if not self.state_dir:
             return None
-        try:
-            return self.spark.read.schema(_STATE_SCHEMA).parquet(self.state_dir)
-        except Exception:
-            return None
+        saved = find_table(self.spark, self.state_dir, _STATE_SCHEMA)
+        return None if saved is None else saved.dropDuplicates(["epoch"])
 
     def _load_latest(self) -> tuple[int, AdamState, list[EpochRecord]] | None:
         saved = self._saved()
@@ -400,10 +402,11 @@ class Trainer:
             return None
         if {r["n_shards"] for r in meta} != {self.n_shards}:
             raise ValueError("saved training state was made with another shard count")
-        epochs = sorted(r["epoch"] for r in meta)
-        if epochs != list(range(1, len(epochs) + 1)):
-            raise ValueError("saved training state is missing or repeats epochs")
         by_epoch = {r["epoch"]: r for r in meta}
+        # A run that broke off while saving may have left a gap; go on before it.
+        epochs = list(takewhile(by_epoch.__contains__, range(1, self.cfg.epochs + 1)))
+        if not epochs:
+            return None
         history = [EpochRecord(e, by_epoch[e]["train_loss"], by_epoch[e]["val_loss"])
                    for e in epochs]
         last = epochs[-1]

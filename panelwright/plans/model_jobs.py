@@ -53,7 +53,7 @@ from panelwright.operators.training import (
     batch_mean_loss,
 )
 from panelwright.plans import panel_jobs
-from panelwright.plans.model_store import StoredModel, load_model, parameters_df, save_model
+from panelwright.plans.model_store import StoredModel, find_model, load_model, parameters_df, save_model
 from panelwright.sources.schemas import (
     LABEL,
     MODEL_INPUTS,
@@ -78,8 +78,9 @@ class ModelSettings:
 
     def tag(self) -> str:
         shards = self.n_shards or "auto"
+        held_out = self.validation_fraction
         return (f"seed{self.seed}-e{self.epochs}-b{self.batch_size}-s{shards}"
-                f"-r{self.shard_rows}")
+                f"-r{self.shard_rows}-v{held_out.numerator}of{held_out.denominator}")
 
 
 HISTORY_SCHEMA = StructType([
@@ -98,7 +99,9 @@ class ModelRun:
     def __post_init__(self):
         self._memo: dict[str, object] = {}
         self._lock = threading.RLock()
-        self._folder = job_folder(self.spark, self.source_dir, "model", self.settings.tag())
+        place = (self.spark, self.source_dir, "model", self.settings.tag())
+        self._folder = job_folder(*place)
+        self._lasting = job_folder(*place, lasting=True)
 
     def _once(self, key, fn):
         with self._lock:
@@ -173,7 +176,7 @@ class ModelRun:
     def trainer(self, state_dir: str | None = None) -> Trainer:
         train, val = self.feature_rows()
         return Trainer(self.spark, train, val, PANEL_KEYS, self.settings.train_config(),
-                       state_dir or self.folder("train_state"))
+                       state_dir or f"{self._lasting}/train_state")
 
     def trained(self) -> TrainResult:
         def run():
@@ -201,7 +204,15 @@ class ModelRun:
         return StoredModel(params, med, self.scaler())
 
     def model_path(self) -> str:
-        return self.folder("model")
+        return f"{self._lasting}/model"
+
+    def model(self) -> StoredModel:
+        """The stored model, also of an earlier application; trained if there is none."""
+        stored = find_model(self.spark, self.model_path())
+        if stored is None:
+            self.trained()
+            stored = load_model(self.spark, self.model_path())
+        return stored
 
     def history(self) -> DataFrame:
         self.trained()
@@ -418,9 +429,7 @@ def _standardized(model: StoredModel):
 def score_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every panel row with the stored model, written as a table."""
     run = model_run(spark, source_dir)
-    run.trained()
-    model = load_model(spark, run.model_path())
-    return write_table(scored_panel(spark, source_dir, model), run.folder("scored_panel"),
+    return write_table(scored_panel(spark, source_dir, run.model()), run.folder("scored_panel"),
                        replace=True)
 
 

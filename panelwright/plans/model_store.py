@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from panelwright.operators.mlp import LAYER_SIZES, parameter_count, tensor_shapes
+from panelwright.sources.sinks import find_table
 
 MODEL_SCHEMA = StructType([
     StructField("kind", StringType(), False),
@@ -98,3 +99,9 @@ def load_model(spark: SparkSession, path: str,
     if np.isnan(params).any():
         raise ValueError(f"stored model at {path} lacks parameters")
     return StoredModel(params, medians, {f: (means[f], scales[f]) for f in means})
+
+
+def find_model(spark: SparkSession, path: str) -> StoredModel | None:
+    """The model at ``path``, or None where none has been stored."""
+    saved = find_table(spark, path, MODEL_SCHEMA)
+    return None if saved is None or saved.isEmpty() else load_model(spark, path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,6 +58,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     return df
 
 
+def find_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path``, or None where nothing was ever written. Any other
+    failure to read it is an error."""
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_csv_folder(df: DataFrame, path: str, replace: bool = False) -> None:
     """Headed CSV files, NULL as an empty field; doubles are written in a form
     that reads back bit-identical. Read back with ``nullValue`` empty, an empty

@@ -10,7 +10,6 @@ from panelwright.config import job_folder
 from panelwright.operators.features import impute
 from panelwright.operators.metrics import prediction
 from panelwright.plans.model_jobs import model_run
-from panelwright.plans.model_store import load_model
 from panelwright.sources.readers import Sources
 from panelwright.sources.schemas import LABEL, MODEL_INPUTS, PANEL_KEYS, PANEL_SCHEMA
 from panelwright.sources.sinks import read_table
@@ -30,12 +29,18 @@ def _feed(spark: SparkSession, src: Sources) -> DataFrame:
     return measure_stream(spark, src.path(BASE), files_per_trigger=1)
 
 
+def _stream_folder(spark: SparkSession, src: Sources, name: str) -> str:
+    """Where a stream keeps its checkpoint and sink; a later application goes on
+    from there."""
+    return job_folder(spark, src.path(BASE), name, growing=True, lasting=True)
+
+
 def streaming_measure_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the average-temperature feed into a sink holding each
     county-month once."""
     use_disk_backed_state(spark)
     src = Sources(spark, source_dir)
-    folder = job_folder(spark, source_dir, "stream_measure_dedupe", growing=True)
+    folder = _stream_folder(spark, src, "stream_measure_dedupe")
     sink = f"{folder}/sink"
     run_to_completion(lambda: deduplicated(_feed(spark, src)), sink, f"{folder}/checkpoint")
     return spark.read.parquet(sink).select("fips", "date", "year", "month", "avg_temp_f")
@@ -45,7 +50,7 @@ def streaming_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain the panel from the streamed average-temperature feed."""
     use_disk_backed_state(spark)
     src = Sources(spark, source_dir)
-    folder = job_folder(spark, source_dir, "stream_panel", growing=True)
+    folder = _stream_folder(spark, src, "stream_panel")
     sink = f"{folder}/sink"
     run_to_completion(lambda: panel_stream(src, _feed(spark, src)), sink, f"{folder}/checkpoint")
     return read_table(spark, sink, PANEL_SCHEMA, column_order=PANEL_SCHEMA.names)
@@ -54,11 +59,9 @@ def streaming_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score streamed county-months with the stored model."""
     use_disk_backed_state(spark)
-    run = model_run(spark, source_dir)
-    run.trained()
-    model = load_model(spark, run.model_path())
+    model = model_run(spark, source_dir).model()
     src = Sources(spark, source_dir)
-    folder = job_folder(spark, source_dir, "stream_score", growing=True)
+    folder = _stream_folder(spark, src, "stream_score")
     sink = f"{folder}/sink"
 
     def build():
