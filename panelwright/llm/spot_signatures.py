@@ -6,8 +6,14 @@ rare in menus and lists, so the signatures describe a document's actual content
 survive changes around it. The fingerprint is the set of all signatures; two
 documents are as alike as the Jaccard similarity of their sets.
 
-The start of a text is a spot too, and a text with fewer than two content words is
-one signature as a whole, so only texts without words (or null) have an empty
+Tables, lists and texts in other languages hold few of the listed common words.
+Where ``GAP_WORDS`` words in a row have none, the one with the smallest hash is a
+spot as well. That depends on these words alone, so edits elsewhere do not move it,
+and every content word of a text is part of some signature. In scripts without blanks
+between words each character counts as a word.
+
+The start and the end of a text are spots too, and a text with fewer than two content
+words is one signature as a whole, so only texts without words (or null) have an empty
 fingerprint. An empty fingerprint is like another empty one and unlike all others.
 """
 
@@ -20,6 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,29 +41,62 @@ COMMON_WORDS = (
     "au dans de du elle est et il la le les pas pour que qui sur un une "
     "con del el en es la las lo los no para por se su una y").split()
 
+# With at most three, the signatures, each with two words after its spot, leave out none.
+GAP_WORDS = 3
+
+# Characters of scripts without blanks between words, and their punctuation.
+_UNSPACED = r"([\x{3000}-\x{30FF}\x{FF00}-\x{FFEF}\p{Han}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 # Bytes between words: ASCII other than letters and digits.
 _GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_common = next(word_hashes(pa.array([" ".join(COMMON_WORDS)]), _GAPS))[1]
+_common = np.sort(next(word_hashes(pa.array([" ".join(COMMON_WORDS)]), _GAPS))[1])
+
+
+def _spots(words: np.ndarray, common: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Marks the common words, and the least of each run of ``GAP_WORDS`` words of a
+    text without one."""
+    spots, runs = common.copy(), len(words) - GAP_WORDS + 1
+    if runs < 1:
+        return spots
+    rank = np.where(common, U(0), mix(words) | U(1))
+    least = rank[:runs]
+    for k in range(1, GAP_WORDS):
+        least = np.minimum(least, rank[k:k + runs])
+    inside = row[:runs] == row[GAP_WORDS - 1:]
+    for k in range(GAP_WORDS):
+        spots[k:k + runs] |= inside & (rank[k:k + runs] == least)
+    return spots
 
 
 def spot_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted 32-bit signatures of each text."""
+    column = pc.replace_substring_regex(column, _UNSPACED, r" \1 ")
     for _, words, counts in word_hashes(column, _GAPS):
-        common = np.isin(words, _common)
-        stops = np.cumsum(counts)
-        for start, stop in zip(stops - counts, stops):
-            own, spots = words[start:stop], common[start:stop]
-            content = own[~spots]
-            if len(content) < 2:
-                whole = (own * np.arange(1, len(own) + 1, dtype=U)).sum(keepdims=True, dtype=U)[:len(own)]
-                yield np.unique(mix(whole) >> U(32))
-                continue
-            # The n-th common word is followed by the content words after those
-            # already passed.
-            passed = np.concatenate([[0], np.cumsum(~spots)[spots]])
-            spot = np.concatenate([[U(0)], own[spots]])[passed < len(content) - 1]
-            passed = passed[passed < len(content) - 1]
-            yield np.unique(mix(mix(mix(spot) + content[passed]) + content[passed + 1]) >> U(32))
+        rows = np.arange(len(counts))
+        row = np.repeat(rows, counts)
+        common = _common[np.searchsorted(_common[:-1], words)] == words
+        spots, content = _spots(words, common, row), words[~common]
+        held = np.bincount(row[~common], minlength=len(rows))
+        stop = np.cumsum(held)
+        # A spot is followed by the content words after those already passed, itself
+        # included. The start of a text has the first two, its end the last two.
+        full = held >= 2
+        ends = np.repeat(np.arange(2, dtype=U), full.sum())
+        of = np.concatenate([row[spots], rows[full], rows[full]])
+        passed = np.concatenate([np.cumsum(~common)[spots], (stop - held)[full], stop[full] - 2])
+        fits = passed < stop[of] - 1
+        of, passed, spot = of[fits], passed[fits], np.concatenate([words[spots], ends])[fits]
+        signature = mix(mix(mix(spot) + content[passed]) + content[passed + 1])
+        # Texts with fewer content words as a whole.
+        first = np.cumsum(counts) - counts
+        place = (np.arange(len(words)) - first[row] + 1).astype(U)
+        sums = np.concatenate([np.zeros(1, U), np.cumsum(words * place, dtype=U)])
+        short = ~full & (counts > 0)
+        whole = mix(sums[(first + counts)[short]] - sums[first[short]])
+        of, signature = np.concatenate([of, rows[short]]), np.concatenate([signature, whole])
+        key = np.sort(of.astype(U) << U(32) | signature >> U(32))
+        key = key[np.diff(key, prepend=~key[:1]) != 0]
+        yield from np.split(key & U(0xFFFFFFFF), np.searchsorted(key, rows[1:].astype(U) << U(32)))
 
 
 @dataclass(frozen=True)

@@ -3,9 +3,12 @@
 import hashlib
 import itertools
 import os
+import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,6 +195,24 @@ def test_fingerprints(documents):
     assert spot_signatures.fingerprint_likeness("", "") == 1 and spot_signatures.fingerprint_likeness("", got[5].a) == 0
 
 
+def test_fingerprints_of_texts_without_common_words():
+    # Made-up lists and sentences.
+    rng = random.Random(3)
+
+    def invented(n):
+        return ["".join(rng.choices("bcdfgklmnprst", k=7)) for _ in range(n)]
+
+    listed = [invented(200) for _ in range(20)]
+    han = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(300))
+    texts = [" | ".join(words) for words in listed] + [han]
+    edited = [" | ".join(words[:150] + invented(50)) for words in listed] + [han[:225] + han[:75]]
+    for a, b in zip(*(spot_signatures.spot_sets(pa.array(t)) for t in (texts, edited))):
+        assert len(a) > 60 and 0.45 < len(np.intersect1d(a, b)) / len(np.union1d(a, b)) < 0.75
+    for words in listed:  # one other word anywhere makes another fingerprint
+        changed = [" ".join([*words[:k], "changed", *words[k + 1:12]]) for k in range(12)]
+        assert len({s.tobytes() for s in spot_signatures.spot_sets(pa.array([*changed, " ".join(words[:12])]))}) == 13
+
+
 def test_edited_counts_equal_fresh_counts(spark, documents):
     vocabulary = token_counts.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     edits = F.expr("array(struct(600 as start, 700 as stop, ' new words' as replacement), "
