@@ -28,6 +28,8 @@ _PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure
 _BLOCK = _PARAGRAPH | frozenset(
     "address article aside body details dialog dd div dt fieldset figcaption footer form header html legend li main "
     "nav option search section summary caption tr".split())
+# Only these may stand in a head; anything else begins the body.
+_IN_HEAD = frozenset("title meta link base style script noscript noframes template".split())
 # An opening tag ends these open elements, unless one of the limits comes first.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -58,7 +60,7 @@ class TreeBuilder(HTMLParser):
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body":
+        if tag == "body" or self.open[-1].tag == "head" and tag not in _IN_HEAD:
             self._end({"head"}, set())
         ends, limits = _CLOSES.get(tag, (set(), set()))
         if ends:
@@ -91,6 +93,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not _SPACE.fullmatch(data):
+            self._end({"head"}, set())
         self.open[-1].children.append(data)
 
 

@@ -186,6 +186,12 @@ def test_page_layout():
     assert layout.render("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_pages_without_end_of_head():
+    for page in ("<head><title>T</title><h1>A</h1><p>Text", "<head>\n<title>T<b></title>\n<meta><h1>A</h1><p>Text",
+                 "<html><head><noscript><p>no</noscript><style>p {}</style>A<p>Text", "<head><title>T</title></head><h1>A</h1><p>Text"):
+        assert layout.render(page) == "A\n\nText"
+
+
 def test_fingerprints(documents):
     docs = documents.select("doc_id", "text", F.concat("text", F.lit(" the new ending")).alias("other"))
     made = spot_signatures.with_fingerprints(docs, {"text": "a", "other": "b"})
