@@ -5,7 +5,9 @@ what a browser would not show. The tree is then laid out: blocks on lines of the
 own, a blank line around paragraphs and headings, list items with their bullet or
 number, preformatted text as written, and table cells in aligned columns.
 
-All visible text is kept, menus and footers too. A null or empty page, or one
+All visible text is kept, menus and footers too. Formulas are written on one line,
+with signs for fractions, roots and raised or lowered parts; labels of drawings are
+set apart by blanks. A null or empty page, or one
 without visible text, gives an empty text. Broken markup never fails: stray end
 tags are ignored and open elements end with the page.
 """
@@ -23,11 +25,17 @@ from panelwright.config import ship_package
 from panelwright.llm.common import table
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = frozenset("head script style template noscript title datalist iframe object svg math audio video canvas".split())
+_HIDDEN = frozenset("head script style template noscript title datalist iframe object audio video canvas".split())
 _PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 _BLOCK = _PARAGRAPH | frozenset(
     "address article aside body details dialog dd div dt fieldset figcaption footer form header html legend li main "
     "nav option search section summary caption tr".split())
+# Parts of drawings and formulas that are not shown in their place.
+_UNSEEN = frozenset("defs desc metadata symbol clippath mask annotation annotation-xml".split())
+# What stands before each part of a formula's element.
+_SIGNS = {"mfrac": ("", "/"), "msup": ("", "^"), "msub": ("", "_"), "msubsup": ("", "_", "^"), "mover": ("", "^"),
+          "munder": ("", "_"), "munderover": ("", "_", "^"), "mroot": ("", "^1/"), "msqrt": ("√",)}
+_APART = frozenset("text mtr mtd".split())
 # Only these may stand in a head; anything else begins the body.
 _IN_HEAD = frozenset("title meta link base style script noscript noframes template".split())
 # An opening tag ends these open elements, unless one of the limits comes first.
@@ -67,7 +75,10 @@ class TreeBuilder(HTMLParser):
             self._end(ends, limits)
         values = dict(attrs)
         hidden = (tag in _HIDDEN or "hidden" in values or tag == "input"
-                  or bool(_INVISIBLE.search(values.get("style") or "")))
+                  or bool(_INVISIBLE.search(values.get("style") or ""))
+                  or tag in _UNSEEN and any(e.tag in ("svg", "math") for e in self.open))
+        if tag == "tspan" and values.keys() & {"x", "y", "dy"}:
+            self.open[-1].children.append(" ")
         element = Element(tag, hidden, values.get("start"))
         self.open[-1].children.append(element)
         if tag not in _VOID:
@@ -148,6 +159,20 @@ def _aligned(rows: list[list[str]]) -> list[str]:
     return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
 
 
+def _on_one_line(node: Element) -> list[Element | str]:
+    """The parts of a formula's element with the signs between them; a part made of
+    several is put in brackets."""
+    parts = [c for c in node.children if (c.strip() if isinstance(c, str) else not c.hidden)]
+    if node.tag == "msqrt":
+        row = Element("mrow")
+        row.children, parts = parts, [row]
+    line: list[Element | str] = []
+    for k, part in enumerate(parts):
+        several = isinstance(part, Element) and sum(isinstance(c, Element) for c in part.children) > 1
+        line += [*_SIGNS[node.tag][k:k + 1], *(["(", part, ")"] if several else [part])]
+    return line
+
+
 def render(html: str | None) -> str:
     """The visible text of a page."""
     builder = TreeBuilder()
@@ -170,6 +195,8 @@ def render(html: str | None) -> str:
             if tag in _BLOCK:
                 flow.end_line()
                 flow.gap |= tag in _PARAGRAPH and not (lists and tag in ("ul", "ol"))
+            if tag in _APART:
+                flow.text(" ", exact > 0)
             if tag == "br":
                 flow.end_line(exact=bool(exact))
             elif tag == "pre":
@@ -191,7 +218,8 @@ def render(html: str | None) -> str:
             elif tag in ("td", "th") and tables:
                 flows.append(_Flow())
             todo.append((node, True))
-            todo.extend((child, False) for child in reversed(node.children))
+            children = _on_one_line(node) if tag in _SIGNS else node.children
+            todo.extend((child, False) for child in reversed(children))
             continue
         if tag.startswith("/"):
             flow.indent -= int(tag[1:])
@@ -208,6 +236,8 @@ def render(html: str | None) -> str:
                 flow.end_line(exact=True)
         elif tag in _BLOCK:
             flow.end_line(exact=exact > 0 and bool(flow.line))
+        if tag in _APART:
+            flow.text(" ", exact > 0)
         if tag in ("ul", "ol"):
             lists.pop()
         elif tag == "pre":

@@ -192,6 +192,17 @@ def test_pages_without_end_of_head():
         assert layout.render(page) == "A\n\nText"
 
 
+def test_formulas_and_labels_of_drawings():
+    formula = ("<p>Mass <math><semantics><mrow><mi>m</mi><mo>=</mo><mfrac><mi>E</mi><msup><mi>c</mi><mn>2</mn></msup></mfrac>"
+               "<mo>+</mo><msqrt><mi>a</mi><mo>+</mo><mn>1</mn></msqrt></mrow>"
+               "<annotation encoding='TeX'>no</annotation></semantics></math> here")
+    assert layout.render(formula) == "Mass m=E/(c^2)+√(a+1) here"
+    drawing = ("<p>See <svg><title>no</title><desc>no</desc><defs><text>no</text></defs><path d='M0'/>"
+               "<text x=1>Start <tspan>now</tspan><tspan x=1 dy=9>then</tspan></text><text>End</text></svg>there")
+    assert layout.render(drawing) == "See Start now then End there"
+    assert layout.render("<desc>Text</desc>") == "Text"
+
+
 def test_fingerprints(documents):
     docs = documents.select("doc_id", "text", F.concat("text", F.lit(" the new ending")).alias("other"))
     made = spot_signatures.with_fingerprints(docs, {"text": "a", "other": "b"})
