@@ -7,8 +7,9 @@ a match is verified word by word. Everything runs as DataFrame expressions.
 Words are runs of letters and digits with A-Z lower-cased; any character beyond
 ASCII belongs to a word. A benchmark item with fewer words than a window counts
 as one shorter window. Texts that are null or hold no word contain nothing and
-match nothing. Document rows that share an id are judged together; a benchmark
-row without an id still marks words but is not counted as an item.
+match nothing. Every text is judged by its own hits, also where documents repeat an
+id or have none; a benchmark row without an id still marks words but is not counted
+as an item.
 """
 
 from __future__ import annotations
@@ -43,6 +44,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(_lower_ascii(text), F.lit(f"([^{_GAP}]+)"), F.lit(1))
 
 
+def text_key(text: Column | str = "text") -> Column:
+    """Tells apart the texts of documents that repeat an id or have none."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """One row per (item_id, window): its words, their number and their hash."""
     items = (benchmark.select("item_id", words(F.col("text")).alias("words"))
@@ -56,7 +62,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
 
 def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Every place where a benchmark window occurs in a document: doc_id,
-    start (word index from 0), stop and item_id."""
+    text_key, start (word index from 0), stop and item_id."""
     windows = benchmark_windows(benchmark, window).cache()
     lengths = sorted(r.length for r in windows.select("length").distinct().collect())
     small = windows.count() <= BROADCAST_WINDOWS
@@ -69,14 +75,15 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS)
             lambda i: F.xxhash64(F.slice("words", i, length)))).otherwise(F.array().cast("array<bigint>"))
 
     scans = [F.struct(F.lit(n).alias("length"), hashes(n).alias("hashes")) for n in lengths or [window]]
-    places = (docs.select("doc_id", words(F.col("text")).alias("words"))
-              .select("doc_id", "words", F.explode(F.array(*scans)).alias("scan"))
-              .select("doc_id", "words", F.col("scan.length").alias("n"), F.posexplode("scan.hashes").alias("start", "h")))
+    places = (docs.select("doc_id", text_key().alias("text_key"), words(F.col("text")).alias("words"))
+              .select("doc_id", "text_key", "words", F.explode(F.array(*scans)).alias("scan"))
+              .select("doc_id", "text_key", "words", F.col("scan.length").alias("n"),
+                      F.posexplode("scan.hashes").alias("start", "h")))
     side = F.broadcast(windows) if small else windows
     same = ((F.col("h") == F.col("hash")) & (F.col("n") == F.col("length"))
             & (F.slice("words", F.col("start") + 1, F.col("n")) == F.col("window")))
     return places.join(side, same).select(
-        "doc_id", "start", (F.col("start") + F.col("n")).alias("stop"), "item_id")
+        "doc_id", "text_key", "start", (F.col("start") + F.col("n")).alias("stop"), "item_id")
 
 
 def covered_words(spans: Column) -> Column:
@@ -87,36 +94,49 @@ def covered_words(spans: Column) -> Column:
         F.greatest(a.reach, s.stop).alias("reach")), lambda a: a.n)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document: doc_id, n_words, n_hit (words inside a benchmark
-    window), item_ids (sorted as text), spans of hit words, and contaminated."""
-    found = find_hits(docs, benchmark, window).groupBy(F.col("doc_id").alias("found_id")).agg(
+def _verdicts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``contamination`` with the text_key of each document."""
+    found = find_hits(docs, benchmark, window).groupBy(
+        F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    counts = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    counts = docs.select("doc_id", text_key().alias("text_key"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce(covered_words(F.col("spans")), F.lit(0)).cast("long")
-    return (counts.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-            .select("doc_id", "n_words", n_hit.alias("n_hit"),
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
+    return (counts.join(found, same, "left")
+            .select("doc_id", "text_key", "n_words", n_hit.alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
                     F.coalesce("spans", F.array().cast("array<struct<start:int,stop:int>>")).alias("spans"))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (CONTAMINATED_PART * F.col("n_hit") >= F.col("n_words"))))
 
 
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """One row per document: doc_id, n_words, n_hit (words inside a benchmark
+    window), item_ids (sorted as text), spans of hit words, and contaminated."""
+    return _verdicts(docs, benchmark, window).drop("text_key")
+
+
+def _same_document() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("hit_id")) & (text_key() == F.col("hit_key"))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, unchanged."""
-    bad = contamination(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+    bad = _verdicts(docs, benchmark).filter("contaminated").select(
+        F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct()
+    return docs.join(bad, _same_document(), "left_anti")
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents with every benchmark word, and the punctuation after it,
     taken out of ``text``; all other columns are unchanged."""
-    found = contamination(docs, benchmark).filter("n_hit > 0").select(
-        F.col("doc_id").alias("hit_id"), F.col("spans").alias("hit_spans")).dropDuplicates(["hit_id"])
+    found = _verdicts(docs, benchmark).filter("n_hit > 0").select(
+        F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"),
+        F.col("spans").alias("hit_spans")).dropDuplicates(["hit_id", "hit_key"])
     word_and_gap = F.regexp_extract_all("text", F.lit(f"([^{_GAP}]+[{_GAP}]*)"), F.lit(1))
     head = F.regexp_extract("text", f"^([{_GAP}]*)", 1)
     kept = F.filter(word_and_gap, lambda w, i: ~F.exists("hit_spans", lambda s: (s.start <= i) & (i < s.stop)))
-    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
+    return (docs.join(found, _same_document(), "left")
             .withColumn("text", F.when(F.col("hit_spans").isNull(), F.col("text"))
                         .otherwise(F.concat(head, F.array_join(kept, ""))))
             .select(*docs.columns))

@@ -123,6 +123,24 @@ def test_contamination_equals_brute_force(spark, documents, rows):
     assert decontaminate.contamination(cut, benchmark).filter("n_words > 0 and n_hit = n_words").count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    # Made-up texts and benchmark item.
+    leak, clean = " ".join(f"leak{k}" for k in range(20)), [" ".join(f"w{j}x{k}" for k in range(30)) for j in range(3)]
+    rows = [(None, leak), (None, clean[0]), (None, None), (7, clean[1]), (7, f"{leak} more"), (7, f"{leak} more"), (8, clean[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, leak)], "item_id long, text string")
+
+    def key(row):
+        return row[0] or 0, row[1] or ""
+
+    kept = [tuple(r) for r in decontaminate.drop_contaminated(docs, benchmark).collect()]
+    assert sorted(kept, key=key) == sorted((r for r in rows if "leak" not in (r[1] or "")), key=key)
+    cut = [tuple(r) for r in decontaminate.cut_passages(docs, benchmark).collect()]
+    assert sorted(cut, key=key) == sorted(((i, t and t.replace(leak, "").strip()) for i, t in rows), key=key)
+    hits = decontaminate.contamination(docs, benchmark).collect()
+    assert sorted((r.doc_id or 0, r.n_hit) for r in hits) == [(0, 0), (0, 0), (0, 20), (7, 0), (7, 20), (7, 20), (8, 0)]
+
+
 def test_shards_keep_the_limit(spark, documents):
     limit = 5000
     got = sharding.assign_shards(documents, limit=limit)
