@@ -248,6 +248,19 @@ def test_fingerprints_of_texts_without_common_words():
         assert len({s.tobytes() for s in spot_signatures.spot_sets(pa.array([*changed, " ".join(words[:12])]))}) == 13
 
 
+def test_links_by_fingerprint_equal_all_pairs(documents, rows):
+    likeness = spot_signatures.SpotLikeness(percent=80)
+    ids, sets = [i for i, _ in rows], list(spot_signatures.spot_sets(pa.array([t for _, t in rows])))
+    group = {i: i for i in ids}
+    for a, b in itertools.combinations(range(len(ids)), 2):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        if both and 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+            low, high = sorted((group[ids[a]], group[ids[b]]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(documents, likeness).collect()}
+    assert got == group and len(set(group.values())) < len(group) - 10
+
+
 def test_edited_counts_equal_fresh_counts(spark, documents):
     vocabulary = token_counts.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     edits = F.expr("array(struct(600 as start, 700 as stop, ' new words' as replacement), "
