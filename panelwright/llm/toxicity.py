@@ -60,14 +60,17 @@ class ToxicityModel:
     bias: float
 
 
-def _slots(data: np.ndarray) -> np.ndarray:
-    """Hash slot of the 5-gram that starts at each byte (the last four: 0)."""
+def _slots(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Hash slot of the 5-gram that starts at each byte (the last four of a row: 0)."""
     plain = _PLAIN[data].astype(U)
     gram = np.zeros(len(data), U)
     n = len(data) - GRAM + 1
     if n > 0:
         for k in range(GRAM):
             gram[:n] |= plain[k:k + n] << U(8 * k)
+    for k in range(1, GRAM):
+        at = offsets[1:] - k
+        gram[at[at >= 0]] = 0
     return (gram * U(0x9E3779B97F4A7C15) >> U(64 - SLOT_BITS)).astype(np.int64)
 
 
@@ -81,7 +84,7 @@ def _hits(data: np.ndarray, offsets: np.ndarray, feature_of: np.ndarray):
     open_end = np.zeros(len(full), bool)
     open_end[full] = ~end[offsets[1:][full] - 1]
     sentences = np.maximum(np.diff(before[offsets]) + open_end, full)
-    feature = feature_of[_slots(data)]
+    feature = feature_of[_slots(data, offsets)]
     at = np.flatnonzero(feature >= 0)
     row = np.searchsorted(offsets, at, side="right") - 1
     # One number for each triple: a batch has fewer than 2**20 rows, a piece of
@@ -108,7 +111,7 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic = np.asarray(batch.column("toxic")).astype(np.int64)
         for row, data, offsets in text_pieces(batch.column("text"), _ENDS):
             rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-            seen = np.unique(rows << SLOT_BITS | _slots(data))
+            seen = np.unique(rows << SLOT_BITS | _slots(data, offsets))
             label = toxic[row + (seen >> SLOT_BITS)]
             slot = seen & (1 << SLOT_BITS) - 1
             for y in (0, 1):

@@ -180,6 +180,16 @@ def test_toxic_sentences_are_found(spark):
     assert toxicity.score_documents(data, nothing, ["doc_id"]).agg(F.max("score")).first()[0] < 1e-6
 
 
+def test_scores_do_not_depend_on_the_next_row(spark):
+    # Made-up insult "grobn", which only the last text holds.
+    insult = toxicity._slots(np.frombuffer(b"grobn", np.uint8), np.array([0, 5]))[:1]
+    model = toxicity.ToxicityModel(insult, np.array([20.0]), -10.0)
+    texts = ["mira gr", "obnak", "mira gr", "", "o", "bn", "mira grobn"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = toxicity.score_documents(docs, model, ["doc_id"]).orderBy("doc_id").collect()
+    assert [r.score > 0.5 for r in got] == [False] * 6 + [True]
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 100
     pages = [(1, "http://a.example/ b", long), (5, None, long), (3, "http://c.example/", long), (2, "u", "short"),
