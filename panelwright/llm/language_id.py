@@ -163,6 +163,14 @@ class LanguageModels:
             left = left[~same]
         return at, found
 
+    def extended(self, grams: np.ndarray, order: int, log_p: np.ndarray) -> LanguageModels:
+        """These models with further sequences of ``order`` letters."""
+        hashes = np.concatenate([self.hashes, _hashed(grams, order)])
+        by_hash = np.argsort(hashes)
+        log_weight = np.concatenate([self.log_weight, np.zeros_like(log_p, np.float32)])
+        return LanguageModels(self.languages, hashes[by_hash], np.concatenate([self.log_p, log_p.astype(np.float32)])[by_hash],
+                              log_weight[by_hash], self.log_rest, self.limits)
+
     def log_probabilities(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Of the last letters of ``grams`` after the ``order`` - 1 before, by language."""
         at, found = self._find(grams, order)
@@ -231,10 +239,8 @@ def _models(kept: pa.Table) -> LanguageModels:
     order, share = kept.column("order").to_numpy(), kept.column("share").to_numpy()
     grams = kept.column("gram").to_numpy().view(U)
     letters = len(np.unique(grams[order == 1])) + 1
-    nothing = np.zeros((0, len(languages)), np.float32)
-    hashes, log_p, log_weight = np.zeros(0, U), nothing, nothing
-    models = LanguageModels(languages, np.zeros(1, U), np.zeros((1, len(languages)), np.float32),
-                            np.zeros((1, len(languages)), np.float32), -float(np.log2(letters)), {})
+    nothing = np.zeros((1, len(languages)), np.float32)
+    models = LanguageModels(languages, np.zeros(1, U), nothing, nothing.copy(), -float(np.log2(letters)), {})
     for k in range(1, ORDER + 1):
         at = order == k
         if not at.any():
@@ -246,17 +252,14 @@ def _models(kept: pa.Table) -> LanguageModels:
         context, of = np.unique(own >> U(_BITS), return_inverse=True)
         spent = np.stack([np.bincount(of, s, minlength=len(context)) for s in shares.T], axis=1)
         weight = np.maximum(1 - spent, 1e-9)
-        if k == 1:
-            shorter = 1 / letters
-        else:
+        shorter = 1 / letters
+        if k > 1:
             shorter = 2.0 ** models.log_probabilities(_shorter(own, k - 1), k - 1)
-            place, found = models._find(context, k - 1)
-            models.log_weight[place[found]] = np.log2(weight)[found]
-            hashes, log_p, log_weight = models.hashes, models.log_p, models.log_weight
-        by_hash = np.argsort(hashes := np.concatenate([hashes, _hashed(own, k)]))
-        log_p = np.concatenate([log_p, np.log2(shares + weight[of] * shorter).astype(np.float32)])
-        log_weight = np.concatenate([log_weight, np.zeros(shares.shape, np.float32)])
-        models = LanguageModels(languages, hashes[by_hash], log_p[by_hash], log_weight[by_hash], models.log_rest, {})
+            # Gaps before a text are contexts, though no sequence ends there.
+            only_context = context[~models._find(context, k - 1)[1]]
+            models = models.extended(only_context, k - 1, models.log_probabilities(only_context, k - 1))
+            models.log_weight[models._find(context, k - 1)[0]] = np.log2(weight)
+        models = models.extended(own, k, np.log2(shares + weight[of] * shorter))
     return models
 
 
