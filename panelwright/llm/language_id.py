@@ -140,7 +140,7 @@ class LanguageModels:
     hashes: np.ndarray
     log_p: np.ndarray
     log_weight: np.ndarray
-    log_rest: float  # of a letter never seen
+    log_rest: np.ndarray  # of a letter never seen
     limits: dict[str, tuple[float, float]]
 
     def __post_init__(self) -> None:
@@ -240,7 +240,7 @@ def _models(kept: pa.Table) -> LanguageModels:
     grams = kept.column("gram").to_numpy().view(U)
     letters = len(np.unique(grams[order == 1])) + 1
     nothing = np.zeros((1, len(languages)), np.float32)
-    models = LanguageModels(languages, np.zeros(1, U), nothing, nothing.copy(), -float(np.log2(letters)), {})
+    models = LanguageModels(languages, np.zeros(1, U), nothing, nothing.copy(), nothing[0], {})
     for k in range(1, ORDER + 1):
         at = order == k
         if not at.any():
@@ -259,6 +259,8 @@ def _models(kept: pa.Table) -> LanguageModels:
             only_context = context[~models._find(context, k - 1)[1]]
             models = models.extended(only_context, k - 1, models.log_probabilities(only_context, k - 1))
             models.log_weight[models._find(context, k - 1)[0]] = np.log2(weight)
+        else:
+            models.log_rest = np.log2(weight[0] / letters).astype(np.float32)
         models = models.extended(own, k, np.log2(shares + weight[of] * shorter))
     return models
 
