@@ -41,6 +41,13 @@ class PriceGrid:
     periods: int
 
 
+def within_months(home: DataFrame, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
+    """``home`` without the month-end columns outside (year, month) ``first`` to
+    ``last``."""
+    outside = [c.name for c in month_columns(home.columns).values() if not first <= (c.year, c.month) <= last]
+    return home.drop(*outside)
+
+
 def padded_county_key(home: DataFrame) -> DataFrame:
     """RegionID, the 5-character key built from the two code parts, and whether
     it could be built ('ok', 'missing', 'too_wide'). The key is NULL unless ok."""

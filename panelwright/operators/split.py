@@ -103,6 +103,24 @@ def assign_split(df: DataFrame, keys: list[str], seed: int = 42,
     return with_split(df, keys, seed, cut), n, cut.k
 
 
+def group_split(df: DataFrame, keys: list[str], seed: int = 42,
+                fraction: float | Fraction = Fraction(1, 5)) -> Column:
+    """'train' or 'validation' for whole groups of rows: those groups are held out whose
+    ``keys`` have the smallest digests. The column needs no join."""
+    cut, _ = split_cut(df.select(*keys).distinct(), keys, seed, fraction)
+    return F.when(cut.selects(split_digest(seed, keys)), F.lit("validation")).otherwise(F.lit("train"))
+
+
+def time_split(df: DataFrame, period: Column, fraction: float | Fraction = Fraction(1, 5)) -> Column:
+    """'train' or 'validation' by time: the latest ``fraction`` of the distinct values of
+    ``period`` is held out. There are only as many of them as months in the record."""
+    periods = sorted(r[0] for r in df.select(period).distinct().collect())
+    held_out = validation_size(len(periods), fraction)
+    if not held_out:
+        return F.lit("train")
+    return F.when(period >= periods[-held_out], F.lit("validation")).otherwise(F.lit("train"))
+
+
 def digest_positions(rows: DataFrame, digest_col: str = "digest",
                      bucket_rows: int = 1 << 20) -> DataFrame:
     """``rows`` with ``position``: the 0-based rank of its digest among ``rows``.

@@ -95,11 +95,12 @@ class ModelRun:
     spark: SparkSession
     source_dir: str
     settings: ModelSettings = field(default_factory=ModelSettings)
+    name: str = "model"
 
     def __post_init__(self):
         self._memo: dict[str, object] = {}
         self._lock = threading.RLock()
-        place = (self.spark, self.source_dir, "model", self.settings.tag())
+        place = (self.spark, self.source_dir, self.name, self.settings.tag())
         self._folder = job_folder(*place)
         self._lasting = job_folder(*place, lasting=True)
 

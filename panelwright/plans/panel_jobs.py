@@ -27,6 +27,7 @@ from panelwright.sources.schemas import (
     MEASURES,
     PANEL_KEYS,
     PANEL_SCHEMA,
+    month_end_column_names,
     required_columns,
     source_schemas,
 )
@@ -42,16 +43,16 @@ _lock = threading.Lock()
 _built: set[str] = set()
 
 
-def _sources(spark: SparkSession, source_dir: str) -> Sources:
-    return Sources(spark, source_dir)
+def _sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Sources:
+    return Sources(spark, source_dir, fmt)
 
 
 # -- the panel ------------------------------------------------------------
 
-def write_rejected_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def write_rejected_keys(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """County keys of the hazard and home-value tables the panel refuses, with
     the reason, written as a table."""
-    src = _sources(spark, source_dir)
+    src = _sources(spark, source_dir, fmt)
     hz = src.read("county_hazards", ["OID_", "STCOFIPS"])
     home = src.read("home_values", ["RegionID", "StateCodeFIPS", "MunicipalCodeFIPS"])
     rejected = attr_ops.rejected_county_hazards(hz).unionByName(
@@ -59,19 +60,27 @@ def write_rejected_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(rejected, job_folder(spark, source_dir, "rejected_keys"), replace=True)
 
 
-def build_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_panel(spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                months: tuple[tuple[int, int], tuple[int, int]] | None = None) -> DataFrame:
     """Build the county-by-month panel, write it (and the rejected county keys)
-    as tables, and return the stored panel."""
-    path = job_folder(spark, source_dir, "panel")
+    as tables, and return the stored panel.
+
+    Sources are Parquet or headed CSV (``fmt``), whose columns are matched by name.
+    With ``months``, the first and last (year, month), labels come from those month-end
+    levels alone; otherwise from all that the home-value table has."""
+    chosen = ["-".join(f"{y}{m:02d}" for y, m in months)] if months else ["all-months"]
+    path = job_folder(spark, source_dir, "panel", *chosen)
     with _lock:
         if path not in _built:
-            src = _sources(spark, source_dir)
-            names = (*MEASURES, "county_hazards", "home_values")
+            src = _sources(spark, source_dir, fmt)
             with ThreadPoolExecutor(max_workers=4) as pool:
-                list(pool.map(src.require, names))
-                panel = panel_plan.build_panel(panel_plan.PanelInputs.read(src))
-                rejected = pool.submit(write_rejected_keys, spark, source_dir)
-                write_table(panel, path, replace=True)
+                list(pool.map(src.require, (*MEASURES, "county_hazards")))
+                src.require("home_values", [price_ops.STATE_PART, price_ops.COUNTY_PART, *month_end_column_names(*months)] if months else None)
+                inputs = panel_plan.PanelInputs.read(src)
+                if months:
+                    inputs.home_values = price_ops.within_months(inputs.home_values, *months)
+                rejected = pool.submit(write_rejected_keys, spark, source_dir, fmt)
+                write_table(panel_plan.build_panel(inputs), path, replace=True)
                 rejected.result()
             _built.add(path)
     return read_table(spark, path, PANEL_SCHEMA, column_order=PANEL_SCHEMA.names)
@@ -130,7 +139,7 @@ def panel_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     declared schema, so keys keep their leading zeros."""
     path = job_folder(spark, source_dir, "panel_csv")
     write_csv_folder(build_panel(spark, source_dir), path, replace=True)
-    return read_csv_folder(spark, path, PANEL_SCHEMA)
+    return read_csv_folder(spark, path, PANEL_SCHEMA, line_breaks=False)
 
 
 # -- pieces of the panel ---------------------------------------------------

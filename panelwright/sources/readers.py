@@ -14,9 +14,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from panelwright.sources.schemas import MEASURES, required_columns, source_schemas
+from panelwright.functions.periods import month_columns
+from panelwright.sources.schemas import TEXT_WITH_BREAKS, required_columns, source_schemas
 
 
 class MissingColumnsError(ValueError):
@@ -41,7 +42,13 @@ class Sources:
         return os.path.join(self.folder, f"{name}.{self.fmt}")
 
     def schema(self, name: str) -> StructType:
-        return self._schemas[name]
+        """The declared columns, and for home values every month-end column that the
+        file has, known by the date in its name."""
+        declared = self._schemas[name]
+        if name != "home_values":
+            return declared
+        later = [c for c in self.delivered_columns(name) if month_columns([c]) and c not in declared.names]
+        return StructType([*declared, *(StructField(c, DoubleType()) for c in later)])
 
     def delivered_columns(self, name: str) -> list[str]:
         """Column names as delivered in the file (footer metadata only), read
@@ -63,9 +70,8 @@ class Sources:
         if self.fmt == "csv":
             reader = self.spark.read.schema(in_file_order(schema, self.delivered_columns(name)))
             df = (reader.option("header", True).option("mode", "FAILFAST")
-                  # The long measure tables hold no line breaks, so Spark may
-                  # split their files among tasks.
-                  .option("multiLine", name not in MEASURES).option("escape", '"')
+                  # Spark splits files without line breaks inside values among tasks.
+                  .option("multiLine", name in TEXT_WITH_BREAKS).option("escape", '"')
                   .option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False)
                   .csv(self.path(name)))
@@ -77,13 +83,11 @@ class Sources:
             df = df.select(*list(columns))
         return df
 
-    def check_required(self, name: str) -> list[str]:
-        """Required columns of ``name`` that the delivered file lacks."""
+    def require(self, name: str, columns: Iterable[str] | None = None) -> None:
+        """Fail if the delivered file lacks a required column of ``name``, or one of
+        ``columns`` instead where given."""
         have = set(self.delivered_columns(name))
-        return [c for c in required_columns().get(name, []) if c not in have]
-
-    def require(self, name: str) -> None:
-        missing = self.check_required(name)
+        missing = [c for c in (required_columns()[name] if columns is None else columns) if c not in have]
         if missing:
             raise MissingColumnsError(f"{name} lacks required columns: {missing[:10]}")
 
@@ -96,10 +100,11 @@ def in_file_order(schema: StructType, header: Iterable[str]) -> StructType:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             null_value: str = "") -> DataFrame:
+             null_value: str = "", line_breaks: bool = True) -> DataFrame:
     """Read headed CSV. With a schema nothing is inferred, so text keys keep
-    their leading zeros; without one, types are inferred as a plain scan would."""
-    reader = (spark.read.option("header", True).option("multiLine", True)
+    their leading zeros; without one, types are inferred as a plain scan would.
+    Without ``line_breaks`` inside values, tasks share the reading of a large file."""
+    reader = (spark.read.option("header", True).option("multiLine", line_breaks)
               .option("escape", '"').option("nullValue", null_value)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))

@@ -36,6 +36,9 @@ MEASURES: dict[str, str] = {
     "precipitation": "precip_inches",
 }
 
+# Sources whose text may hold line breaks.
+TEXT_WITH_BREAKS = {"hazard_info", "data_dictionary"}
+
 # The 18 natural hazards of the county table, by column prefix, in source order.
 HAZARD_PREFIXES: list[str] = [
     "AVLN", "CFLD", "CWAV", "DRGT", "ERQK", "HAIL", "HWAV", "HRCN", "ISTM",

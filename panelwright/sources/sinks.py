@@ -83,15 +83,16 @@ def write_csv_folder(df: DataFrame, path: str, replace: bool = False) -> None:
        .csv(path))
 
 
-def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_folder(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
     """Read headed CSV files with a declared schema: no column is inferred, so a
-    zero-padded key stays text, and an empty field comes back as NULL."""
+    zero-padded key stays text, and an empty field comes back as NULL. Without
+    ``line_breaks`` inside values, tasks share the reading of a large file."""
     return (spark.read.schema(schema)
             .option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "")
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", line_breaks)
             .option("mode", "FAILFAST")
             .csv(path))
