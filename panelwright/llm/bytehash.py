@@ -3,7 +3,8 @@
 A polynomial prefix hash over a block of bytes gives the hash of any span in
 constant time, so words, shingles and fixed-length strings are hashed with a few
 array operations per block and no loop over words. Blocks hold about a
-megabyte, which bounds a task's memory however long the texts are.
+megabyte, which bounds a task's memory however long the texts are. Only a single
+word, or sentence, longer than that makes a longer block: none is ever cut.
 """
 
 from __future__ import annotations
@@ -73,20 +74,34 @@ def as_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def row_blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Runs of rows of about ``limit`` bytes; a longer row is a run of its own."""
+def row_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of rows of about a block; a longer row is a run of its own."""
     row, rows = 0, len(offsets) - 1
     while row < rows:
-        stop = int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1
         stop = min(max(stop, row + 1), rows)
         yield row, stop
         row = stop
 
 
-def text_pieces(column: pa.Array, cuts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _next_cut(data: np.ndarray, start: int, end: int, cuts: np.ndarray) -> int:
+    """Where a piece that begins at ``start`` ends: after the last run of marked bytes in
+    a block, or the first one beyond it."""
+    at, chosen = start, -1
+    while at + BLOCK_BYTES < end:
+        marked = cuts[data[at:at + BLOCK_BYTES + 1]]
+        runs = np.flatnonzero(marked[:-1] & ~marked[1:])
+        if len(runs):
+            return at + int(runs[chosen]) + 1
+        at, chosen = at + BLOCK_BYTES, 0
+    return end
+
+
+def text_pieces(column: pa.Array, cuts: np.ndarray, beyond: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets) for runs of rows. A text of many blocks
-    comes in several pieces, each one row, cut after a byte marked in ``cuts``
-    where there is one."""
+    comes in several pieces, each one row, cut after runs of bytes marked in
+    ``cuts``; the ``beyond`` next bytes of the text follow the last offset of such a
+    piece."""
     data, offsets = as_bytes(column)
     for row, stop in row_blocks(offsets):
         start, end = int(offsets[row]), int(offsets[stop])
@@ -94,10 +109,8 @@ def text_pieces(column: pa.Array, cuts: np.ndarray) -> Iterator[tuple[int, np.nd
             yield row, data[start:end], offsets[row:stop + 1] - start
             continue
         while start < end:
-            reach = min(start + BLOCK_BYTES, end)
-            marks = np.flatnonzero(cuts[data[start:reach]]) if reach < end else ()
-            reach = start + int(marks[-1]) + 1 if len(marks) else reach
-            yield row, data[start:reach], np.array([0, reach - start])
+            reach = _next_cut(data, start, end, cuts)
+            yield row, data[start:min(reach + beyond, end)], np.array([0, reach - start])
             start = reach
 
 
@@ -115,8 +128,7 @@ def _words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> tuple[np.
 
 def word_hashes(column: pa.Array, gaps: np.ndarray = WHITE_SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, hashes of its words with A-Z lower-cased, words per row) for
-    runs of rows; ``gaps`` marks the bytes between words. Only a word longer
-    than a block can be cut."""
+    runs of rows; ``gaps`` marks the bytes between words."""
     last, parts = -1, []
     for row, data, offsets in text_pieces(column, gaps):
         words, counts = _words(data, offsets, gaps)

@@ -19,7 +19,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.llm.common import table
+from panelwright.llm.common import set_aside, table
 
 WINDOW_WORDS = 13
 # A document is contaminated when benchmark words make up at least one part in
@@ -122,24 +122,24 @@ def _same_document() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, unchanged."""
+    docs, restored = set_aside(docs, "doc_id", "text")
     bad = _verdicts(docs, benchmark).filter("contaminated").select(
         F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct()
-    return docs.join(bad, _same_document(), "left_anti")
+    return restored(docs.join(bad, _same_document(), "left_anti"))
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents with every benchmark word, and the punctuation after it,
     taken out of ``text``; all other columns are unchanged."""
+    docs, restored = set_aside(docs, "doc_id", "text")
     found = _verdicts(docs, benchmark).filter("n_hit > 0").select(
         F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"),
         F.col("spans").alias("hit_spans")).dropDuplicates(["hit_id", "hit_key"])
     word_and_gap = F.regexp_extract_all("text", F.lit(f"([^{_GAP}]+[{_GAP}]*)"), F.lit(1))
     head = F.regexp_extract("text", f"^([{_GAP}]*)", 1)
     kept = F.filter(word_and_gap, lambda w, i: ~F.exists("hit_spans", lambda s: (s.start <= i) & (i < s.stop)))
-    return (docs.join(found, _same_document(), "left")
-            .withColumn("text", F.when(F.col("hit_spans").isNull(), F.col("text"))
-                        .otherwise(F.concat(head, F.array_join(kept, ""))))
-            .select(*docs.columns))
+    return restored(docs.join(found, _same_document(), "left").withColumn(
+        "text", F.when(F.col("hit_spans").isNull(), F.col("text")).otherwise(F.concat(head, F.array_join(kept, "")))))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

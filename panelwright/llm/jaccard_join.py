@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from panelwright.config import ship_package
 from panelwright.llm.bytehash import U, mix, word_hashes
-from panelwright.llm.common import stored, table
+from panelwright.llm.common import set_aside, stored, table
 from panelwright.llm.components import components
 
 # Shingles compared in one task, and part signatures sorted in one.
@@ -335,9 +335,10 @@ def one_of_each(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with
     the smallest doc_id. Rows without an id or without words stay, and rows that
     repeat an id count as one document and stay or go together."""
+    docs, restored = set_aside(docs, "doc_id", "text")
     groups = near_duplicates(docs, likeness)
     copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return restored(docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti"))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from panelwright.llm.common import stored, table
+from panelwright.llm.common import set_aside, stored, table
 
 # Entropy of the weights to reach, as a part of the most that the sources allow.
 TARGET_ENTROPY = 0.95
@@ -121,6 +121,7 @@ def mix(docs: DataFrame, entropy: float = TARGET_ENTROPY, repeats: float = MOST_
     """``docs`` in the mix, each row as often as it is drawn, with the columns
     ``mix_pass`` (0 for the first time) and ``mix_order``: sorting by both gives
     every pass as one random permutation of the blocks of all sources."""
+    docs, restored = set_aside(docs.drop("mix_pass", "mix_order"), "doc_id", "text", "source")
     source = F.coalesce(F.col("source").cast("string"), F.lit("\x00 no source"))
     sizes = stored(docs.select(source.alias("source"), word_count(F.col("text")).alias("tokens"),
                                _block("doc_id").alias("block"), _turn("doc_id").alias("turn")), "mix-sizes")
@@ -128,10 +129,10 @@ def mix(docs: DataFrame, entropy: float = TARGET_ENTROPY, repeats: float = MOST_
         F.col("source").alias("_source"), F.col("block").alias("_block"), "whole", "last_turn")
     times = F.col("whole") + F.when(_turn("doc_id") <= F.col("last_turn"), 1).otherwise(0)
     drawn = docs.join(plan, (source == F.col("_source")) & (_block("doc_id") == F.col("_block")))
-    return (drawn.withColumn("_times", times).filter("_times > 0")
-            .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), (F.col("_times") - 1).cast("int"))))
-            .withColumn("mix_order", F.xxhash64("_source", "_block", "mix_pass"))
-            .select(*docs.columns, "mix_pass", "mix_order"))
+    drawn = (drawn.withColumn("_times", times).filter("_times > 0")
+             .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), (F.col("_times") - 1).cast("int"))))
+             .withColumn("mix_order", F.xxhash64("_source", "_block", "mix_pass")))
+    return restored(drawn, "mix_pass", "mix_order")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

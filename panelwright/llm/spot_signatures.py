@@ -20,7 +20,8 @@ fingerprint. An empty fingerprint is like another empty one and unlike all other
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,9 +30,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from panelwright.config import ship_package
-from panelwright.llm.bytehash import U, mix, word_hashes
+from panelwright.llm.bytehash import BLOCK_BYTES, U, mix, word_hashes
 from panelwright.llm.jaccard_join import Likeness
 
 # Frequent short words of English, German, French and Spanish.
@@ -109,6 +111,10 @@ class SpotLikeness(Likeness):
             yield np.sort(mix(spots + U(1)))
 
 
+def _encoded(texts: pa.Array) -> list[str]:
+    return [base64.b64encode(s.astype("<u4").tobytes()).decode() for s in spot_sets(texts)]
+
+
 def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``docs`` with each text column of ``columns`` replaced by its fingerprint
     under the given name: the signatures in base64, four bytes each, ascending."""
@@ -119,8 +125,7 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
         for batch in batches:
             arrays = [batch.column(c) for c in kept]
             for text in columns:
-                arrays.append(pa.array([base64.b64encode(s.astype("<u4").tobytes()).decode()
-                                        for s in spot_sets(batch.column(text))], pa.string()))
+                arrays.append(pa.array(_encoded(batch.column(text)), pa.string()))
             yield pa.RecordBatch.from_arrays(arrays, [*kept, *columns.values()])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema]
@@ -141,6 +146,68 @@ def fingerprint_likeness(a: str, b: str, least: float = 0.0) -> float:
     return both / (len(x) + len(y) - both)
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) by ascending doc_id within each task, where each row's next
+    document follows it: the first one of a task's range also ends the range before
+    (``copy`` is 1), and that of the first range the last. Ids are cut into as many ranges
+    as a shuffle has tasks."""
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = docs.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 100 * parts)).first()[0] or []
+    cuts = F.array(*(F.lit(c) for c in sorted(set(cuts)))) if cuts else F.array().cast("array<bigint>")
+    part = F.coalesce(F.size(F.filter(cuts, lambda c: c <= F.col("doc_id"))), F.lit(0))
+    first = F.min(F.struct(F.coalesce(F.col("doc_id"), F.lit(-2**63)).alias("order"), "doc_id"))["doc_id"]
+    firsts = docs.groupBy(part.alias("part")).agg(first.alias("first")).orderBy("part").collect()
+    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), part.alias("part"), F.lit(0).alias("copy"))
+    before = spark.createDataFrame([(row["first"], firsts[k - 1]["part"]) for k, row in enumerate(firsts)], "first long, before int")
+    copies = own.join(F.broadcast(before), F.col("doc_id").eqNullSafe(F.col("first"))).select(
+        "doc_id", "text", F.col("before").alias("part"), F.lit(1).alias("copy"))
+    return own.unionByName(copies).repartitionByRange(parts, "part").sortWithinPartitions("part", "copy", "doc_id", "text")
+
+
+def likeness_in_order(docs: DataFrame, edit: Callable[[str, str], str]) -> DataFrame:
+    """How fingerprints follow an edit, and tell neighbours apart. ``edit`` makes a new
+    version of each text from it and the next one by ascending doc_id (the first one after
+    the last). Per row of ``docs`` (doc_id, text): doc_id, n_chars, edited_sha256,
+    fingerprint, edited_fingerprint, and the likeness of its fingerprint to the edited
+    text's (near_edited) and the next text's (near_next).
+
+    A task goes through its texts once and holds about a megabyte of them. Rows with the
+    same id, or none, follow each other by text."""
+    ship_package(docs.sparkSession)
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+
+    def made(rows: list[tuple], texts: list[str]) -> pa.RecordBatch:
+        own, edited = texts[:-1], [edit(a, b) for a, b in zip(texts, texts[1:])]
+        marks, edited_marks = _encoded(pa.array(texts)), _encoded(pa.array(edited, pa.string()))
+        columns = zip(*((doc_id, len(text), hashlib.sha256(new.encode()).hexdigest(), mark, new_mark,
+                         fingerprint_likeness(mark, new_mark), fingerprint_likeness(mark, following))
+                        for (doc_id, copy), text, new, mark, new_mark, following
+                        in zip(rows, own, edited, marks, edited_marks, marks[1:]) if not copy))
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, texts, size = [], [], 0
+        for batch in batches:
+            for doc_id, copy, text in zip(batch.column("doc_id").to_pylist(), batch.column("copy").to_pylist(), batch.column("text")):
+                text = text.as_py()
+                rows.append((doc_id, copy))
+                texts.append(text)
+                size += len(text)
+                if size > BLOCK_BYTES and len(texts) > 1:
+                    if not all(copy for _, copy in rows[:-1]):
+                        yield made(rows, texts)
+                    rows, texts, size = rows[-1:], texts[-1:], len(text)
+        if not all(copy for _, copy in rows[:-1]):
+            yield made(rows, texts)
+
+    doc_id = docs.select("doc_id").schema[0].dataType
+    schema = pa.schema(list(zip(names, [to_arrow_type(doc_id), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2])))
+    return _in_order(docs).select("doc_id", "copy", "text").mapInArrow(
+        compare, f"doc_id {doc_id.simpleString()}, n_chars long, edited_sha256 string, fingerprint string, "
+                 "edited_fingerprint string, near_edited double, near_next double")
+
+
 def likeness(a: Column | str, b: Column | str) -> Column:
     """``fingerprint_likeness`` of two columns."""
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from panelwright.config import ship_package
 from panelwright.llm.bytehash import LOWER, U, text_pieces
-from panelwright.llm.common import table
+from panelwright.llm.common import set_aside, table
 
 GRAM = 5
 SLOT_BITS = 20
@@ -61,23 +61,26 @@ class ToxicityModel:
 
 
 def _slots(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Hash slot of the 5-gram that starts at each byte (the last four of a row: 0)."""
+    """Hash slot of the 5-gram that starts at each byte (the last four of a row: 0).
+    Bytes after the last offset belong to its row, but start no 5-gram here."""
     plain = _PLAIN[data].astype(U)
     gram = np.zeros(len(data), U)
     n = len(data) - GRAM + 1
     if n > 0:
         for k in range(GRAM):
             gram[:n] |= plain[k:k + n] << U(8 * k)
+    ends = np.append(offsets[1:-1], len(data))
     for k in range(1, GRAM):
-        at = offsets[1:] - k
+        at = ends - k
         gram[at[at >= 0]] = 0
+    gram = gram[:offsets[-1]]
     return (gram * U(0x9E3779B97F4A7C15) >> U(64 - SLOT_BITS)).astype(np.int64)
 
 
 def _hits(data: np.ndarray, offsets: np.ndarray, feature_of: np.ndarray):
     """Sentences per row, and the distinct (row, sentence, feature) triples in
     order; sentences count from 0 in each row."""
-    end = _ENDS[data]
+    end = _ENDS[data[:offsets[-1]]]
     last = end & ~np.concatenate([end[1:], [False]])
     before = np.concatenate([[0], np.cumsum(last)])
     full = np.diff(offsets) > 0
@@ -109,9 +112,15 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << SLOT_BITS), np.int64)
     for batch in batches:
         toxic = np.asarray(batch.column("toxic")).astype(np.int64)
-        for row, data, offsets in text_pieces(batch.column("text"), _ENDS):
+        last, before = -1, np.zeros(0, np.int64)
+        for row, data, offsets in text_pieces(batch.column("text"), _ENDS, GRAM - 1):
             rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
             seen = np.unique(rows << SLOT_BITS | _slots(data, offsets))
+            if row == last:  # the same text goes on
+                seen = np.setdiff1d(seen, before, assume_unique=True)
+                before = np.concatenate([before, seen])
+            else:
+                last, before = row, seen
             label = toxic[row + (seen >> SLOT_BITS)]
             slot = seen & (1 << SLOT_BITS) - 1
             for y in (0, 1):
@@ -193,7 +202,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUME
         lookup = _lookup(feature_of)
         for batch in batches:
             count, found = np.zeros(batch.num_rows, np.int64), []
-            for row, data, offsets in text_pieces(batch.column("text"), _ENDS):
+            for row, data, offsets in text_pieces(batch.column("text"), _ENDS, GRAM - 1):
                 sentences, (hit_row, sentence, feature) = _hits(data, offsets, lookup)
                 found.append((hit_row + row, sentence + count[row + hit_row], feature))
                 count[row:row + len(sentences)] += sentences
@@ -222,7 +231,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> D
             rows = batch.num_rows
             clean, count = np.zeros(rows), np.zeros(rows, np.int64)
             worst, top = np.zeros(rows, np.int64), np.full(rows, -np.inf)
-            for row, data, offsets in text_pieces(batch.column("text"), _ENDS):
+            for row, data, offsets in text_pieces(batch.column("text"), _ENDS, GRAM - 1):
                 sentences, (hit_row, sentence, feature) = _hits(data, offsets, lookup)
                 n = len(sentences)
                 first = np.flatnonzero((np.diff(hit_row, prepend=-1) != 0) | (np.diff(sentence, prepend=-1) != 0))
@@ -263,5 +272,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the model fitted on ``labels`` does not reject."""
+    docs, restored = set_aside(docs, "doc_id", "text")
     scored = score_documents(docs, fit_toxicity(docs, labels), docs.columns)
-    return scored.filter(F.col("score") < THRESHOLD).select(*docs.columns)
+    return restored(scored.filter(F.col("score") < THRESHOLD))

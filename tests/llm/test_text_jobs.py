@@ -288,3 +288,87 @@ def test_empty_tables(spark, documents):
                    sharding.assign_shards(none), decontaminate.contamination(none, benchmark)):
         assert result.count() == 0
     assert decontaminate.contamination(documents, benchmark).filter("n_hit > 0").count() == 0
+
+
+def test_fingerprints_in_order(spark, documents):
+    # Made-up rows: repeated ids, no id, and the documents of the other tests.
+    rows = [(r.doc_id, r.text) for r in documents.collect()] + [(None, "of no id"), (None, None), (3, "another third")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    ordered = sorted(((i, t or "") for i, t in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+
+    def edit(text, following):
+        return text[len(text) // 2:] + following[:5]
+
+    want = []
+    for (i, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        own, edited, after = (s.tolist() for s in spot_signatures.spot_sets(pa.array([text, edit(text, following), following])))
+
+        def near(a, b):
+            return 1.0 if a == b else len({*a} & {*b}) / len({*a, *b})
+
+        want.append((i, len(text), hashlib.sha256(edit(text, following).encode()).hexdigest(), near(own, edited), near(own, after)))
+    got = spot_signatures.likeness_in_order(docs, edit).collect()
+    got = [(r.doc_id, r.n_chars, r.edited_sha256, r.near_edited, r.near_next) for r in got]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert spot_signatures.likeness_in_order(docs.limit(0), edit).count() == 0
+    assert spot_signatures.likeness_in_order(docs.filter("doc_id = 7"), edit).first().near_next == 1
+
+
+def test_long_words_and_texts_stay_whole(monkeypatch):
+    from panelwright.llm import bytehash
+
+    # Made-up texts with words longer than a small block.
+    rng = random.Random(6)
+    long = ["".join(rng.choices("abcde", k=700)) for _ in range(3)]
+    texts = pa.array([f"{long[0]} b {long[1]}. c! d {long[2]}", " . ".join(["a bcd efg."] * 90), None, "x" * 900, "", " ".join(long)])
+
+    def results():
+        words = [(h.tolist(), c.tolist()) for _, h, c in bytehash.word_hashes(texts)]
+        sets = [s.tolist() for s in jaccard_join.Likeness(3, 90).sets(texts)]
+        return sum((w for w, _ in words), []), sum((c for _, c in words), []), sets, [s.tolist() for s in spot_signatures.spot_sets(texts)]
+
+    whole = results()
+    assert whole[1] == [6, 359, 0, 1, 0, 3] and len(whole[2][0]) == 4
+    monkeypatch.setattr(bytehash, "BLOCK_BYTES", 64)
+    assert len(list(bytehash.text_pieces(texts, bytehash.WHITE_SPACE))) > 20
+    assert results() == whole
+
+
+def test_pieces_of_a_text_count_as_one(monkeypatch):
+    from panelwright.llm import bytehash
+
+    rng = random.Random(9)  # made-up sentences
+    texts = [" ".join("".join(rng.choices("abc. !", k=6)) for _ in range(n)) for n in (300, 1, 40, 200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([1, 0, 0, 1])], ["text", "toxic"])
+    model_slots = np.arange(0, 1 << toxicity.SLOT_BITS, 300)[:toxicity.FEATURES]
+
+    def seen():
+        hits = []
+        for row, data, offsets in bytehash.text_pieces(batch.column("text"), toxicity._ENDS, toxicity.GRAM - 1):
+            sentences, (of, _, feature) = toxicity._hits(data, offsets, toxicity._lookup(model_slots))
+            hits += [(row + r, f) for r, f in zip(of.tolist(), feature.tolist())] + [(row + k, -n) for k, n in enumerate(sentences.tolist())]
+        counts = next(toxicity._gram_counts(iter([batch]))).to_pydict()
+        sums = Counter()
+        for row, f in hits:
+            sums[row, min(f, -1) if f < 0 else f] += 1 if f >= 0 else 0
+        return counts, {k: v for k, v in sums.items() if v}, [sum(-f for r, f in hits if r == row and f < 0) for row in range(4)]
+
+    whole = seen()
+    monkeypatch.setattr(bytehash, "BLOCK_BYTES", 50)
+    assert seen() == whole
+
+
+@pytest.mark.parametrize("name", ["score", "worst_sentence", "whole", "last_turn", "hit_id", "hit_spans", "copy_id", "mix_pass", "_times", "tokens"])
+def test_stages_keep_columns_of_any_name(spark, name):
+    # Made-up documents that already have a column named like an operator's own.
+    docs = spark.createDataFrame([(k, f"w{k} x{k} y{k} z{k} v{k}", "s", f"kept {k}") for k in range(20)],
+                                 f"doc_id long, text string, source string, `{name}` string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    benchmark = spark.createDataFrame([(1, "w3 x3 y3 z3 v3")], "item_id long, text string")
+    for result, rows in ((toxicity.drop_toxic(docs, labels), 20), (jaccard_join.one_of_each(docs), 20),
+                         (decontaminate.drop_contaminated(docs, benchmark), 19), (decontaminate.cut_passages(docs, benchmark), 20),
+                         (mixing.mix(docs), 20)):
+        assert result.columns[:3] == docs.columns[:3] and name in result.columns
+        assert result.count() == rows
+        if name != "mix_pass":
+            assert all(r[name] == f"kept {r.doc_id}" for r in result.collect())
