@@ -24,7 +24,10 @@ from panelwright.llm.common import new_folder, stored, table
 
 # Smallest payload, in bytes, that a revisit record stands in for.
 REVISIT_BYTES = 1000
-# Records per archive file: about 100 MB of usual pages.
+# An archive file is read as a whole, so it stays below about a gigabyte. Pages up to
+# 50 kB, nearly all, share files of this many records; larger ones have files of their own
+# with as few records as their largest page asks for.
+FILE_BYTES = 1_000_000_000
 FILE_RECORDS = 20_000
 # Repeated payloads broadcast at most (about 100 bytes each); beyond that the pages
 # are shuffled by digest.
@@ -78,8 +81,14 @@ def write_archives(resolved: DataFrame, folder: str) -> None:
     record = F.concat(F.concat_ws(_LINE, F.lit("WARC/1.1"), *fields), F.lit(_LINE * 2), block)
     # A record ends with two line ends, which is what the text writer puts
     # between its rows.
-    (resolved.select(record.alias("value")).write.option("lineSep", _LINE * 2)
-     .option("maxRecordsPerFile", FILE_RECORDS).text(folder))
+    size = F.when(revisit, 0).otherwise(F.col("payload_bytes"))
+    usual = FILE_BYTES // FILE_RECORDS
+    largest = resolved.agg(F.max(size)).first()[0] or 0
+    for part, records in ((size <= usual, FILE_RECORDS), (size > usual, max(1, FILE_BYTES // max(largest, 1)))):
+        (resolved.filter(part).select(record.alias("value")).write.mode("append").option("lineSep", _LINE * 2)
+         .option("maxRecordsPerFile", records).text(folder))
+        if largest <= usual:
+            break
 
 
 def _records(archive: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:

@@ -204,6 +204,19 @@ def test_archives_round_trip(spark, scratch):
         assert bytes(r.payload) == (html if r.record_type == "response" else b"")
 
 
+def test_archive_files_are_limited_by_bytes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 100_000)
+    monkeypatch.setattr(warc, "FILE_RECORDS", 50)
+    # Made-up pages, most of them small and some larger than a usual one.
+    pages = [(k, "u", f"{k} " * (20_000 if k % 10 == 0 else 100)) for k in range(200)]
+    resolved = warc.resolve_revisits(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+    warc.write_archives(resolved, f"{scratch}/archives")
+    sizes = [os.path.getsize(f"{scratch}/archives/{f}") for f in os.listdir(f"{scratch}/archives") if f.startswith("part-")]
+    assert max(sizes) < 150_000 and len(sizes) < 30
+    got = {int(r.page_id): bytes(r.payload).decode() for r in warc.read_archives(spark, f"{scratch}/archives").collect()}
+    assert got == {k: html for k, _, html in pages}
+
+
 def test_page_layout():
     page = ("<title>no</title><p>One <b>two</b>\n three<p>Four<br>five<ul><li>a<li>b<ol start=3><li>x<li>y</ol></ul>"
             "<table><tr><th>Name<th>N<tr><td>Longer<td>12</table><pre>a  b\n c</pre><div hidden>no</div>"
