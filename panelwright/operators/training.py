@@ -67,10 +67,9 @@ from panelwright.sources.sinks import find_table
 # the order partial sums arrive in.
 LOSS_DECIMAL = "decimal(38,12)"
 
-# Up to this many shards, per-shard results (3 x 2,689 doubles each) are
-# combined on the driver; beyond it they are summed per parameter in Spark,
-# in shard order through a fixed fan-in tree.
-COLLECT_SHARDS = 64
+# Results (3 x 2,689 doubles each) that the driver combines in an epoch. With more
+# shards, those of neighbouring shards are added up first, whole arrays at a time.
+COLLECTED_RESULTS = 64
 
 
 @dataclass
@@ -126,25 +125,6 @@ _STATE_SCHEMA = StructType([
 ])
 
 
-def ordered_sum(df: DataFrame, keys: list[str], order: str, value: str, count: int,
-                fan_in: int = 256) -> DataFrame:
-    """Sum ``value`` per ``keys`` adding terms in ascending ``order`` (0 to
-    ``count - 1``), so the result does not depend on task timing. Terms are
-    summed in blocks of at most ``fan_in`` consecutive orders, then blocks of
-    blocks, so no group ever holds more than ``fan_in`` values."""
-    level = df.select(*keys, F.col(order).cast("long").alias("_o"), F.col(value).alias("_v"))
-    remaining = max(1, count)
-    while True:
-        block = F.floor(F.col("_o") / fan_in).cast("long")
-        terms = F.array_sort(F.collect_list(F.struct("_o", "_v")))
-        level = (level.groupBy(*keys, block.alias("_b"))
-                 .agg(F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t["_v"]).alias("_v"))
-                 .select(*keys, F.col("_b").alias("_o"), "_v"))
-        remaining = math.ceil(remaining / fan_in)
-        if remaining <= 1:
-            return level.select(*keys, F.col("_v").alias(value))
-
-
 def input_columns(width: int) -> list[str]:
     return [f"x{i}" for i in range(width)]
 
@@ -184,6 +164,16 @@ def _shard_trainer(state: AdamState, epoch: int, cfg: TrainConfig, n_train: int)
     return run
 
 
+def _added_up(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The results of neighbouring shards as one, added in shard order."""
+    pdf = pdf.sort_values("shard")
+    total = pdf.head(1).copy()
+    total["rows"], total["batches"], total["steps"] = pdf["rows"].sum(), pdf["batches"].sum(), pdf["steps"].max()
+    total["loss_sum"] = sum(pdf["loss_sum"])
+    total["weighted"] = [sum(pdf["weighted"].iloc[1:], pdf["weighted"].iloc[0])]
+    return total
+
+
 def _batch_loss_scorer(params: np.ndarray, width: int, sizes: tuple[int, ...]):
     """Per task: rows arrive in position order and every batch lies within one
     task; emit (first batch, sum of batch losses in batch order, batches).
@@ -323,6 +313,9 @@ class Trainer:
                   .withColumn("_order", epoch_order(F.col("_h"), epoch))
                   .groupBy("shard")
                   .applyInPandas(_shard_trainer(state, epoch, self.cfg, self.n_train), _EPOCH_OUT))
+        if self.n_shards > COLLECTED_RESULTS:
+            neighbours = F.floor(F.col("shard") * COLLECTED_RESULTS / self.n_shards)
+            shards = shards.groupBy(neighbours.alias("neighbours")).applyInPandas(_added_up, _EPOCH_OUT)
         if not validate:
             return shards
         scored = self.val.mapInPandas(
@@ -334,39 +327,15 @@ class Trainer:
         """Returns the averaged state after ``epoch``, its training loss and,
         with ``validate``, the validation loss of the incoming ``state``."""
         n = self.n_params
-        out = self._epoch_job(state, epoch, validate)
-        if self.n_shards <= COLLECT_SHARDS:
-            rows = out.collect()
-            val_rows = [r for r in rows if r["kind"] == "val"]
-            shard_rows = sorted((r for r in rows if r["kind"] == "shard"),
-                                key=lambda r: r["shard"])
-            flat = np.zeros(3 * n)
-            loss_sum, batches, steps = 0.0, 0, 0
-            for r in shard_rows:
-                flat += np.asarray(r["weighted"], dtype=np.float64)
-                loss_sum += r["loss_sum"]
-                batches += r["batches"]
-                steps = max(steps, r["steps"])
-        else:
-            out = out.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                val_rows = out.where(F.col("kind") == "val").collect() if validate else []
-                shards = out.where(F.col("kind") == "shard")
-                counts = shards.agg(F.sum("batches").alias("batches"),
-                                    F.max("steps").alias("steps")).collect()[0]
-                # The loss sum rides along as one more element after the
-                # parameters, so one tree sum in shard order covers both.
-                values = shards.select("shard", F.posexplode(
-                    F.concat("weighted", F.array("loss_sum"))).alias("idx", "val"))
-                summed = ordered_sum(values, ["idx"], "shard", "val", self.n_shards).collect()
-            finally:
-                out.unpersist()
-            totals = np.empty(3 * n + 1)
-            for r in summed:
-                totals[r["idx"]] = r["val"]
-            flat = totals[:3 * n]
-            loss_sum = float(totals[3 * n])
-            batches, steps = int(counts["batches"]), int(counts["steps"])
+        rows = self._epoch_job(state, epoch, validate).collect()
+        val_rows = [r for r in rows if r["kind"] == "val"]
+        flat = np.zeros(3 * n)
+        loss_sum, batches, steps = 0.0, 0, 0
+        for r in sorted((r for r in rows if r["kind"] == "shard"), key=lambda r: r["shard"]):
+            flat += np.asarray(r["weighted"], dtype=np.float64)
+            loss_sum += r["loss_sum"]
+            batches += r["batches"]
+            steps = max(steps, r["steps"])
         new = AdamState(flat[:n].copy(), flat[n:2 * n].copy(), flat[2 * n:].copy(),
                         state.step + int(steps))
         train_loss = loss_sum / batches if batches else float("nan")

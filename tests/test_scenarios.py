@@ -59,6 +59,18 @@ def test_feature_importance(spark, source):
     assert got["sea_level_change"].increase == 0
 
 
+def test_actual_beside_predicted(spark, source):
+    result = model_jobs.model_run(spark, source)
+    rows = result.labelled().join(model_jobs.validation_batches(spark, source), ["fips", "year", "month"]).toPandas()
+    stored = result.model()
+    last = type(stored)(result.trained().last, stored.medians, stored.scaler)
+    want = rows.assign(predicted=outputs(inputs(rows, stored), last)).set_index(["fips", "year", "month"]).sort_index()
+    got = model_jobs.actual_vs_predicted(spark, source).toPandas().set_index(["fips", "year", "month"]).sort_index()
+    assert got.index.equals(want.index) and (got.actual == want.price_change).all()
+    assert np.allclose(got.predicted, want.predicted, atol=1e-10)
+    assert set(got.line_min) == {want.price_change.min()} and set(got.line_max) == {want.price_change.max()}
+
+
 def test_scoring_never_trains(spark, source, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         scenario_jobs.score_with_model(spark, source, f"{scratch}/no-model", f"{scratch}/scores")

@@ -91,7 +91,7 @@ def test_resume_repeats_an_uninterrupted_run(spark, scratch, stop):
     np.testing.assert_array_equal(resumed.last, whole.last)
 
 
-def test_spark_side_averaging_equals_driver_side(spark, monkeypatch):
+def test_neighbouring_shards_are_added_up(spark, monkeypatch):
     from panelwright.operators import training
 
     train, val = _rows(spark, 300, seed=3)
@@ -99,7 +99,7 @@ def test_spark_side_averaging_equals_driver_side(spark, monkeypatch):
     small = Trainer(spark, train, val, KEYS, cfg)
     on_driver = small.fit()
     small.close()
-    monkeypatch.setattr(training, "COLLECT_SHARDS", 0)
+    monkeypatch.setattr(training, "COLLECTED_RESULTS", 2)
     big = Trainer(spark, train, val, KEYS, cfg)
     in_spark = big.fit()
     big.close()
@@ -109,15 +109,6 @@ def test_spark_side_averaging_equals_driver_side(spark, monkeypatch):
         assert math.isclose(a.val_loss, b.val_loss, rel_tol=1e-12)
 
 
-def test_ordered_sum_uses_bounded_groups(spark):
-    from panelwright.operators.training import ordered_sum
-
-    rows = [(k, o, float(o + 1) * (k + 1)) for k in range(3) for o in range(1000)]
-    df = spark.createDataFrame(rows, "idx int, o int, v double")
-    got = {r.idx: r.v for r in ordered_sum(df, ["idx"], "o", "v", 1000, fan_in=7).collect()}
-    assert got == {k: sum(float(o + 1) * (k + 1) for o in range(1000)) for k in range(3)}
-
-
 def test_assign_batches_rules(spark):
     from pyspark.sql import functions as F
 
