@@ -75,17 +75,21 @@ def source_match_report(measures: dict[str, DataFrame], hazard_counties: DataFra
         F.col("unmatched_source_keys").cast("bigint"))
 
 
-def hazard_prefix_check(spark: SparkSession, hazard_info: DataFrame,
-                        county_columns: list[str]) -> DataFrame:
-    """Compare the hazard list of the metadata with the ``<prefix>_EVNTS``
-    columns of the county table: one row per prefix found on either side."""
-    info = (hazard_info
+def hazard_names(hazard_info: DataFrame) -> DataFrame:
+    """(prefix, hazard): each prefix of the metadata with its first name."""
+    return (hazard_info
             .select(F.upper(F.trim("Prefix")).alias("prefix"), F.trim("Hazard").alias("hazard"),
                     "OID_")
             .where(F.col("prefix").isNotNull())
             .groupBy("prefix")
-            .agg(F.min_by("hazard", "OID_").alias("hazard"))
-            .withColumn("in_info", F.lit(True)))
+            .agg(F.min_by("hazard", "OID_").alias("hazard")))
+
+
+def hazard_prefix_check(spark: SparkSession, hazard_info: DataFrame,
+                        county_columns: list[str]) -> DataFrame:
+    """Compare the hazard list of the metadata with the ``<prefix>_EVNTS``
+    columns of the county table: one row per prefix found on either side."""
+    info = hazard_names(hazard_info).withColumn("in_info", F.lit(True))
     suffix = "_EVNTS"
     prefixes = sorted({c[: -len(suffix)] for c in county_columns if c.endswith(suffix)})
     cols = spark.createDataFrame(

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.functions.periods import period_index
+from panelwright.operators.joins import bounded_broadcasts, level_row_bytes
+from panelwright.operators.prices import price_grid
+
 
 def warming_rates(aligned: DataFrame) -> DataFrame:
     """Per ``fips`` of ``aligned`` (fips, year, month, avg_temp_f; one row per month):
@@ -32,3 +36,18 @@ def yearly_growth(levels: Column) -> Column:
     first, last = usable[0], F.element_at(usable, -1)
     growth = F.pow(last["level"] / first["level"], F.lit(12.0) / (last["k"] - first["k"])) - 1
     return F.when(F.size(usable) >= 2, growth * 100)
+
+
+def growth_between(levels: Column, start: Column, end: Column) -> Column:
+    """Percent growth of monthly ``levels`` from position ``start`` to ``end``; NULL unless
+    both levels are usable."""
+    a, b = F.get(levels, start), F.get(levels, end)
+    return F.when(usable_level(a) & usable_level(b), (b / a - 1) * 100)
+
+
+def beside_levels(rows: DataFrame, home: DataFrame) -> DataFrame:
+    """``rows`` (fips INT, year, month, ...) of counties with home values, with the county's
+    monthly ``levels`` and ``at``, the position of the row's month among them."""
+    grid = price_grid(home)
+    [(levels, _)] = bounded_broadcasts([(grid.levels, home, level_row_bytes(grid.periods))])
+    return rows.join(levels, "fips").withColumn("at", period_index("year", "month") - grid.first_period)

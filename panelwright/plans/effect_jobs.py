@@ -12,8 +12,10 @@ from panelwright.functions.keys import county_text
 from panelwright.functions.periods import period_index
 from panelwright.operators.attributes import HAZARD_INPUT_COLUMNS
 from panelwright.operators.fixed_effects import fixed_effect_slopes
+from panelwright.operators.market import RATING_SUFFIX, growth_by_rating, record_months, response_after
 from panelwright.operators.measures import align_measures
 from panelwright.operators.prices import price_grid
+from panelwright.operators.profile import hazard_names
 from panelwright.operators.trends import warming_rates, yearly_growth
 from panelwright.plans.panel import with_attributes
 from panelwright.plans.panel_jobs import build_panel
@@ -40,3 +42,22 @@ def county_warming_and_growth(spark: SparkSession, source_dir: str) -> DataFrame
     return counties.join(growth, "fips", "left").select(
         county_text("fips").alias("fips"), "complete_years", "warming_f_per_decade", "total_events", "drought_severity",
         "flood_risk_score", "growth_pct_per_year")
+
+
+def growth_by_hazard_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home-value growth of counties by how each hazard is rated there, beside the market's:
+    the lasting differences that a regression within counties leaves out."""
+    src = Sources(spark, source_dir)
+    rated = [c for c in src.schema("county_hazards").names if c.endswith(RATING_SUFFIX)]
+    growth = growth_by_rating(src.read("county_hazards", ["STCOFIPS", *rated]), src.read("home_values"))
+    return growth.join(hazard_names(src.read("hazard_info")), "prefix", "left").select(
+        "prefix", "hazard", "rating", "counties", "changes", "mean_change", "market_change")
+
+
+def record_month_price_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home values in the year after record hot, cold, wet and dry months, beside the
+    market's: effects that come too late for the same month's features."""
+    src = Sources(spark, source_dir)
+    readings = align_measures({n: src.read(n, ["fips", "date", "year", "month", MEASURES[n]])
+                               for n in ("avg_temperature", "precipitation")})
+    return response_after(record_months(readings), src.read("home_values"))

@@ -77,3 +77,12 @@ def test_warming_and_growth_match_reference_sql(spark, data_dir, folder):
     source = os.path.join(data_dir, folder)
     assert_same_rows(effect_jobs.county_warming_and_growth(spark, source),
                      run_sql(source, effect_sql.COUNTY_WARMING_AND_GROWTH_SQL), rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["growth_by_hazard_rating", "record_month_price_response"])
+def test_growth_against_the_market_matches_reference_sql(spark, data_dir, folder, name):
+    source = os.path.join(data_dir, folder)
+    got = getattr(effect_jobs, name)(spark, source).toPandas()
+    assert len(got) == 52 if name.startswith("record") else len(got) > 0
+    assert_same_rows(got, run_sql(source, getattr(effect_sql, f"{name.upper()}_SQL")), rel=1e-7)
