@@ -26,15 +26,16 @@ def labelled_rows(panel: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def impute(df: DataFrame, medians: dict[str, float],
-           features: list[str] = PANEL_FEATURES) -> DataFrame:
+           features: list[str] = PANEL_FEATURES, inputs: list[str] = MODEL_INPUTS,
+           others: tuple[str, ...] = (LABEL,)) -> DataFrame:
     """Fill missing (NULL or NaN) features with their median, add the constant
-    placeholder input, and return keys, the eight inputs and the label."""
+    placeholder input, and return keys, the eight inputs and the ``others``."""
     filled = {c: F.coalesce(nan_to_null(c), F.lit(float(medians[c]))) for c in features}
     filled[PLACEHOLDER_FEATURE] = F.lit(0.0)
     return df.select(*PANEL_KEYS,
-                     *[filled[c].cast("double").alias(c) for c in MODEL_INPUTS
+                     *[filled[c].cast("double").alias(c) for c in inputs
                        if c in filled],
-                     F.col(LABEL))
+                     *others)
 
 
 def fit_scaler(train: DataFrame,

@@ -20,7 +20,7 @@ from panelwright.operators.features import impute
 from panelwright.operators.metrics import feature_elements, prediction, regression_metrics
 from panelwright.operators.split import group_split, split_digest, time_split
 from panelwright.plans.model_jobs import ModelRun, ModelSettings, model_run
-from panelwright.sources.schemas import PANEL_FEATURES, PANEL_KEYS
+from panelwright.sources.schemas import LABEL, PANEL_KEYS
 
 ERRORS = "split string, training_rows long, validation_rows long, train_mse double, mse double, rmse double, mae double, r2 double, baseline_mse double"
 
@@ -63,16 +63,20 @@ class ForecastRun(ModelRun):
     def medians(self) -> dict[str, tuple[float, int]]:
         def run() -> dict[str, tuple[float, int]]:
             train = self.labelled().filter(self.side == "train")
-            seen = train.agg(*(F.count(nan_to_null(c)).alias(c) for c in PANEL_FEATURES)).first().asDict()
-            known = [c for c in PANEL_FEATURES if seen[c]]
+            seen = train.agg(*(F.count(nan_to_null(c)).alias(c) for c in self.features)).first().asDict()
+            known = [c for c in self.features if seen[c]]
             found = quantiles.exact_medians(train, known) if known else {}
-            return {c: found.get(c, (0.0, 0)) for c in PANEL_FEATURES}
+            return {c: found.get(c, (0.0, 0)) for c in self.features}
         return self._once("medians", run)
 
     def imputed(self) -> DataFrame:
+        return self.filled(self.labelled())
+
+    def filled(self, rows: DataFrame, others: tuple[str, ...] = (LABEL,)) -> DataFrame:
+        """Any ``rows`` as inputs of the network, with their ``others``."""
         medians = self.medians()
         unknown = {c: F.lit(None).cast("double") for c, (_, n) in medians.items() if not n}
-        return impute(self.labelled().withColumns(unknown), {c: m for c, (m, _) in medians.items()})
+        return impute(rows.withColumns(unknown), {c: m for c, (m, _) in medians.items()}, self.features, self.inputs, others)
 
     def imputed_with_split(self) -> DataFrame:
         return self.imputed().withColumn("digest", split_digest(self.settings.seed, PANEL_KEYS)).withColumn("split", self.side)

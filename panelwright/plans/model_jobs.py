@@ -97,6 +97,10 @@ class ModelRun:
     settings: ModelSettings = field(default_factory=ModelSettings)
     name: str = "model"
 
+    # What the network learns from: columns of the rows, and its inputs in their order.
+    features = PANEL_FEATURES
+    inputs = MODEL_INPUTS
+
     def __post_init__(self):
         self._memo: dict[str, object] = {}
         self._lock = threading.RLock()
@@ -122,7 +126,7 @@ class ModelRun:
 
     def medians(self) -> dict[str, tuple[float, int]]:
         return self._once("medians", lambda: quantiles.exact_medians(
-            self.labelled(), PANEL_FEATURES))
+            self.labelled(), self.features))
 
     def imputed(self) -> DataFrame:
         med = {c: v for c, (v, _) in self.medians().items()}
@@ -152,7 +156,7 @@ class ModelRun:
 
     def scaler(self) -> dict[str, tuple[float, float]]:
         return self._once("scaler", lambda: fit_scaler(
-            self.imputed_with_split().where(F.col("split") == "train")))
+            self.imputed_with_split().where(F.col("split") == "train"), self.inputs))
 
     def feature_rows(self) -> tuple[DataFrame, DataFrame]:
         """Model-ready rows: training (keys, features, label) and validation
@@ -160,7 +164,7 @@ class ModelRun:
         def run():
             stats = self.scaler()
             rows = self.imputed_with_split().select(
-                *PANEL_KEYS, "split", "digest", feature_vector(stats).alias("features"),
+                *PANEL_KEYS, "split", "digest", feature_vector(stats, self.inputs).alias("features"),
                 F.col(LABEL).alias("label"))
             train_path, val_path = self.folder("train_rows"), self.folder("validation_rows")
             train_rows = rows.where(F.col("split") == "train").drop("digest")

@@ -11,6 +11,9 @@ same rows with the same values: a no-op in content.
 A county-month enters the panel with its average temperature. Readings of other
 measures that arrive earlier wait in a table beside the panel until it comes, so
 the order of delivery does not matter.
+
+A new release of home values may restate any past level, so it is compared with
+every stored label; again only the years that differ are rewritten.
 """
 
 from __future__ import annotations
@@ -21,14 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from panelwright.functions.keys import county_text
 from panelwright.functions.nulls import nan_to_null
 from panelwright.operators.attributes import unique_county_attributes
 from panelwright.operators.joins import attach_attributes, attach_price_change
 from panelwright.operators.measures import BASE_MEASURE, MEASURE_KEYS
-from panelwright.operators.prices import price_grid
-from panelwright.plans.panel import PanelInputs, build_panel, to_panel_schema
-from panelwright.sources.schemas import MEASURES, PANEL_SCHEMA
-from panelwright.sources.sinks import read_table, write_by_year
+from panelwright.operators.prices import price_grid, rejected_home_values
+from panelwright.plans.panel import PanelInputs, build_panel, to_panel_schema, with_price_change
+from panelwright.sources.schemas import LABEL, MEASURES, PANEL_KEYS, PANEL_SCHEMA
+from panelwright.sources.sinks import read_table, write_by_year, write_table
 
 
 BASE_VALUE = MEASURES[BASE_MEASURE]
@@ -136,3 +140,28 @@ def merge_measure_batch(spark: SparkSession, path: str, staging: str,
     write_by_year(read_table(spark, f"{staging}/waiting", WAITING_SCHEMA), _waiting_path(path),
                   "overwrite", dynamic=True)
     return read_stored_panel(spark, path)
+
+
+def merge_home_value_release(spark: SparkSession, path: str, staging: str, home: DataFrame) -> DataFrame:
+    """Bring the labels of the panel stored at ``path`` in line with a new release of
+    home values, and report every label that changed.
+
+    Returns (fips, year, month, change, before, after); ``change`` is 'added', 'withdrawn'
+    or 'revised', and NaN counts as no label. ``staging`` (a new folder) receives the
+    changes, the release's rejected county keys and the rewritten years. A release applied
+    again changes nothing."""
+    write_table(rejected_home_values(home), f"{staging}/rejected_keys")
+    stored = read_stored_panel(spark, path)
+    labels = stored.select(F.col("fips").cast("int").alias("fips"), "year", "month", F.col(LABEL).alias("before"))
+    restated = with_price_change(labels, home).filter(~F.col("before").eqNullSafe(F.col(LABEL)))
+    restated = write_table(restated.select(county_text("fips").alias("fips"), "year", "month", "before", F.col(LABEL).alias("after")),
+                           f"{staging}/restated")
+    years = [r["year"] for r in restated.select("year").distinct().collect()]
+    if years:
+        touched = stored.filter(F.col("year").isin(years)).drop(LABEL).withColumn("fips", F.col("fips").cast("int"))
+        write_by_year(to_panel_schema(with_price_change(touched, home)), f"{staging}/panel", "errorifexists")
+        write_by_year(read_stored_panel(spark, f"{staging}/panel"), path, "overwrite", dynamic=True)
+    before, after = nan_to_null("before"), nan_to_null("after")
+    change = F.when(before.isNull(), "added").when(after.isNull(), "withdrawn").otherwise("revised")
+    return restated.filter(~before.eqNullSafe(after)).select(
+        *PANEL_KEYS, change.alias("change"), before.alias("before"), after.alias("after"))

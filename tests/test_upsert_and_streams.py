@@ -4,10 +4,12 @@ to the batch panel, and re-applying or restarting must change nothing."""
 import os
 import uuid
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelwright.plans.panel import PanelInputs, build_panel
-from panelwright.plans.upsert import merge_measure_batch, read_stored_panel, store_panel
+from panelwright.plans.upsert import merge_home_value_release, merge_measure_batch, read_stored_panel, store_panel
 from panelwright.sources.readers import Sources
 from panelwright.sources.schemas import MEASURES
 from panelwright.streaming.panel_stream import (
@@ -56,6 +58,31 @@ def test_upsert_replaces_one_measure_of_existing_rows(spark, data_dir, scratch):
     assert read_stored_panel(spark, path).count() == merged.count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_a_new_release_restates_labels(spark, data_dir, scratch, folder):
+    full = PanelInputs.read(Sources(spark, os.path.join(data_dir, folder)))
+    home = full.home_values
+    path = f"{scratch}/panel"
+    before = store_panel(full, path).toPandas()
+    # Made up for the test: a month is withdrawn, one is restated, one county comes twice.
+    release = home.withColumn("value_2012_05_31", F.lit(None).cast("double")).withColumn("value_2020_03_31", F.col("value_2020_03_31") + 1000)
+    twice = home.filter("StateCodeFIPS is not null").agg(F.min("RegionID")).first()[0]
+    release = release.unionByName(release.filter(F.col("RegionID") == twice)).select(*reversed(home.columns))
+    changes = merge_home_value_release(spark, path, f"{scratch}/s1", release).toPandas()
+    expected = build_panel(PanelInputs(full.measures, full.hazards, release))
+    _same(read_stored_panel(spark, path), expected)
+    keys = ["fips", "year", "month"]
+    both = before.merge(expected.toPandas(), on=keys, suffixes=("_a", "_b"))
+    a, b = both.price_change_a, both.price_change_b
+    both["change"] = np.select([a.isna() & b.notna(), a.notna() & b.isna(), a.notna() & (a != b)], ["added", "withdrawn", "revised"], "")
+    want = both[both.change != ""]
+    assert sorted(changes[[*keys, "change"]].values.tolist()) == sorted(want[[*keys, "change"]].values.tolist())
+    assert {"withdrawn", "revised"} <= set(changes.change)
+    assert merge_home_value_release(spark, path, f"{scratch}/s2", release).count() == 0
+    assert set(merge_home_value_release(spark, path, f"{scratch}/s3", home).toPandas().change) == {"added", "revised"}
+    assert spark.read.parquet(f"{scratch}/s1/rejected_keys").filter(F.col("row_id") == twice).count() == 2
+
+
 def test_measures_may_arrive_before_their_average_temperature(spark, data_dir, scratch):
     """Each measure comes in a batch of its own, average temperature third."""
     full = PanelInputs.read(Sources(spark, os.path.join(data_dir, "odd")))
