@@ -20,7 +20,7 @@ task. Every link is found: nothing is capped or sampled.
 
 A text with fewer words than a shingle is one shingle; a text without words (or
 null) has an empty set and is linked with nothing. Rows with equal texts are
-linked, also when they repeat an id or have none.
+linked, also when they repeat an id or have none, and links lead on through them.
 """
 
 from __future__ import annotations
@@ -271,23 +271,26 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, and component_id,
     the smallest doc_id that links lead to."""
     ship_package(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    # Texts are found again by their id and content.
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     doc_id = docs.schema["doc_id"].dataType.simpleString()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(len(s), set_key(s)) for s in likeness.sets(batch.column("text"))]
             size, key = (pa.array(x, pa.int64()) for x in (zip(*sets) if sets else ((), ())))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), size, key], ["doc_id", "n_shingles", "node"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), size, key],
+                                             ["doc_id", "row_key", "n_shingles", "node"])
 
-    sets = stored(docs.mapInArrow(measure, f"doc_id {doc_id}, n_shingles long, node long"), "shingle-sets")
+    sets = stored(docs.mapInArrow(measure, f"doc_id {doc_id}, row_key long, n_shingles long, node long"), "shingle-sets")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     signatures = int(total * 2 * (100 - likeness.percent) / (100 + likeness.percent) * 2)
     areas = _areas(docs, likeness, signatures)
     areas = areas.union(areas.select(F.col("root").alias("node"), "root").distinct())
 
     # One text for each distinct set of an area, dealt out in blocks.
-    members = stored(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    members = stored(sets.groupBy("node").agg(
+        F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row_key"), F.first("n_shingles").alias("n"))
                      .join(areas, "node"), "area-members")
     sizes = members.groupBy("root").agg(F.sum("n").alias("shingles"))
     half = AREA_SHINGLES // 2
@@ -299,11 +302,11 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
         .otherwise(F.transform(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")),
                                lambda other: F.concat_ws("-", F.least(other, "block"), F.greatest(other, "block"))))
     dealt = (members.join(sizes, "root").withColumn("blocks", blocks).withColumn("block", block)
-             .select("doc_id", "node", F.explode(pairs).alias("pair"), "root", "shingles"))
+             .select("row_key", "node", F.explode(pairs).alias("pair"), "root", "shingles"))
     # Small areas share tasks; a large one, or a pair of blocks, is a task of its own.
     area = F.xxhash64("root", "pair")
     task = F.when(F.col("shingles") > half, area).otherwise(F.pmod(area, F.lit(tasks)))
-    dealt = stored(dealt.select("doc_id", "node", area.alias("area"), task.alias("task")), "area-tasks")
+    dealt = stored(dealt.select("row_key", "node", area.alias("area"), task.alias("task")), "area-tasks")
     dealt = F.broadcast(dealt) if dealt.count() <= BROADCAST_MEMBERS else dealt
 
     def join_areas(task: pa.Table) -> pa.Table:
@@ -313,7 +316,7 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
         area = task.column("area").to_numpy()
         order, found = np.argsort(area, kind="stable"), []
         for same in np.split(order, np.flatnonzero(np.diff(area[order])) + 1):
-            # A repeated id can bring a text of another set along.
+            # An equal key can bring a text of another set along.
             same = [k for k in same if len(sets[k]) and set_key(sets[k]) == nodes[k]]
             if len(same) > 1:
                 first = linked_sets([sets[k] for k in same], likeness)
@@ -321,7 +324,9 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
-    links = docs.join(dealt, "doc_id").select("task", "area", "node", "text").groupBy("task").applyInArrow(
+    # Equal texts without an id have one key: one of them is enough.
+    texts = docs.filter("doc_id is not null").union(docs.filter("doc_id is null").dropDuplicates(["row_key"]))
+    links = texts.join(dealt, "row_key").select("task", "area", "node", "text").groupBy("task").applyInArrow(
         join_areas, "a long, b long")
     classes = components(links)
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))

@@ -3,7 +3,8 @@
 A tree builder supplies the end tags that HTML lets authors leave out and drops
 what a browser would not show. The tree is then laid out: blocks on lines of their
 own, a blank line around paragraphs and headings, list items with their bullet or
-number, preformatted text as written, and table cells in aligned columns.
+number, preformatted text as written, and table cells in aligned columns, also below and
+beside cells that span several.
 
 All visible text is kept, menus and footers too. Formulas are written on one line,
 with signs for fractions, roots and raised or lowered parts; labels of drawings are
@@ -15,6 +16,7 @@ tags are ignored and open elements end with the page.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -47,16 +49,25 @@ _CLOSES = {
     **{t: ({"p"}, {"td", "th", "li", "table", "button"}) for t in _BLOCK - {"li", "dt", "dd", "tr", "option", "html", "body"}},
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+# The widest and the highest cell that HTML allows.
+_MOST_COLUMNS, _MOST_ROWS = 1000, 65534
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class Element:
     """A tag with its children: elements and text."""
 
-    __slots__ = ("tag", "hidden", "start", "children")
+    __slots__ = ("tag", "hidden", "start", "span", "children")
 
-    def __init__(self, tag: str, hidden: bool = False, start: str | None = None):
-        self.tag, self.hidden, self.start, self.children = tag, hidden, start, []
+    def __init__(self, tag: str, hidden: bool = False, start: str | None = None, span: tuple[int, int] = (1, 1)):
+        self.tag, self.hidden, self.start, self.span, self.children = tag, hidden, start, span, []
+
+
+def _span(values: dict[str, str | None]) -> tuple[int, int]:
+    """Columns and rows that a cell takes; 0 rows mean all that follow."""
+    wide, high = (int(v[:6]) if v.isascii() and v.isdecimal() else 1
+                  for v in ((values.get(name) or "").strip() for name in ("colspan", "rowspan")))
+    return min(wide or 1, _MOST_COLUMNS), min(high or _MOST_ROWS, _MOST_ROWS)
 
 
 class TreeBuilder(HTMLParser):
@@ -79,7 +90,7 @@ class TreeBuilder(HTMLParser):
                   or tag in _UNSEEN and any(e.tag in ("svg", "math") for e in self.open))
         if tag == "tspan" and values.keys() & {"x", "y", "dy"}:
             self.open[-1].children.append(" ")
-        element = Element(tag, hidden, values.get("start"))
+        element = Element(tag, hidden, values.get("start"), _span(values) if tag in ("td", "th") else (1, 1))
         self.open[-1].children.append(element)
         if tag not in _VOID:
             self.open.append(element)
@@ -152,11 +163,45 @@ class _Flow:
         return "\n".join(self.lines).strip("\n")
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    """Rows of cells with every column as wide as its widest cell."""
-    rows = [[" ".join(cell.split()) for cell in row] for row in rows]
-    widths = [max(len(row[k]) for row in rows if k < len(row)) for k in range(max(map(len, rows), default=0))]
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
+def _in_grid(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[int, int, str]]]:
+    """Rows of (first column, column after the last, text) for rows of (text, columns,
+    rows): a cell takes the first column that no cell from above reaches into."""
+    placed, taken = [], {}
+    for row in rows:
+        column, line, reaching = 0, [], {k: high - 1 for k, high in taken.items() if high > 1}
+        for text, wide, high in row:
+            while column in taken:
+                column += 1
+            line.append((column, column + wide, " ".join(text.split())))
+            if high > 1:
+                reaching.update(dict.fromkeys(range(column, column + wide), high - 1))
+            column += wide
+        placed.append(line)
+        taken = reaching
+    return placed
+
+
+def _aligned(rows: list[list[tuple[str, int, int]]]) -> list[str]:
+    """Lines for rows of cells (text, columns, rows), every column as wide as its widest
+    cell. A cell over several columns widens the last of them if it must. Rows without
+    text give no line."""
+    grid = _in_grid(rows)
+    columns = sorted({first for row in grid for first, _, _ in row})
+    # Columns in which no cell begins take no room.
+    grid = [[(bisect_left(columns, first), bisect_left(columns, end), text) for first, end, text in row] for row in grid]
+    widths = [0] * len(columns)
+    for first, end, text in sorted((cell for row in grid for cell in row), key=lambda cell: cell[1] - cell[0]):
+        room = sum(widths[first:end]) + 2 * (end - first - 1)
+        widths[end - 1] += max(0, len(text) - room)
+    lines = []
+    for row in grid:
+        line, at = [], 0
+        for first, end, text in row:
+            line.append(" " * (sum(widths[at:first]) + 2 * (first - at)))
+            line.append(text.ljust(sum(widths[first:end]) + 2 * (end - first - 1)) + "  ")
+            at = end
+        lines.append("".join(line).rstrip())
+    return [line for line in lines if line]
 
 
 def _on_one_line(node: Element) -> list[Element | str]:
@@ -228,10 +273,10 @@ def render(html: str | None) -> str:
             cell = flows.pop().finish()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(cell)
+            tables[-1][-1].append((cell, *node.span))
         elif tag == "table":
             flow.end_line()
-            for line in _aligned([row for row in tables.pop() if any(row)]):
+            for line in _aligned(tables.pop()):
                 flow.line = [line]
                 flow.end_line(exact=True)
         elif tag in _BLOCK:

@@ -96,10 +96,13 @@ def with_shards(docs: DataFrame, place: str, parts: list[tuple[int, DataFrame]])
 
 def assign_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", limit: int = SHARD_BYTES) -> DataFrame:
     """``docs`` with the column ``shard``: its hash bits, at most ``limit``
-    bytes of text a shard. An existing column ``shard`` is replaced."""
-    placed = docs.drop("shard").withColumn("_place", hash_place(F.col(key)))
-    sizes = stored(placed.select(F.col("_place").alias("place"), F.coalesce(
-        F.octet_length(text), F.lit(0)).cast("long").alias("bytes")), "shard-sizes")
+    bytes of text a shard. An existing column ``shard`` is replaced.
+
+    Places are stored with their rows: computed again, repeats of an id could change
+    places with each other."""
+    placed = stored(docs.drop("shard").withColumn("_place", hash_place(F.col(key))), "shard-places")
+    sizes = placed.select(F.col("_place").alias("place"), F.coalesce(
+        F.octet_length(text), F.lit(0)).cast("long").alias("bytes"))
     return with_shards(placed, "_place", directory(sizes, limit)).drop("_place")
 
 

@@ -44,6 +44,17 @@ def test_one_of_each_group_stays(documents):
     assert kept == {r.component_id for r in groups}
 
 
+def test_links_lead_through_rows_without_an_id(spark):
+    # Made up for the test: the middle text is like both others, which are not alike.
+    words = [f"w{k}" for k in range(100)]
+    first, middle, last = (" ".join(w) for w in (["x"] * 8 + words[8:], words, words[:92] + ["y"] * 8))
+    docs = spark.createDataFrame([(1, first), (None, middle), (None, middle), (None, "else"), (2, last), (3, None)], "doc_id long, text string")
+    got = [(r.doc_id, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()]
+    assert Counter(got) == {(None, 1): 2, (None, None): 1, (1, 1): 1, (2, 1): 1, (3, 3): 1}
+    apart = jaccard_join.near_duplicates(docs.filter("doc_id is not null")).collect()
+    assert {(r.doc_id, r.component_id) for r in apart} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_regions_split_by_pivots_find_every_link():
     import numpy as np
 
@@ -227,6 +238,17 @@ def test_page_layout():
     assert layout.render("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_cells_that_span_columns_and_rows():
+    page = ("<table><tr><th rowspan=2>County<th colspan=2>2024<th>All<tr><td>Jan<td>Feb<td>-"
+            "<tr><td>Kent<td><td>7<td>7<tr><td colspan=3>A long note on all months<td>9</table>")
+    assert layout.render(page) == ("County  2024               All\n"
+                                   "        Jan  Feb           -\n"
+                                   "Kent         7             7\n"
+                                   "A long note on all months  9")
+    below = "<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td colspan=x>d<td rowspan=99999999 colspan=5000>e</table>"
+    assert layout.render(below) == "a  b\n   c\n   d  e"
+
+
 def test_pages_without_end_of_head():
     for page in ("<head><title>T</title><h1>A</h1><p>Text", "<head>\n<title>T<b></title>\n<meta><h1>A</h1><p>Text",
                  "<html><head><noscript><p>no</noscript><style>p {}</style>A<p>Text", "<head><title>T</title></head><h1>A</h1><p>Text"):
