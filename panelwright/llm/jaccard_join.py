@@ -15,8 +15,10 @@ each region fits one task:
    small regions are compared pair by pair. Pairs that are already connected are
    not compared again.
 
-An area too large for one task is cut into blocks, and each pair of blocks is a
-task. Every link is found: nothing is capped or sampled.
+Areas too large for one task are divided first: sets too few of whose shingles
+occur in any other set have no links, and without them the areas fall apart. What
+stays too large is cut into blocks, and each pair of blocks is a task. Every link
+is found: nothing is capped or sampled.
 
 A text with fewer words than a shingle is one shingle; a text without words (or
 null) has an empty set and is linked with nothing. Rows with equal texts are
@@ -181,6 +183,89 @@ def _areas(docs: DataFrame, likeness: Likeness, signatures: int) -> DataFrame:
     return components(signed.groupBy("bucket").applyInArrow(meet, "a long, b long"))
 
 
+def _shared_shingles(texts: DataFrame, likeness: Likeness, shingles: int) -> DataFrame:
+    """Rows (node, shared): how many shingles of each set occur in another one too."""
+    buckets = max(1, math.ceil(shingles / SORTED_SIGNATURES))
+    buckets = max(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def batch_of(sets: list[np.ndarray]) -> pa.RecordBatch:
+        node = np.repeat([set_key(s) for s in sets], [len(s) for s in sets])
+        shingle = np.concatenate(sets)
+        bucket = ((shingle >> U(32)) * U(buckets) >> U(32)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        at = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        columns = [[x[at[k]:at[k + 1]].tobytes() for k in range(buckets)] for x in (shingle[order], node[order])]
+        return pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), *map(pa.array, columns)],
+                                          ["bucket", "shingle", "node"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [], 0
+        for batch in batches:
+            for own in likeness.sets(batch.column("text")):
+                if len(own):
+                    sets.append(own)
+                    held += len(own)
+                if held >= SORTED_SIGNATURES:
+                    yield batch_of(sets)
+                    sets, held = [], 0
+        if held:
+            yield batch_of(sets)
+
+    def count(bucket: pa.Table) -> pa.Table:
+        shingle, node = (np.frombuffer(b"".join(bucket.column(name).to_pylist()), kind)
+                         for name, kind in (("shingle", U), ("node", np.int64)))
+        order = np.lexsort((node, shingle))
+        shingle, node = shingle[order], node[order]
+        # Rows with equal texts bring a set more than once.
+        new = np.ones(len(node), bool)
+        new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
+        shingle, node = shingle[new], node[new]
+        _, times = np.unique(shingle, return_counts=True)
+        node, shared = np.unique(node[np.repeat(times, times) > 1], return_counts=True)
+        return pa.table({"node": node, "shared": shared})
+
+    dealt = texts.select("text").mapInArrow(deal, "bucket int, shingle binary, node binary")
+    found = dealt.groupBy("bucket").applyInArrow(count, "node long, shared long")
+    return found.groupBy("node").agg(F.sum("shared").alias("shared"))
+
+
+def _divided(docs: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """``members`` (node, row_key, n, root) with areas too large for one task divided:
+    sets without links leave them, and the others form areas anew."""
+    before = math.inf
+    while True:
+        sizes = members.groupBy("root").agg(F.sum("n").alias("shingles")).filter(F.col("shingles") > AREA_SHINGLES)
+        # Each of them holds millions of shingles, so they are few.
+        large = {r["root"]: r["shingles"] for r in sizes.collect()}
+        total = sum(large.values())
+        if not large or total > before / 2:
+            return members
+        before, is_large = total, F.col("root").isin(list(large))
+        inside = members.filter(is_large).drop("root")
+        shared = _shared_shingles(_texts_of(docs, inside), likeness, total)
+        inside = stored(inside.join(shared, "node").filter(likeness.linked(F.col("shared"), F.col("n"))).drop("shared"),
+                        "area-candidates")
+        left = inside.agg(F.sum("n")).first()[0] or 0
+        areas = _with_roots(_areas(_texts_of(docs, inside), likeness, _signatures(left, likeness)))
+        members = stored(members.filter(~is_large).unionByName(inside.join(areas, "node")), "area-members")
+
+
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``members`` stand for."""
+    keys = members.select("row_key")
+    keys = F.broadcast(keys) if keys.count() <= BROADCAST_MEMBERS else keys
+    return docs.join(keys, "row_key", "left_semi")
+
+
+def _signatures(shingles: int, likeness: Likeness) -> int:
+    """About as many part signatures as sets with so many ``shingles`` have."""
+    return int(shingles * 2 * (100 - likeness.percent) / (100 + likeness.percent) * 2)
+
+
+def _with_roots(areas: DataFrame) -> DataFrame:
+    return areas.union(areas.select(F.col("root").alias("node"), "root").distinct())
+
+
 class _Area:
     """Joins the sets of one area; ``label`` ends equal for connected sets."""
 
@@ -284,14 +369,13 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
     sets = stored(docs.mapInArrow(measure, f"doc_id {doc_id}, row_key long, n_shingles long, node long"), "shingle-sets")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    signatures = int(total * 2 * (100 - likeness.percent) / (100 + likeness.percent) * 2)
-    areas = _areas(docs, likeness, signatures)
-    areas = areas.union(areas.select(F.col("root").alias("node"), "root").distinct())
+    areas = _with_roots(_areas(docs, likeness, _signatures(total, likeness)))
 
     # One text for each distinct set of an area, dealt out in blocks.
     members = stored(sets.groupBy("node").agg(
         F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row_key"), F.first("n_shingles").alias("n"))
                      .join(areas, "node"), "area-members")
+    members = _divided(docs, members, likeness)
     sizes = members.groupBy("root").agg(F.sum("n").alias("shingles"))
     half = AREA_SHINGLES // 2
     blocks = F.when(F.col("shingles") <= AREA_SHINGLES, 1).otherwise(F.ceil(F.col("shingles") / half)).cast("int")
