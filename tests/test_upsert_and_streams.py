@@ -159,7 +159,7 @@ def test_stream_over_arriving_files_with_restart(spark, data_dir, scratch):
     assert expected.exceptAll(out.select("fips", "year", "month")).count() == 0
 
 
-@pytest.mark.parametrize("job", ["streaming_measure_dedupe"])
+@pytest.mark.parametrize("job", ["streaming_measure_dedupe", "streaming_panel"])
 def test_files_that_have_arrived_are_one_batch(spark, data_dir, scratch, job):
     source = f"{data_dir}/sf0.001"
     for name in ("max_temperature", "min_temperature", "precipitation", "county_hazards", "home_values"):
