@@ -67,9 +67,11 @@ from panelwright.sources.sinks import find_table
 # the order partial sums arrive in.
 LOSS_DECIMAL = "decimal(38,12)"
 
-# Results (3 x 2,689 doubles each) that the driver combines in an epoch. With more
-# shards, those of neighbouring shards are added up first, whole arrays at a time.
+# Results (3 x 2,689 doubles each) that one task adds up in an epoch. With more shards,
+# those of neighbouring shards are added up first, whole arrays at a time.
 COLLECTED_RESULTS = 64
+# Shards whose results the driver adds up itself; of more it receives only the sum.
+SENT_RESULTS = 8
 
 
 @dataclass
@@ -169,7 +171,7 @@ def _added_up(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("shard")
     total = pdf.head(1).copy()
     total["rows"], total["batches"], total["steps"] = pdf["rows"].sum(), pdf["batches"].sum(), pdf["steps"].max()
-    total["loss_sum"] = sum(pdf["loss_sum"])
+    total["loss_sum"] = pdf["loss_sum"].cumsum().iloc[-1]
     total["weighted"] = [sum(pdf["weighted"].iloc[1:], pdf["weighted"].iloc[0])]
     return total
 
@@ -316,6 +318,8 @@ class Trainer:
         if self.n_shards > COLLECTED_RESULTS:
             neighbours = F.floor(F.col("shard") * COLLECTED_RESULTS / self.n_shards)
             shards = shards.groupBy(neighbours.alias("neighbours")).applyInPandas(_added_up, _EPOCH_OUT)
+        if self.n_shards > SENT_RESULTS:
+            shards = shards.groupBy().applyInPandas(_added_up, _EPOCH_OUT)
         if not validate:
             return shards
         scored = self.val.mapInPandas(

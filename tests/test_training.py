@@ -109,6 +109,22 @@ def test_neighbouring_shards_are_added_up(spark, monkeypatch):
         assert math.isclose(a.val_loss, b.val_loss, rel_tol=1e-12)
 
 
+def test_of_many_shards_only_the_sum_is_collected(spark, monkeypatch):
+    from panelwright.operators import training
+
+    train, val = _rows(spark, 300, seed=3)
+    trainer = Trainer(spark, train, val, KEYS, TrainConfig(epochs=1, n_shards=12, seed=8))
+    start = AdamState.fresh(init_params(8))
+    assert trainer._epoch_job(start, 1, False).count() == 1
+    summed = trainer.fit()
+    monkeypatch.setattr(training, "SENT_RESULTS", 12)
+    assert trainer._epoch_job(start, 1, False).count() == 12
+    on_driver = trainer.fit()
+    trainer.close()
+    np.testing.assert_array_equal(summed.last, on_driver.last)
+    assert summed.history == on_driver.history
+
+
 def test_assign_batches_rules(spark):
     from pyspark.sql import functions as F
 
