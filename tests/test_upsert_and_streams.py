@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelwright.plans.panel import PanelInputs, build_panel
 from panelwright.plans.upsert import merge_home_value_release, merge_measure_batch, read_stored_panel, store_panel
 from panelwright.sources.readers import Sources
-from panelwright.sources.schemas import MEASURES
+from panelwright.sources.schemas import MEASURES, source_schemas
 from panelwright.streaming import jobs as stream_jobs
 from panelwright.streaming.panel_stream import (
     deduplicated,
@@ -160,14 +160,16 @@ def test_stream_over_arriving_files_with_restart(spark, data_dir, scratch):
 
 
 @pytest.mark.parametrize("job", ["streaming_measure_dedupe", "streaming_panel"])
-def test_files_that_have_arrived_are_one_batch(spark, data_dir, scratch, job):
-    source = f"{data_dir}/sf0.001"
-    for name in ("max_temperature", "min_temperature", "precipitation", "county_hazards", "home_values"):
-        os.symlink(f"{source}/{name}.parquet", f"{scratch}/{name}.parquet")
-    readings = spark.read.parquet(f"{source}/avg_temperature.parquet")
-    readings.repartition(5).write.parquet(f"{scratch}/avg_temperature.parquet")
+def test_files_that_have_arrived_are_one_batch(spark, scratch, job):
+    for name, schema in source_schemas().items():
+        if name != "avg_temperature":
+            spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    readings = [(1001 + k % 40, f"2001-{1 + k % 12:02}", 2001, 1 + k % 12, 50.0 + k % 120) for k in range(300)]
+    (spark.createDataFrame(readings, "fips int, date string, year int, month int, avg_temp_f double")
+     .select(*(F.col(f.name).cast(f.dataType) for f in source_schemas()["avg_temperature"]))
+     .repartition(5).write.parquet(f"{scratch}/avg_temperature.parquet"))
     rows = getattr(stream_jobs, job)(spark, scratch)
-    assert rows.count() == readings.select("fips", "year", "month").distinct().count()
+    assert rows.count() == len({(r[0], r[3]) for r in readings}) == 120
     folder = stream_jobs._stream_folder(
         spark, Sources(spark, scratch), {"streaming_panel": "stream_panel"}.get(job, "stream_measure_dedupe"))
     assert [f for f in os.listdir(f"{folder.removeprefix('file:')}/checkpoint/commits") if f.isdigit()] == ["0"]
