@@ -51,18 +51,28 @@ def init_params(seed: int, sizes: tuple[int, ...] = LAYER_SIZES) -> np.ndarray:
     return np.concatenate(parts)
 
 
+# Rows predicted at a time, so that what lies between two layers stays in the CPU's cache.
+PREDICTED_ROWS = 1024
+
+
 def predict(flat: np.ndarray, x: np.ndarray, sizes: tuple[int, ...] = LAYER_SIZES) -> np.ndarray:
     """Forward pass with dropout off; ``x`` is (rows, inputs)."""
     p = unpack(np.asarray(flat, dtype=np.float64), sizes)
-    h = np.asarray(x, dtype=np.float64)
+    x = np.asarray(x, dtype=np.float64)
     layers = len(sizes) - 1
-    for i in range(1, layers + 1):
-        w, b = p[f"w{i}"], p[f"b{i}"]
-        acc = np.broadcast_to(b, (h.shape[0], b.shape[0])).copy()
-        for k in range(w.shape[1]):
-            acc += h[:, k:k + 1] * w[:, k]
-        h = np.maximum(acc, 0.0) if i < layers else acc
-    return h[:, 0]
+    out = np.empty(x.shape[0])
+    for start in range(0, x.shape[0], PREDICTED_ROWS):
+        h = np.ascontiguousarray(x[start:start + PREDICTED_ROWS].T)
+        for i in range(1, layers + 1):
+            w, b = p[f"w{i}"], p[f"b{i}"]
+            acc = np.repeat(b[:, None], h.shape[1], axis=1)
+            term = np.empty_like(acc)
+            for k in range(w.shape[1]):
+                np.multiply(w[:, k:k + 1], h[k], out=term)
+                acc += term
+            h = np.maximum(acc, 0.0, out=acc) if i < layers else acc
+        out[start:start + PREDICTED_ROWS] = h[0]
+    return out
 
 
 @dataclass

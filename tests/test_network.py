@@ -1,6 +1,8 @@
 """The network kernels: gradients against finite differences, the prediction
 formula, and learning a planted non-linear relation."""
 
+import tracemalloc
+
 import numpy as np
 
 from panelwright.operators.mlp import (
@@ -55,6 +57,15 @@ def test_prediction_does_not_depend_on_batch_mates():
     assert np.array_equal(whole, one_by_one)
 
 
+def test_prediction_needs_little_memory_for_many_rows():
+    x = np.random.default_rng(5).normal(size=(100_000, 8))
+    tracemalloc.start()
+    predict(init_params(1), x)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * x.nbytes
+
+
 def test_initial_weights_within_fan_in_bound():
     t = unpack(init_params(11))
     assert np.abs(t["w1"]).max() <= 1 / np.sqrt(8)
