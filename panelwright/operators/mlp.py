@@ -180,10 +180,10 @@ def adam_update(state: AdamState, grad: np.ndarray, hp: Hyper,
 
 def train_epoch(state: AdamState, x: np.ndarray, y: np.ndarray, batch_size: int,
                 hp: Hyper, rng: np.random.Generator,
-                sizes: tuple[int, ...] = LAYER_SIZES) -> tuple[float, int]:
+                sizes: tuple[int, ...] = LAYER_SIZES, total: float = 0.0) -> tuple[float, int]:
     """One pass over (x, y) in the given row order, one Adam step per batch of
-    ``batch_size`` (the last may be smaller). Returns (sum of batch losses,
-    number of batches). Parameters are updated in place through fixed views."""
+    ``batch_size`` (the last may be smaller). Returns (sum of batch losses, added to
+    ``total``, number of batches). Parameters are updated in place through fixed views."""
     keep = 1.0 - hp.dropout
     p = _views(state.params, sizes)
     grad = np.empty_like(state.params)
@@ -191,7 +191,7 @@ def train_epoch(state: AdamState, x: np.ndarray, y: np.ndarray, batch_size: int,
     scratch = (np.empty_like(grad), np.empty_like(grad))
     x = np.ascontiguousarray(x, dtype=np.float64)
     y = np.ascontiguousarray(y, dtype=np.float64)
-    total, batches = 0.0, 0
+    batches = 0
     for start in range(0, x.shape[0], batch_size):
         loss = _loss_and_grad_into(p, g, x[start:start + batch_size],
                                    y[start:start + batch_size], rng, keep)
@@ -199,3 +199,65 @@ def train_epoch(state: AdamState, x: np.ndarray, y: np.ndarray, batch_size: int,
         total += loss
         batches += 1
     return total, batches
+
+
+def train_epoch_together(start: AdamState, rows: list[tuple[np.ndarray, np.ndarray]], batch_size: int,
+                         hp: Hyper, rngs: list[np.random.Generator],
+                         sizes: tuple[int, ...] = LAYER_SIZES) -> list[tuple[AdamState, float, int]]:
+    """``train_epoch`` from ``start`` over each (x, y) of ``rows`` on its own, with the same
+    results: per (x, y) its state, sum of batch losses and number of batches.
+
+    A step on one small batch is mostly the cost of calling NumPy, so each call serves the
+    same step of all of them, as far as all have whole batches."""
+    n, keep = len(rows), 1.0 - hp.dropout
+    common = min(len(y) for _, y in rows) // batch_size if n > 1 and keep < 1.0 else 0
+    state = AdamState(*(np.repeat(a[None], n, axis=0) for a in (start.params, start.m, start.v)), start.step)
+    totals = _steps_together(state, rows, common, batch_size, hp, rngs, sizes) if common else [0.0] * n
+    done = []
+    for k, (x, y) in enumerate(rows):
+        own = AdamState(state.params[k], state.m[k], state.v[k], state.step)
+        total, batches = train_epoch(own, x[common * batch_size:], y[common * batch_size:], batch_size, hp,
+                                     rngs[k], sizes, totals[k])
+        done.append((own, total, common + batches))
+    return done
+
+
+def _steps_together(state: AdamState, rows: list[tuple[np.ndarray, np.ndarray]], steps: int, batch_size: int,
+                    hp: Hyper, rngs: list[np.random.Generator], sizes: tuple[int, ...]) -> list[float]:
+    """The first ``steps`` whole batches of all ``rows``; ``state`` has a line for each."""
+    n, keep, layers, hidden = len(rows), 1.0 - hp.dropout, len(sizes) - 1, sizes[1:-1]
+    grad = np.empty_like(state.params)
+    p, g = ([flat[:, a:b].reshape(n, *shape) for a, b, shape in _layout(sizes)] for flat in (state.params, grad))
+    scratch = (np.empty_like(grad), np.empty_like(grad))
+    # Random numbers are drawn for all hidden layers at once, then become the factors of
+    # dropout and ReLU.
+    drawn = np.empty((n, batch_size * sum(hidden)))
+    ends = np.cumsum([0, *(batch_size * h for h in hidden)])
+    factor = [drawn[:, a:b].reshape(n, batch_size, h) for a, b, h in zip(ends, ends[1:], hidden)]
+    out = [np.empty((n, batch_size, h)) for h in sizes[1:]]
+    back = [np.empty((n, batch_size, h)) for h in hidden]
+    x = np.stack([x[:steps * batch_size].reshape(steps, batch_size, -1) for x, _ in rows], axis=1)
+    y = np.stack([y[:steps * batch_size].reshape(steps, batch_size) for _, y in rows], axis=1)
+    totals = [0.0] * n
+    for step in range(steps):
+        for rng, into in zip(rngs, drawn):
+            rng.random(out=into)
+        acts = [x[step]]
+        for i in range(layers):
+            np.matmul(acts[i], p[2 * i].swapaxes(1, 2), out=out[i])
+            out[i] += p[2 * i + 1][:, None, :]
+            if i < layers - 1:
+                np.multiply((factor[i] < keep) & (out[i] > 0.0), 1.0 / keep, out=factor[i])
+                out[i] *= factor[i]
+            acts.append(out[i])
+        err = out[-1][:, :, 0] - y[step]
+        totals = [total + float(e @ e) / batch_size for total, e in zip(totals, err)]
+        d = (err * (2.0 / batch_size))[:, :, None]
+        for i in range(layers - 1, -1, -1):
+            np.matmul(d.swapaxes(1, 2), acts[i], out=g[2 * i])
+            d.sum(axis=1, out=g[2 * i + 1])
+            if i > 0:
+                d = np.matmul(d, p[2 * i], out=back[i - 1])
+                d *= factor[i - 1]
+        adam_update(state, grad, hp, scratch)
+    return totals

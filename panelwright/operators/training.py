@@ -5,9 +5,9 @@ local updates with periodic averaging (local SGD): every epoch
 
 1. the current parameters and Adam moments are shipped with the task closure
    (2,689 parameters, a few tens of KB);
-2. ``groupBy("shard").applyInPandas`` runs Adam over each shard's rows in that
-   epoch's hash order, one step per mini-batch of 32; rows were partitioned by
-   shard once and persisted, so this needs no shuffle;
+2. ``mapInPandas`` runs Adam over each shard's rows in that epoch's hash order,
+   one step per mini-batch of 32; rows were gathered by shard once and
+   persisted, so this needs neither a shuffle nor a sort;
 3. each shard returns its row-weighted parameters and moments; they are summed
    per parameter in shard order, so the result does not depend on task timing;
 4. the validation rows are scored with dropout off and the epoch's validation
@@ -59,7 +59,7 @@ from panelwright.operators.mlp import (
     init_params,
     parameter_count,
     predict,
-    train_epoch,
+    train_epoch_together,
 )
 from panelwright.sources.sinks import find_table
 
@@ -70,6 +70,8 @@ LOSS_DECIMAL = "decimal(38,12)"
 # Results (3 x 2,689 doubles each) that one task adds up in an epoch. With more shards,
 # those of neighbouring shards are added up first, whole arrays at a time.
 COLLECTED_RESULTS = 64
+# Shards that one task trains side by side.
+SHARDS_TOGETHER = 8
 # Shards whose results the driver adds up itself; of more it receives only the sum.
 SENT_RESULTS = 8
 
@@ -143,25 +145,33 @@ def _features_matrix(pdf: pd.DataFrame, width: int) -> np.ndarray:
     return np.column_stack([pdf[c].to_numpy(dtype=np.float64) for c in input_columns(width)])
 
 
+def _packed(pdf: pd.DataFrame) -> pd.DataFrame:
+    """A shard's rows as one: their hashes, and inputs with labels as bytes."""
+    values = pdf.drop(columns=["shard", "_h"]).to_numpy(dtype=np.float64)
+    return pd.DataFrame({"shard": pdf["shard"].iloc[:1], "hashes": [pdf["_h"].to_numpy()], "values": [values.tobytes()]})
+
+
 def _shard_trainer(state: AdamState, epoch: int, cfg: TrainConfig, n_train: int):
-    params, m, v, step = state.params, state.m, state.v, state.step
-    width = cfg.sizes[0]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(pdf["shard"].iloc[0])
-        order = np.lexsort((pdf["_h"].to_numpy(), pdf["_order"].to_numpy()))
-        x = _features_matrix(pdf, width)[order]
-        y = pdf["label"].to_numpy(dtype=np.float64)[order]
-        local = AdamState(params.copy(), m.copy(), v.copy(), step)
-        rng = np.random.default_rng([cfg.seed, epoch, shard])
-        loss_sum, batches = train_epoch(local, x, y, cfg.batch_size, cfg.hyper, rng, cfg.sizes)
-        w = len(pdf) / n_train
-        weighted = np.concatenate([local.params * w, local.m * w, local.v * w])
-        return pd.DataFrame({
-            "kind": ["shard"], "shard": [shard], "rows": [len(pdf)],
-            "steps": [local.step - step], "batches": [batches], "loss_sum": [loss_sum],
-            "weighted": [weighted], "first_batch": [None],
-        })
+    def in_order(hashes: np.ndarray, order: np.ndarray, values: bytes) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.frombuffer(values).reshape(len(hashes), -1)[np.lexsort((hashes, order))]
+        return np.ascontiguousarray(rows[:, :-1]), np.ascontiguousarray(rows[:, -1])
+
+    def run(chunks):
+        for pdf in chunks:
+            for start in range(0, len(pdf), SHARDS_TOGETHER):
+                some = pdf.iloc[start:start + SHARDS_TOGETHER]
+                shards = [int(s) for s in some["shard"]]
+                rows = [in_order(*r) for r in some[["hashes", "order", "values"]].itertuples(index=False)]
+                rngs = [np.random.default_rng([cfg.seed, epoch, s]) for s in shards]
+                trained = train_epoch_together(state, rows, cfg.batch_size, cfg.hyper, rngs, cfg.sizes)
+                for shard, (_, y), (local, loss_sum, batches) in zip(shards, rows, trained):
+                    w = len(y) / n_train
+                    weighted = np.concatenate([local.params * w, local.m * w, local.v * w])
+                    yield pd.DataFrame({
+                        "kind": ["shard"], "shard": [shard], "rows": [len(y)],
+                        "steps": [local.step - state.step], "batches": [batches], "loss_sum": [loss_sum],
+                        "weighted": [weighted], "first_batch": [None],
+                    })
 
     return run
 
@@ -296,12 +306,15 @@ class Trainer:
         # Shard ids are placed directly (shard mod partitions): with as many
         # partitions as shards every shard has its own task (hashing small ids
         # could pair shards up and idle other slots); with more shards than
-        # partitions a task trains its shards one after another. The grouping
-        # by shard then needs no further shuffle.
-        parts = min(self.n_shards, max(spark.sparkContext.defaultParallelism, self.n_shards // 4))
+        # partitions a task trains its shards side by side. The grouping by
+        # shard then needs no further shuffle, and is done once: every epoch
+        # reads whole shards.
+        slots = spark.sparkContext.defaultParallelism
+        parts = min(self.n_shards, slots * math.ceil(self.n_shards / (slots * SHARDS_TOGETHER)))
         self.train = (train.select(shard_of(h, self.n_shards).alias("shard"), h.alias("_h"),
                                    *split_features(cfg.sizes[0]), "label")
                       .repartitionById(parts, "shard")
+                      .groupBy("shard").applyInPandas(_packed, "shard int, hashes array<bigint>, values binary")
                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.val = arrange_validation(val, cfg.sizes[0]).persist(StorageLevel.MEMORY_AND_DISK)
         self.n_params = parameter_count(cfg.sizes)
@@ -312,9 +325,8 @@ class Trainer:
         same job also scores the validation rows with ``state``'s parameters
         (the previous epoch's result), saving a separate validation job."""
         shards = (self.train
-                  .withColumn("_order", epoch_order(F.col("_h"), epoch))
-                  .groupBy("shard")
-                  .applyInPandas(_shard_trainer(state, epoch, self.cfg, self.n_train), _EPOCH_OUT))
+                  .withColumn("order", F.transform("hashes", lambda h: epoch_order(h, epoch)))
+                  .mapInPandas(_shard_trainer(state, epoch, self.cfg, self.n_train), _EPOCH_OUT))
         if self.n_shards > COLLECTED_RESULTS:
             neighbours = F.floor(F.col("shard") * COLLECTED_RESULTS / self.n_shards)
             shards = shards.groupBy(neighbours.alias("neighbours")).applyInPandas(_added_up, _EPOCH_OUT)

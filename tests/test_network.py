@@ -13,6 +13,7 @@ from panelwright.operators.mlp import (
     parameter_count,
     predict,
     train_epoch,
+    train_epoch_together,
     unpack,
 )
 
@@ -73,6 +74,19 @@ def test_initial_weights_within_fan_in_bound():
     assert np.abs(t["b3"]).max() <= 1 / np.sqrt(32)
 
 
+def test_trained_side_by_side_as_alone():
+    rng = np.random.default_rng(6)
+    rows = [(rng.normal(size=(n, 8)), rng.normal(size=n)) for n in (70, 20, 101)]
+    for some in (rows, rows[::2], rows[:1]):
+        start = AdamState.fresh(init_params(2))
+        together = train_epoch_together(start, some, 32, Hyper(), [np.random.default_rng(k) for k in range(len(some))])
+        for k, ((x, y), (state, loss, batches)) in enumerate(zip(some, together)):
+            alone = AdamState.fresh(init_params(2))
+            assert train_epoch(alone, x, y, 32, Hyper(), np.random.default_rng(k)) == (loss, batches)
+            np.testing.assert_array_equal(state.params, alone.params)
+            assert state.step == alone.step
+
+
 def test_learns_a_planted_nonlinear_relation():
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3000, 8))

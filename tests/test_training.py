@@ -125,6 +125,22 @@ def test_of_many_shards_only_the_sum_is_collected(spark, monkeypatch):
     assert summed.history == on_driver.history
 
 
+def test_a_task_trains_its_shards_side_by_side(spark, monkeypatch):
+    from panelwright.operators import training
+
+    train, val = _rows(spark, 1200, seed=3)
+    results = []
+    for together in (8, 1):
+        monkeypatch.setattr(training, "SHARDS_TOGETHER", together)
+        trainer = Trainer(spark, train, val, KEYS, TrainConfig(epochs=2, n_shards=20, seed=8))
+        results.append(trainer.fit())
+        tasks = trainer.train.rdd.getNumPartitions()
+        trainer.close()
+        assert tasks == (8 if together == 8 else 20)
+    np.testing.assert_array_equal(results[0].last, results[1].last)
+    assert results[0].history == results[1].history
+
+
 def test_assign_batches_rules(spark):
     from pyspark.sql import functions as F
 
