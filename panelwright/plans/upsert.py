@@ -20,22 +20,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from panelwright.functions.keys import county_text
 from panelwright.functions.nulls import nan_to_null
-from panelwright.operators.attributes import unique_county_attributes
-from panelwright.operators.joins import attach_attributes, attach_price_change
+from panelwright.operators.attributes import ATTRIBUTE_COLUMNS
 from panelwright.operators.measures import BASE_MEASURE, MEASURE_KEYS
-from panelwright.operators.prices import price_grid, rejected_home_values
-from panelwright.plans.panel import PanelInputs, build_panel, to_panel_schema, with_price_change
+from panelwright.operators.prices import price_changes_long_int, price_grid, rejected_home_values
+from panelwright.plans.panel import PanelInputs, build_panel, to_panel_schema, with_attributes, with_price_change
 from panelwright.sources.schemas import LABEL, MEASURES, PANEL_KEYS, PANEL_SCHEMA
-from panelwright.sources.sinks import read_table, write_by_year, write_table
+from panelwright.sources.sinks import read_table, replace_years, write_by_year, write_table
 
 
 BASE_VALUE = MEASURES[BASE_MEASURE]
+# Panel columns that come from the county tables.
+JOINED = [*ATTRIBUTE_COLUMNS, LABEL]
 WAITING_SCHEMA = StructType([
     *[StructField(k, IntegerType()) for k in MEASURE_KEYS],
     *[StructField(v, DoubleType()) for v in MEASURES.values()]])
@@ -82,21 +83,38 @@ def _delivered(batch: dict[str, DataFrame]) -> DataFrame:
         *[F.bool_or(f"_has_{v}").alias(f"_has_{v}") for v in values])
 
 
-def _merged_rows(stored: DataFrame, waiting: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per delivered key, each measure from the batch when delivered there, else
-    from the stored or waiting row; ``_exists`` tells whether the key has had its
-    average temperature."""
+def _merged_rows(stored: DataFrame, waiting: DataFrame, batch: dict[str, DataFrame], labels: DataFrame) -> DataFrame:
+    """Every stored, waiting and delivered county-month once, each measure from the batch
+    when delivered there, else from the stored or waiting row. ``_in_panel`` tells whether
+    it has had its average temperature, ``_delivered`` whether the batch touches it, and
+    ``_kept_<column>`` holds what the stored row had joined. ``labels`` are the home-value
+    changes by county-month.
+
+    All rows meet in one aggregation. They are dealt by ranges of year and county, as the
+    table is stored, so one shuffle serves the aggregation and the write."""
     values = list(MEASURES.values())
-    old = reduce(DataFrame.unionByName, [
-        rows.select(*MEASURE_KEYS, *[F.col(v).alias(f"_old_{v}") for v in values],
-                    F.lit(in_panel).alias("_stored"))
-        for rows, in_panel in ((stored, True), (waiting, False))])
-    joined = delivered.join(old, MEASURE_KEYS, "left")
-    exists = F.col(f"_has_{BASE_VALUE}") | F.coalesce(F.col("_stored"), F.lit(False))
-    return joined.select(
-        *MEASURE_KEYS, exists.alias("_exists"),
-        *[F.when(F.col(f"_has_{v}"), F.col(v)).otherwise(F.col(f"_old_{v}")).alias(v)
-          for v in values])
+    of_stored = {**{f"_old_{v}": F.col(v) for v in values}, **{f"_kept_{c}": F.col(c) for c in JOINED}, "_stored": F.lit(True)}
+    parts = [stored.select(*MEASURE_KEYS, *[c.alias(name) for name, c in of_stored.items()]),
+             waiting.select(*MEASURE_KEYS, *[F.col(v).alias(f"_waiting_{v}") for v in values], F.lit(True).alias("_waits")),
+             labels.select(*MEASURE_KEYS, LABEL)]
+    for name, df in batch.items():
+        own = MEASURES[name]
+        parts.append(df.select(*MEASURE_KEYS, nan_to_null(own).alias(own), F.lit(True).alias(f"_has_{own}")))
+    delivered = [MEASURES[name] for name in batch]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    rows = rows.repartitionByRange("year", "fips").groupBy(*MEASURE_KEYS).agg(*[F.max(c).alias(c) for c in rows.columns if c not in MEASURE_KEYS])
+
+    def value(v: str) -> Column:
+        # A waiting row whose county-month has arrived since is spent.
+        before = F.when(F.col("_stored"), F.col(f"_old_{v}")).otherwise(F.col(f"_waiting_{v}"))
+        return F.when(F.col(f"_has_{v}"), F.col(v)).otherwise(before) if v in delivered else before
+
+    arrived = [F.col("_stored"), *[F.col(f"_has_{v}") for v in delivered if v == BASE_VALUE]]
+    known = F.coalesce("_stored", "_waits", *[f"_has_{v}" for v in delivered])
+    return rows.where(known).select(
+        *MEASURE_KEYS, LABEL, F.coalesce(*arrived, F.lit(False)).alias("_in_panel"),
+        F.coalesce(*[F.col(f"_has_{v}") for v in delivered], F.lit(False)).alias("_delivered"),
+        *[value(v).alias(v) for v in values], *[f"_kept_{c}" for c in JOINED])
 
 
 def merge_measure_batch(spark: SparkSession, path: str, staging: str,
@@ -113,32 +131,17 @@ def merge_measure_batch(spark: SparkSession, path: str, staging: str,
     ).distinct().collect()})
     if not years:
         return read_stored_panel(spark, path)
-    stored = read_stored_panel(spark, path)
-    touched = stored.where(F.col("year").isin(years))
-    stored_keys = touched.withColumn("fips", F.col("fips").cast("int"))
-    # Rows whose county-month has arrived since they were put aside are spent.
-    waiting = (read_table(spark, _waiting_path(path), WAITING_SCHEMA)
-               .where(F.col("year").isin(years))
-               .join(stored_keys.select(*MEASURE_KEYS), MEASURE_KEYS, "left_anti"))
-    delivered = _delivered(batch)
-    merged = _merged_rows(stored_keys, waiting, delivered)
-    still_waiting = _waiting_rows(merged.where(~F.col("_exists"))).unionByName(
-        _waiting_rows(waiting.join(delivered.select(*MEASURE_KEYS), MEASURE_KEYS, "left_anti")))
-    write_by_year(still_waiting, f"{staging}/waiting", "errorifexists")
-    with_attrs = attach_attributes(merged.where("_exists").drop("_exists"), unique_county_attributes(hazards))
-    grid = price_grid(home)
-    fresh = to_panel_schema(attach_price_change(with_attrs, grid.levels, grid.first_period,
-                                                grid.periods))
-    fresh_keys = fresh.select(F.col("fips"), "year", "month")
-    kept = touched.join(fresh_keys, ["fips", "year", "month"], "left_anti")
-    rewritten = kept.unionByName(fresh)
-    write_by_year(rewritten, f"{staging}/panel", "errorifexists")
-    staged = read_stored_panel(spark, f"{staging}/panel")
-    # Dynamic overwrite replaces only the year partitions present in the
-    # staged rows; set on this write alone, not on the session.
-    write_by_year(staged, path, "overwrite", dynamic=True)
-    write_by_year(read_table(spark, f"{staging}/waiting", WAITING_SCHEMA), _waiting_path(path),
-                  "overwrite", dynamic=True)
+    touched = read_stored_panel(spark, path).where(F.col("year").isin(years))
+    waiting = read_table(spark, _waiting_path(path), WAITING_SCHEMA).where(F.col("year").isin(years))
+    labels = price_changes_long_int(price_grid(home)).where(F.col("year").isin(years))
+    merged = _merged_rows(touched.withColumn("fips", F.col("fips").cast("int")), waiting, batch, labels)
+    joined = with_attributes(merged, hazards)
+    rewritten = joined.withColumns(
+        {c: F.when(F.col("_delivered"), F.col(c)).otherwise(F.col(f"_kept_{c}")) for c in JOINED})
+    write_table(rewritten.select(*MEASURE_KEYS, *MEASURES.values(), *JOINED, "_in_panel"), staging, ["year"])
+    staged = spark.read.parquet(staging)
+    replace_years(to_panel_schema(staged.where("_in_panel")), path)
+    replace_years(_waiting_rows(staged.where("not _in_panel")), _waiting_path(path))
     return read_stored_panel(spark, path)
 
 
@@ -160,7 +163,7 @@ def merge_home_value_release(spark: SparkSession, path: str, staging: str, home:
     if years:
         touched = stored.filter(F.col("year").isin(years)).drop(LABEL).withColumn("fips", F.col("fips").cast("int"))
         write_by_year(to_panel_schema(with_price_change(touched, home)), f"{staging}/panel", "errorifexists")
-        write_by_year(read_stored_panel(spark, f"{staging}/panel"), path, "overwrite", dynamic=True)
+        replace_years(read_stored_panel(spark, f"{staging}/panel"), path)
     before, after = nan_to_null("before"), nan_to_null("after")
     change = F.when(before.isNull(), "added").when(after.isNull(), "withdrawn").otherwise("revised")
     return restated.filter(~before.eqNullSafe(after)).select(

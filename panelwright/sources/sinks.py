@@ -33,18 +33,22 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
                       column_order=df.columns)
 
 
-def write_by_year(df: DataFrame, path: str, mode: str,
-                  dynamic: bool = False) -> None:
+def write_by_year(df: DataFrame, path: str, mode: str) -> None:
     """Write a county-month table partitioned into year folders.
 
     Rows are first range-partitioned on (year, fips), so each task holds a
     contiguous key range and writes into one or two year folders: the file
     count stays near tasks + years instead of tasks x years, and sampling the
     ranges keeps tasks balanced however the rows are spread over years."""
-    writer = df.repartitionByRange("year", "fips").write.mode(mode)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("year").parquet(path)
+    df.repartitionByRange("year", "fips").write.mode(mode).partitionBy("year").parquet(path)
+
+
+def replace_years(df: DataFrame, path: str) -> None:
+    """Replace the years that ``df`` has in the table at ``path``, and no others. ``df`` was
+    read from a table written by year: its files hold one year each, so they are copied
+    without another shuffle."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None,

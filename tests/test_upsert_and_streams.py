@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwright.plans.panel import PanelInputs, build_panel
-from panelwright.plans.upsert import merge_home_value_release, merge_measure_batch, read_stored_panel, store_panel
+from panelwright.plans.upsert import WAITING_SCHEMA, _merged_rows, merge_home_value_release, merge_measure_batch, read_stored_panel, store_panel
 from panelwright.sources.readers import Sources
 from panelwright.sources.schemas import MEASURES, source_schemas
 from panelwright.streaming import jobs as stream_jobs
@@ -99,6 +99,23 @@ def test_measures_may_arrive_before_their_average_temperature(spark, data_dir, s
     _same(merged, build_panel(full))
 
 
+def test_a_delivery_is_merged_with_one_shuffle(spark):
+    stored = spark.createDataFrame(
+        [(1001, 2001, 1, 50.0, 60.0, None, 1.0, 7, 0.5, 2.0, 3.0), (1003, 2001, 1, 51.0, 61.0, 41.0, None, 8, 0.5, 2.0, 3.0)],
+        "fips int, year int, month int, avg_temp_f double, max_temp_f double, min_temp_f double, precip_inches double, "
+        "total_events int, drought_severity double, flood_risk_score double, price_change double")
+    # The first waiting row is spent: its county-month is stored.
+    waiting = spark.createDataFrame([(1001, 2001, 1, None, 9.0, 9.0, None), (1005, 2001, 1, None, 62.0, None, None)], WAITING_SCHEMA)
+    batch = {"max_temperature": spark.createDataFrame([(1001, 2001, 1, 65.0), (1007, 2001, 1, 66.0)], "fips int, year int, month int, max_temp_f double")}
+    labels = spark.createDataFrame([(1001, 2001, 1, 4.0), (1009, 2001, 1, 5.0)], "fips int, year int, month int, price_change double")
+    merged = _merged_rows(stored, waiting, batch, labels)
+    got = merged.orderBy("fips").select("fips", "_in_panel", "_delivered", *MEASURES.values(), "price_change", "_kept_price_change").collect()
+    assert [tuple(r) for r in got] == [
+        (1001, True, True, 50.0, 65.0, None, 1.0, 4.0, 3.0), (1003, True, False, 51.0, 61.0, 41.0, None, None, 3.0),
+        (1005, False, False, None, 62.0, None, None, None, None), (1007, False, True, None, 66.0, None, None, None, None)]
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_streamed_panel_equals_batch_panel_after_restart(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     src = Sources(spark, folder)
