@@ -97,5 +97,8 @@ def join_price_change_long(panel: DataFrame, changes_long: DataFrame) -> DataFra
     """The price-change join when the county level arrays are too large to
     broadcast: the long (fips, year, month, price_change) table joins on the
     full county-month key, which the panel is already partitioned on after the
-    measure aggregation, so only the price side is shuffled, not the panel."""
-    return panel.join(changes_long, ["fips", "year", "month"], "left")
+    measure aggregation, so only the price side is shuffled, not the panel.
+
+    The hint is needed: Spark estimates the long table by the wide file, which has
+    hundreds of months in a row, and would broadcast it through the driver."""
+    return panel.join(changes_long.hint("merge"), ["fips", "year", "month"], "left")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelwright.operators.joins import join_price_change_long
 from panelwright.plans.panel import PanelInputs, build_panel
 from panelwright.plans.upsert import WAITING_SCHEMA, _merged_rows, merge_home_value_release, merge_measure_batch, read_stored_panel, store_panel
 from panelwright.sources.readers import Sources
@@ -190,3 +191,11 @@ def test_files_that_have_arrived_are_one_batch(spark, scratch, job):
     folder = stream_jobs._stream_folder(
         spark, Sources(spark, scratch), {"streaming_panel": "stream_panel"}.get(job, "stream_measure_dedupe"))
     assert [f for f in os.listdir(f"{folder.removeprefix('file:')}/checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+def test_long_home_value_changes_are_not_broadcast(spark):
+    panel = spark.createDataFrame([(1001, 2001, 1), (1001, 2001, 2), (1003, 2001, 1)], "fips int, year int, month int")
+    changes = spark.createDataFrame([(1001, 2001, 2, 4.0), (1005, 2001, 1, 5.0)], "fips int, year int, month int, price_change double")
+    joined = join_price_change_long(panel, changes)
+    assert sorted(tuple(r) for r in joined.collect()) == [(1001, 2001, 1, None), (1001, 2001, 2, 4.0), (1003, 2001, 1, None)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
