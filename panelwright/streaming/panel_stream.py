@@ -22,27 +22,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwright.functions.nulls import nan_to_null
-from panelwright.operators.attributes import HAZARD_INPUT_COLUMNS, unique_county_attributes
-from panelwright.operators.joins import attach_attributes, attach_price_change
+from panelwright.operators.attributes import HAZARD_INPUT_COLUMNS
+from panelwright.operators.joins import join_price_change_long
 from panelwright.operators.measures import MEASURE_KEYS
-from panelwright.operators.prices import price_grid
-from panelwright.plans.panel import to_panel_schema
+from panelwright.operators.prices import price_changes_long_int, price_grid
+from panelwright.plans.panel import to_panel_schema, with_attributes
 from panelwright.sources.readers import Sources
 from panelwright.sources.schemas import MEASURES, measure_schema
 
 BASE = "avg_temperature"
 ROCKSDB_PROVIDER = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+ROW_COUNTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def use_disk_backed_state(spark: SparkSession) -> None:
     """Keep de-duplication state in RocksDB (on local disk, snapshotted to the
     checkpoint) rather than on the JVM heap, unless the session chose a
-    provider already."""
+    provider already. The store doesn't count its rows unless the session asks
+    for it, as that costs a second look-up of every new key."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    if spark.conf.get(ROW_COUNTING, None) is None:
+        spark.conf.set(ROW_COUNTING, "false")
 
 
 def stream_path(path: str) -> str:
@@ -88,16 +92,16 @@ def static_measures(sources: Sources) -> DataFrame:
 
 
 def panel_stream(sources: Sources, stream: DataFrame) -> DataFrame:
-    """Streamed average-temperature rows completed into panel rows."""
+    """Streamed average-temperature rows completed into panel rows.
+
+    The static measures and the monthly home-value changes are joined on the key that
+    the stream's state is partitioned on, so the streamed rows are shuffled once. A
+    persisted copy of them would have to be shuffled again."""
     keys = deduplicated(stream).select(*MEASURE_KEYS, "avg_temp_f")
-    other = static_measures(sources).persist()
-    with_measures = keys.join(other, MEASURE_KEYS, "left")
-    with_attrs = attach_attributes(
-        with_measures,
-        unique_county_attributes(sources.read("county_hazards", HAZARD_INPUT_COLUMNS)))
-    grid = price_grid(sources.read("home_values"))
-    labelled = attach_price_change(with_attrs, grid.levels, grid.first_period, grid.periods)
-    return to_panel_schema(labelled)
+    with_measures = keys.join(static_measures(sources), MEASURE_KEYS, "left")
+    with_attrs = with_attributes(with_measures, sources.read("county_hazards", HAZARD_INPUT_COLUMNS))
+    changes = price_changes_long_int(price_grid(sources.read("home_values")))
+    return to_panel_schema(join_price_change_long(with_attrs, changes))
 
 
 def write_stream(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """Panel upsert and streaming jobs on the smallest tables: both must end equal
 to the batch panel, and re-applying or restarting must change nothing."""
 
+import json
 import os
 import uuid
 
@@ -19,6 +20,8 @@ from panelwright.streaming.panel_stream import (
     measure_stream,
     panel_stream,
     run_to_completion,
+    use_disk_backed_state,
+    write_stream,
 )
 
 
@@ -193,6 +196,33 @@ def test_files_that_have_arrived_are_one_batch(spark, scratch, job):
     assert [f for f in os.listdir(f"{folder.removeprefix('file:')}/checkpoint/commits") if f.isdigit()] == ["0"]
 
 
+def test_streamed_rows_are_looked_up_once_and_join_where_they_are(spark, scratch):
+    for name, schema in source_schemas().items():
+        if name != "avg_temperature":
+            spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    readings = [(1001 + k % 40, f"2001-{1 + k % 12:02}", 2001, 1 + k % 12, 50.0 + k % 120) for k in range(300)]
+    (spark.createDataFrame(readings, "fips int, date string, year int, month int, avg_temp_f double")
+     .select(*(F.col(f.name).cast(f.dataType) for f in source_schemas()["avg_temperature"]))
+     .write.parquet(f"{scratch}/avg_temperature.parquet"))
+    src = Sources(spark, scratch)
+    use_disk_backed_state(spark)
+    # As with tables too large to broadcast.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query = write_stream(panel_stream(src, measure_stream(spark, src.path("avg_temperature"))),
+                             f"{scratch}/sink", f"{scratch}/ckpt")
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert spark.read.parquet(f"{scratch}/sink").count() == 120
+    [state] = [json.loads(p.json)["stateOperators"][0] for p in query.recentProgress if p.numInputRows]
+    assert state["customMetrics"]["rocksdbGetCount"] == len(readings)
+    plan = query._jsq.explainInternal(False)
+    assert "InMemoryRelation" not in plan
+    assert plan.count("BroadcastExchange") == 1
+
+
 def test_long_home_value_changes_are_not_broadcast(spark):
     panel = spark.createDataFrame([(1001, 2001, 1), (1001, 2001, 2), (1003, 2001, 1)], "fips int, year int, month int")
     changes = spark.createDataFrame([(1001, 2001, 2, 4.0), (1005, 2001, 1, 5.0)], "fips int, year int, month int, price_change double")
