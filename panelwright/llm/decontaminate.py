@@ -30,6 +30,9 @@ CONTAMINATED_PART = 20
 BROADCAST_WINDOWS = 250_000
 
 _GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every character outside _GAP. Java matches these ranges several times faster than
+# the negation of the others.
+_WORD = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -41,7 +44,7 @@ def _lower_ascii(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The words of a text, in order; an empty array for null."""
     text = F.coalesce(text, F.lit(""))
-    return F.regexp_extract_all(_lower_ascii(text), F.lit(f"([^{_GAP}]+)"), F.lit(1))
+    return F.regexp_extract_all(_lower_ascii(text), F.lit(f"[{_WORD}]+"), F.lit(0))
 
 
 def text_key(text: Column | str = "text") -> Column:
@@ -79,10 +82,14 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS)
               .select("doc_id", "text_key", "words", F.explode(F.array(*scans)).alias("scan"))
               .select("doc_id", "text_key", "words", F.col("scan.length").alias("n"),
                       F.posexplode("scan.hashes").alias("start", "h")))
-    side = F.broadcast(windows) if small else windows
-    same = ((F.col("h") == F.col("hash")) & (F.col("n") == F.col("length"))
+    # Hashes alone are looked up for every place: words are only cut out and compared
+    # where a hash is known.
+    known, side = windows.select(F.col("hash").alias("h")).distinct(), windows
+    if small:
+        known, side = F.broadcast(known), F.broadcast(side)
+    same = ((F.col("n") == F.col("length"))
             & (F.slice("words", F.col("start") + 1, F.col("n")) == F.col("window")))
-    return places.join(side, same).select(
+    return places.join(known, "h", "left_semi").join(side, same).select(
         "doc_id", "text_key", "start", (F.col("start") + F.col("n")).alias("stop"), "item_id")
 
 

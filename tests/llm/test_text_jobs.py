@@ -134,6 +134,24 @@ def test_contamination_equals_brute_force(spark, documents, rows):
     assert decontaminate.contamination(cut, benchmark).filter("n_words > 0 and n_hit = n_words").count() == 0
 
 
+def test_places_are_looked_up_by_hash_alone(documents, spark, monkeypatch):
+    benchmark = documents.filter("doc_id in (8, 70, 91)").selectExpr("doc_id AS item_id", "text")
+    hits = decontaminate.find_hits(documents, benchmark)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[h#\d+L\], \[h#\d+L\], LeftSemi", plan)
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 0)
+    shuffled = decontaminate.find_hits(documents, benchmark)
+    assert Counter(map(tuple, hits.collect())) == Counter(map(tuple, shuffled.collect())) != Counter()
+
+
+def test_words_of_every_kind_of_character(spark):
+    # Made-up text: each character of two ranges, and some of the highest, between letters.
+    text = "".join(f"A{chr(c)}b " for c in [*range(1, 0x250), 0x212A, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF])
+    got = spark.createDataFrame([(text,)], "text string").select(decontaminate.words(F.col("text"))).first()[0]
+    lower = text.translate({c: c + 32 for c in range(65, 91)})
+    assert got == re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+
+
 def test_texts_that_share_an_id_are_judged_apart(spark):
     # Made-up texts and benchmark item.
     leak, clean = " ".join(f"leak{k}" for k in range(20)), [" ".join(f"w{j}x{k}" for k in range(30)) for j in range(3)]
